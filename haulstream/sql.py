@@ -13,25 +13,32 @@ from haulstream.schemas import TRAFFIC_FIELDS, TRUCK_FIELDS
 _DUCK_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR"}
 
 
-def _decode(table: str, fields: list[tuple[str, str]]) -> str:
-    """Accepted records of a topic table, decoded by the strict line rules."""
-    checks, cols = [], []
-    for i, (name, kind) in enumerate(fields, start=1):
-        token = f"p[{i}]"
+def _accepts(fields: list[tuple[str, str]], parts: str = "p") -> str:
+    """Boolean SQL: the split line ``parts`` decodes by the strict rules."""
+    checks = [f"len({parts}) = {len(fields)}", f"NOT list_contains({parts}, '')"]
+    for i, (_, kind) in enumerate(fields, start=1):
+        token = f"{parts}[{i}]"
         if kind in ("int", "bigint"):
             checks.append(f"regexp_full_match({token}, '-?[0-9]+') AND TRY_CAST({token} AS {_DUCK_TYPES[kind]}) IS NOT NULL")
-            cols.append(f"CAST({token} AS {_DUCK_TYPES[kind]}) AS {name}")
         elif kind == "double":
             checks.append(f"regexp_full_match({token}, '-?[0-9]+(\\.[0-9]+)?')")
-            cols.append(f"CAST({token} AS DOUBLE) AS {name}")
-        else:
+    return " AND ".join(checks)
+
+
+def _decode(table: str, fields: list[tuple[str, str]]) -> str:
+    """Accepted records of a topic table, decoded by the strict line rules."""
+    cols = []
+    for i, (name, kind) in enumerate(fields, start=1):
+        token = f"p[{i}]"
+        if kind == "string":
             cols.append(f"{token} AS {name}")
+        else:
+            cols.append(f"CAST({token} AS {_DUCK_TYPES[kind]}) AS {name}")
     return f"""SELECT topic_partition, record_offset, arrival_ms, {', '.join(cols)}
 FROM (SELECT topic_partition, record_offset, epoch_ms(arrival_ts) AS arrival_ms, value,
              string_split(value, '|') AS p
       FROM (SELECT DISTINCT ON (topic_partition, record_offset) * FROM {table}))
-WHERE value IS NOT NULL AND len(p) = {len(fields)} AND NOT list_contains(p, '')
-  AND {' AND '.join(checks)}"""
+WHERE value IS NOT NULL AND {_accepts(fields)}"""
 
 
 def _reason(table: str, fields: list[tuple[str, str]]) -> str:
@@ -94,16 +101,18 @@ WHERE EXISTS (SELECT 1 FROM rw r WHERE r.win = t.win AND r.route_id = t.route_id
 TRUCKS_WITHOUT_TRAFFIC_SQL = _q("""SELECT win, topic_partition, record_offset, route_id, driver_id, event_time FROM tw t
 WHERE NOT EXISTS (SELECT 1 FROM rw r WHERE r.win = t.win AND r.route_id = t.route_id)""")
 
-NEAREST_TRAFFIC_JOIN_POOLED_SQL = _q("""
+_POOLED = """
 , shared AS (SELECT win, route_id AS emit_route FROM tw INTERSECT SELECT win, route_id FROM rw),
 nearest AS (
   SELECT t.*, r.congestion_level FROM tw t JOIN rw r ON t.win = r.win
   QUALIFY row_number() OVER (PARTITION BY t.topic_partition, t.record_offset
-          ORDER BY abs(r.event_time - t.event_time), r.arrival_ms, r.topic_partition, r.record_offset) = 1)
-SELECT n.win, s.emit_route, n.topic_partition, n.record_offset, n.event_time, n.truck_id, n.driver_id,
-       n.driver_name, n.route_id, n.route_name, n.latitude, n.longitude, n.speed, n.event_type, n.foggy,
-       n.rainy, n.windy, n.congestion_level
-FROM nearest n JOIN shared s USING (win)""")
+          ORDER BY abs(r.event_time - t.event_time), r.arrival_ms, r.topic_partition, r.record_offset) = 1),
+pooled AS (SELECT n.*, s.emit_route FROM nearest n JOIN shared s USING (win))"""
+
+NEAREST_TRAFFIC_JOIN_POOLED_SQL = _q(_POOLED + """
+SELECT win, emit_route, topic_partition, record_offset, event_time, truck_id, driver_id, driver_name, route_id,
+       route_name, latitude, longitude, speed, event_type, foggy, rainy, windy, congestion_level
+FROM pooled""")
 
 DRIVER_STATS_SQL = _q(f"SELECT driver_id, {_STATS} FROM joined GROUP BY driver_id")
 
@@ -372,6 +381,66 @@ SELECT r.source, r.day, r.rows, count(*) AS records, count(*) FILTER (WHERE d.re
 FROM r JOIN d ON r.source = d.source AND r.day = CAST(d.arrival_ts AS DATE)
 GROUP BY r.source, r.day, r.rows"""
 
+PACKET_DROP_INGEST_SQL = f"""
+WITH first AS (SELECT file_name, min(landed_ts) AS landed_ts FROM packet_drops GROUP BY file_name),
+lines AS (SELECT DISTINCT ON (d.file_name, d.line_no) d.*
+          FROM packet_drops d JOIN first f ON d.file_name = f.file_name AND d.landed_ts = f.landed_ts),
+kinds AS (SELECT *, CASE WHEN data_type = 'EnrichedTruckData' THEN 'truck'
+                         WHEN data_type = 'TrafficData' THEN 'traffic' END AS kind,
+                 string_split(data, '|') AS p FROM lines)
+SELECT file_name, line_no, landed_ts, kind,
+       coalesce(data IS NOT NULL AND CASE kind WHEN 'truck' THEN {_accepts(TRUCK_FIELDS)}
+                                          WHEN 'traffic' THEN {_accepts(TRAFFIC_FIELDS)} END, false) AS accepted
+FROM kinds"""
+
+ROUTE_WINDOW_COGROUP_SQL = _q("""
+, t AS (SELECT win, route_id,
+               list({'topic_partition': topic_partition, 'record_offset': record_offset, 'event_time': event_time,
+                     'driver_id': driver_id} ORDER BY arrival_ms, topic_partition, record_offset) AS trucks
+        FROM tw GROUP BY ALL),
+r AS (SELECT win, route_id,
+             list({'topic_partition': topic_partition, 'record_offset': record_offset, 'event_time': event_time,
+                   'congestion_level': congestion_level} ORDER BY arrival_ms, topic_partition, record_offset)
+               AS readings
+      FROM rw GROUP BY ALL)
+SELECT win, route_id, coalesce(trucks, []) AS trucks, coalesce(readings, []) AS readings
+FROM t FULL OUTER JOIN r USING (win, route_id)""")
+
+SLIDING_DRIVER_STATS_POOLED_SQL = _q(_POOLED + f"""
+, numbered AS (SELECT *, row_number() OVER (ORDER BY win, emit_route, arrival_ms, topic_partition, record_offset)
+                 AS n FROM pooled)
+SELECT a.n AS trigger_n, m.driver_id, {_STATS.replace('sum(', 'sum(m.').replace('event_type', 'm.event_type')}
+FROM numbered a JOIN numbered m ON m.n BETWEEN a.n - 9 AND a.n
+GROUP BY a.n, m.driver_id""")
+
+DRIVER_STATS_UPSERT_SQL = f"""
+SELECT driver_id, trigger_n AS last_trigger_n, average_speed, total_fog, total_rain, total_wind, total_violations
+FROM ({SLIDING_DRIVER_STATS_SQL})
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY trigger_n DESC) = 1"""
+
+_JOINED_LINE = ("concat_ws('|', event_time, truck_id, driver_id, driver_name, route_id, route_name, "
+                "CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR), speed, event_type, foggy, rainy, windy, "
+                "congestion_level)")
+_STATS_LINE = ("concat_ws('|', driver_id, average_speed, total_fog, total_rain, total_wind, total_violations)")
+
+JOINED_LINES_EXPORT_SQL = _q(f"SELECT {_JOINED_LINE} AS value FROM joined")
+
+DRIVER_STATS_LINES_EXPORT_SQL = f"SELECT {_STATS_LINE} AS value FROM ({SLIDING_DRIVER_STATS_SQL})"
+
+FLEET_JOIN_AND_STATS_BATCH_SQL = f"""
+SELECT 'joined' AS output, value FROM ({JOINED_LINES_EXPORT_SQL})
+UNION ALL
+SELECT 'driverstats', value FROM ({DRIVER_STATS_LINES_EXPORT_SQL})"""
+
+STREAM_VIOLATION_ALERTS_SQL = _q("""
+SELECT topic_partition, record_offset, win, driver_id, truck_id, route_id, event_type, speed, congestion_level
+FROM joined WHERE event_type IS DISTINCT FROM 'Normal' AND congestion_level >= 60""")
+
+STREAM_ROUTE_CONGESTION_SQL = f"""
+SELECT route_id, make_timestamp((arrival_ms // 60000) * 60000 * 1000) AS minute_start, count(*) AS readings,
+       avg(congestion_level) AS avg_congestion, max(congestion_level) AS max_congestion
+FROM ({TRAFFIC}) GROUP BY ALL"""
+
 
 def oracle_queries() -> dict[str, str]:
     """SQL per job name, for the jobs whose result SQL can state exactly."""
@@ -422,4 +491,14 @@ def oracle_queries() -> dict[str, str]:
         "joined_table_upsert": NEAREST_TRAFFIC_JOIN_SQL,
         "stream_nearest_traffic_join": NEAREST_TRAFFIC_JOIN_SQL,
         "stream_sliding_driver_stats": SLIDING_DRIVER_STATS_SQL,
+        "packet_drop_ingest": PACKET_DROP_INGEST_SQL,
+        "route_window_cogroup": ROUTE_WINDOW_COGROUP_SQL,
+        "sliding_driver_stats_pooled": SLIDING_DRIVER_STATS_POOLED_SQL,
+        "driver_stats_upsert": DRIVER_STATS_UPSERT_SQL,
+        "joined_lines_export": JOINED_LINES_EXPORT_SQL,
+        "driver_stats_lines_export": DRIVER_STATS_LINES_EXPORT_SQL,
+        "fleet_join_and_stats_batch": FLEET_JOIN_AND_STATS_BATCH_SQL,
+        "fleet_join_and_stats_stream": FLEET_JOIN_AND_STATS_BATCH_SQL,
+        "stream_violation_alerts": STREAM_VIOLATION_ALERTS_SQL,
+        "stream_route_congestion": STREAM_ROUTE_CONGESTION_SQL,
     }

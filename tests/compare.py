@@ -36,9 +36,15 @@ def _canon(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=False)
+    if hasattr(value, "tolist"):
+        value = value.tolist()
     if hasattr(value, "item"):
         return _canon(value.item())
-    if isinstance(value, (list, tuple)):
+    if isinstance(value, list):
+        return tuple(_canon(v) for v in value)
+    if isinstance(value, tuple) and not hasattr(value, "asDict"):
         return tuple(_canon(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _canon(v)) for k, v in value.items()))
