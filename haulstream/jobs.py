@@ -40,7 +40,11 @@ from haulstream.plans import upsert
 from haulstream.plans.fleet import (
     encode_driver_stats,
     encode_joined,
+    decoded_traffic,
+    decoded_trucks,
     fleet_batch,
+    joined_rows,
+    pooled_rows,
     publish_batch,
     windowed_traffic,
     windowed_trucks,
@@ -62,13 +66,11 @@ def _traffic(spark: SparkSession, tables_dir: str, settings: JobSettings = S) ->
 
 
 def _joined(spark: SparkSession, tables_dir: str, settings: JobSettings = S) -> DataFrame:
-    return nearest_traffic_join(_trucks(spark, tables_dir, settings), _traffic(spark, tables_dir, settings), settings)
+    return joined_rows(read_truck_feed(spark, tables_dir), read_traffic_feed(spark, tables_dir), settings)
 
 
 def _pooled(spark: SparkSession, tables_dir: str, settings: JobSettings = S) -> DataFrame:
-    return nearest_traffic_join_pooled(
-        _trucks(spark, tables_dir, settings), _traffic(spark, tables_dir, settings), settings
-    )
+    return pooled_rows(read_truck_feed(spark, tables_dir), read_traffic_feed(spark, tables_dir), settings)
 
 
 # ---------------------------------------------------------------- ingest

@@ -2,9 +2,9 @@
 
 A topic capture can hold the same record several times (a consumer replaying
 a run of offsets); copies are identical rows, so each
-``(topic_partition, record_offset)`` is kept once. The de-duplication is an
-aggregation, so Spark combines copies map-side before the shuffle even when
-one record is replayed very often.
+``(topic_partition, record_offset)`` is kept once by a whole-row ``distinct``.
+That is a hash aggregation with no buffers, so Spark combines copies map-side
+before the shuffle even when one record is replayed very often.
 """
 
 from __future__ import annotations
@@ -12,31 +12,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulstream.functions.codec import decode_fields
+from haulstream.functions.codec import accepts, reject_reason, typed_fields
 from haulstream.functions.timecols import epoch_ms
 from haulstream.schemas import RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per topic record; replayed copies collapse."""
-    return feed.dropDuplicates(RECORD_KEY)
+    """One row per topic record; replayed copies (identical rows) collapse."""
+    return feed.distinct()
 
 
 def decode_feed(feed: DataFrame, fields: list[tuple[str, str]], sep: str = "|") -> DataFrame:
-    """Decode every row: ``(topic_partition, record_offset, arrival_ms, value, reason, <fields>)``."""
+    """Every row with its reject reason (null when accepted):
+    ``(topic_partition, record_offset, arrival_ms, value, reason)``."""
     return feed.select(
         "topic_partition",
         "record_offset",
         epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
         "value",
-        decode_fields(F.col("value"), fields, sep).alias("_d"),
-    ).select("topic_partition", "record_offset", "arrival_ms", "value", "_d.*")
+        reject_reason(F.col("value"), fields, sep).alias("reason"),
+    )
+
 
+def decode_accepted(feed: DataFrame, fields: list[tuple[str, str]], sep: str = "|") -> DataFrame:
+    """Typed rows of the lines that decode.
 
-def _accepted(decoded: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    return decoded.filter(F.col("reason").isNull()).select(
-        *RECORD_KEY, "arrival_ms", *[name for name, _ in fields]
+    Acceptance is one whole-line pattern plus range checks on the numbers, so
+    the common path evaluates a single regular expression per line.
+    """
+    value = F.col("value")
+    return feed.filter(accepts(value, fields, sep)).select(
+        *RECORD_KEY, epoch_ms(F.col("arrival_ts")).alias("arrival_ms"), *typed_fields(value, fields, sep)
     )
 
 
@@ -46,12 +53,12 @@ def _rejected(decoded: DataFrame) -> DataFrame:
 
 def accepted_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     """Typed truck events, one per distinct accepted topic record."""
-    return _accepted(decode_feed(distinct_records(truck_feed), TRUCK_FIELDS, settings.sep), TRUCK_FIELDS)
+    return decode_accepted(distinct_records(truck_feed), TRUCK_FIELDS, settings.sep)
 
 
 def accepted_traffic(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     """Typed traffic readings, one per distinct accepted topic record."""
-    return _accepted(decode_feed(distinct_records(traffic_feed), TRAFFIC_FIELDS, settings.sep), TRAFFIC_FIELDS)
+    return decode_accepted(distinct_records(traffic_feed), TRAFFIC_FIELDS, settings.sep)
 
 
 def rejected_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
@@ -91,48 +98,50 @@ def tag_kind(data_type, settings: JobSettings = DEFAULT):
 
 
 def decode_drops(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Each first-landing line with its kind, the decoded record and the reject reason.
+    """Each first-landing line with its kind and reject reason (null when it decodes).
 
-    Columns: file_name, line_no, landed_ts, data_type, data, kind, reason,
-    truck (struct of truck fields) and traffic (struct of traffic fields).
+    Columns: file_name, line_no, landed_ts, data_type, data, kind, reason.
     """
     lines = first_landings(drops).withColumn("kind", tag_kind(F.col("data_type"), settings))
-    truck = decode_fields(F.col("data"), TRUCK_FIELDS, settings.sep)
-    traffic = decode_fields(F.col("data"), TRAFFIC_FIELDS, settings.sep)
-    decoded = lines.select(
-        "file_name", "line_no", "landed_ts", "data_type", "data", "kind",
-        F.when(F.col("kind") == "truck", truck).alias("truck"),
-        F.when(F.col("kind") == "traffic", traffic).alias("traffic"),
-    )
+    data = F.col("data")
     reason = (
         F.when(F.col("kind").isNull(), F.lit("unknown_tag"))
-        .when(F.col("kind") == "truck", F.col("truck.reason"))
-        .otherwise(F.col("traffic.reason"))
+        .when(F.col("kind") == "truck", reject_reason(data, TRUCK_FIELDS, settings.sep))
+        .otherwise(reject_reason(data, TRAFFIC_FIELDS, settings.sep))
     )
-    return decoded.withColumn("reason", reason)
+    return lines.select("file_name", "line_no", "landed_ts", "data_type", "data", "kind", reason.alias("reason"))
 
 
 def drop_line_outcomes(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     """One row per first-landing line: its kind and whether it decodes."""
-    return decode_drops(drops, settings).select(
-        "file_name", "line_no", "landed_ts", "kind",
-        F.col("reason").isNull().alias("accepted"),
+    data = F.col("data")
+    accepted = (
+        F.when(F.col("kind") == "truck", accepts(data, TRUCK_FIELDS, settings.sep))
+        .when(F.col("kind") == "traffic", accepts(data, TRAFFIC_FIELDS, settings.sep))
+        .otherwise(F.lit(False))
     )
+    lines = first_landings(drops).withColumn("kind", tag_kind(F.col("data_type"), settings))
+    return lines.select("file_name", "line_no", "landed_ts", "kind", accepted.alias("accepted"))
 
 
-def drop_trucks(decoded_drops: DataFrame) -> DataFrame:
-    return decoded_drops.filter((F.col("kind") == "truck") & F.col("reason").isNull()).select(
-        "file_name", "line_no", "landed_ts", *[f"truck.{n}" for n, _ in TRUCK_FIELDS]
-    )
+def drop_trucks(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Decoded truck rows of first-landing lines tagged as trucks, with file_name and line_no."""
+    lines = first_landings(drops).filter(F.col("data_type") == F.lit(settings.truck_tag))
+    data = F.col("data")
+    return lines.filter(accepts(data, TRUCK_FIELDS, settings.sep)).select(
+        "file_name", "line_no", "landed_ts", *typed_fields(data, TRUCK_FIELDS, settings.sep))
 
 
-def drop_traffic(decoded_drops: DataFrame) -> DataFrame:
-    return decoded_drops.filter((F.col("kind") == "traffic") & F.col("reason").isNull()).select(
-        "file_name", "line_no", "landed_ts", *[f"traffic.{n}" for n, _ in TRAFFIC_FIELDS]
-    )
+def drop_traffic(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Decoded traffic rows of first-landing lines tagged as traffic, with file_name and line_no."""
+    lines = first_landings(drops).filter(F.col("data_type") == F.lit(settings.traffic_tag))
+    data = F.col("data")
+    return lines.filter(accepts(data, TRAFFIC_FIELDS, settings.sep)).select(
+        "file_name", "line_no", "landed_ts", *typed_fields(data, TRAFFIC_FIELDS, settings.sep))
 
 
-def drop_rejects(decoded_drops: DataFrame) -> DataFrame:
-    return decoded_drops.filter(F.col("reason").isNotNull()).select(
+def drop_rejects(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """First-landing lines that do not decode, with tag, data and reason."""
+    return decode_drops(drops, settings).filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "landed_ts", "data_type", "data", "reason"
     )

@@ -2,19 +2,23 @@
 
 Spark has no nearest-neighbour join, and an equi-join on (window, route)
 followed by a minimum would form every truck-by-reading pair of a group.
-``match_readings`` avoids pairs entirely:
-
-1. readings collapse to one per (keys, event_time): the first arrival for a
-   nearest match, the last for a backward (as-of) match. Ties between readings
-   at equal distance are then settled by arrival order;
-2. truck events collapse to their distinct (keys, event_time) probes, so a hot
-   route adds at most one probe per distinct millisecond, not one per event;
-3. probes and readings are unioned and, per key, two running windows carry
-   the latest reading forward along ascending and descending event time
-   (readings sort ahead of probes at equal times). Running frames are linear;
-4. the closer of the two candidates is chosen, then the answers are joined
-   back to the truck events on (keys, event_time). AQE broadcasts the answers
-   when their runtime size allows and splits skewed partitions otherwise.
+``match_readings`` forms no pairs and moves the truck rows through a single
+exchange and a single sort:
+
+1. readings collapse to one per (keys, event_time) with a combining
+   aggregation: the first arrival for a nearest match, the last for a
+   backward (as-of) match, which also settles ties at equal distance. On this
+   small table each reading learns its successor in time (``lead``). The
+   collapsed readings are copied to every salt bucket;
+2. truck rows get a salt, a hash of the record position, and are unioned with
+   the readings; one window partitioned by (keys, salt) and ordered by event
+   time (readings ahead of trucks at equal times) carries the latest reading
+   forward with a running ``last(ignorenulls)``. A truck's earlier candidate
+   is that reading, its later candidate that reading's successor (or the
+   bucket's first reading when none came before). Running frames are linear,
+   and the salt spreads a hot (window, route) group over several tasks;
+3. the closer candidate wins; replayed copies of a truck record, identical
+   rows in the same bucket, are then removed inside the same partitioning.
 
 Time-unbounded matches (any window, as-of) add a band of the maximum gap to
 the key and copy each reading into the neighbouring bands it can serve, so no
@@ -31,7 +35,7 @@ from haulstream.schemas import ARRIVAL_ORDER, JOINED_COLUMNS, TRUCK_COLUMNS
 from haulstream.settings import DEFAULT, JobSettings
 
 
-def _reading_struct(readings: DataFrame, time_col: str, payload: list[str]) -> Column:
+def _reading_struct(time_col: str, payload: list[str]) -> Column:
     return F.struct(
         F.col(time_col).alias("time"),
         *[F.col(c) for c in ARRIVAL_ORDER],
@@ -39,6 +43,10 @@ def _reading_struct(readings: DataFrame, time_col: str, payload: list[str]) -> C
     )
 
 
+def _salt(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("topic_partition", "record_offset"), F.lit(buckets)).cast("int")
+
+
 def match_readings(
     trucks: DataFrame,
     readings: DataFrame,
@@ -48,6 +56,8 @@ def match_readings(
     direction: str = "nearest",
     max_gap: int | None = None,
     keep_unmatched: bool = False,
+    salt_buckets: int = DEFAULT.join_salt_buckets,
+    distinct_trucks: bool = False,
 ) -> DataFrame:
     """Attach to every truck row the best reading sharing ``keys``.
 
@@ -56,85 +66,102 @@ def match_readings(
     truck's time, ties to the latest arrival. ``max_gap`` bounds the distance
     and, when set, bands time so groups stay small. Adds ``_match``, a struct
     (time, arrival_ms, topic_partition, record_offset, *payload) or null.
-    Unmatched trucks are dropped unless ``keep_unmatched``.
+    Unmatched trucks are dropped unless ``keep_unmatched``. With
+    ``distinct_trucks``, replayed copies of a truck record (identical rows)
+    are removed on the way.
     """
     if direction not in ("nearest", "backward"):
         raise ValueError(direction)
+    truck_cols = trucks.columns
     group_keys = list(keys)
-    probe_trucks = trucks
+    truck_rows = trucks
     reading_rows = readings
     if max_gap is not None:
         group_keys = group_keys + ["_band"]
-        probe_trucks = trucks.withColumn("_band", floor_div(F.col(time_col), max_gap))
+        truck_rows = trucks.withColumn("_band", floor_div(F.col(time_col), max_gap))
         own = floor_div(F.col(time_col), max_gap)
         # A reading serves trucks up to max_gap away: the bands it can reach.
         reach = F.array(own - 1, own, own + 1) if direction == "nearest" else F.array(own, own + 1)
         reading_rows = readings.withColumn("_band", F.explode(reach))
+    part_keys = group_keys + ["_salt"]
 
-    reading = _reading_struct(reading_rows, time_col, payload)
     order_key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    pick = F.min if direction == "nearest" else F.max
     per_time = reading_rows.groupBy(*group_keys, time_col).agg(
-        (F.min if direction == "nearest" else F.max)(F.struct(order_key.alias("o"), reading.alias("r"))).alias("_m")
-    ).select(*group_keys, time_col, F.lit(0).alias("_kind"), F.col("_m.r").alias("_r"))
-
-    probes = probe_trucks.select(*group_keys, time_col).distinct().select(
-        *group_keys, time_col, F.lit(1).alias("_kind"), F.lit(None).cast(per_time.schema["_r"].dataType).alias("_r")
+        pick(F.struct(order_key.alias("o"), _reading_struct(time_col, payload).alias("r"))).alias("_m")
+    ).select(*group_keys, time_col, F.col("_m.r").alias("r"))
+    if direction == "nearest":
+        successor = F.lead("r").over(Window.partitionBy(*group_keys).orderBy(time_col))
+        per_time = per_time.withColumn("next", successor)
+    else:
+        per_time = per_time.withColumn("next", F.lit(None).cast(per_time.schema["r"].dataType))
+    reading_side = per_time.select(
+        *group_keys, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"), time_col,
+        F.lit(0).alias("_kind"), F.struct("r", "next").alias("_rs"),
+        F.lit(None).cast(trucks.select(F.struct(*truck_cols)).schema[0].dataType).alias("_t"),
+    )
+    truck_side = truck_rows.select(
+        *group_keys, _salt(salt_buckets).alias("_salt"), time_col, F.lit(1).alias("_kind"),
+        F.lit(None).cast(reading_side.schema["_rs"].dataType).alias("_rs"), F.struct(*truck_cols).alias("_t"),
     )
-    both = per_time.unionByName(probes)
-    frame = (Window.unboundedPreceding, Window.currentRow)
-    up = Window.partitionBy(*group_keys).orderBy(F.col(time_col).asc(), F.col("_kind").asc()).rowsBetween(*frame)
-    scanned = both.withColumn("_prev", F.last("_r", ignorenulls=True).over(up))
+    both = reading_side.unionByName(truck_side)
+    running = Window.partitionBy(*part_keys).orderBy(F.col(time_col).asc(), F.col("_kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    scanned = both.withColumn("_prev", F.last("_rs", ignorenulls=True).over(running))
     if direction == "nearest":
-        down = Window.partitionBy(*group_keys).orderBy(F.col(time_col).desc(), F.col("_kind").asc()).rowsBetween(*frame)
-        scanned = scanned.withColumn("_next", F.last("_r", ignorenulls=True).over(down))
-    answers = scanned.filter(F.col("_kind") == 1)
+        whole = Window.partitionBy(*part_keys)
+        scanned = scanned.withColumn("_first", F.first(F.col("_rs.r"), ignorenulls=True).over(whole))
+    found = scanned.filter(F.col("_kind") == 1)
 
     t = F.col(time_col)
 
-    def candidate(side: str, distance: Column) -> Column:
-        r = F.col(side)
+    def candidate(r: Column, distance: Column) -> Column:
         return F.when(
             r.isNotNull(),
             F.struct(distance.alias("d"), *[r[c].alias(c) for c in ARRIVAL_ORDER], r.alias("r")),
         )
 
+    before = F.col("_prev.r")
     if direction == "nearest":
-        best = F.least(
-            candidate("_prev", t - F.col("_prev.time")),
-            candidate("_next", F.col("_next.time") - t),
-        )
+        after = F.when(F.col("_prev").isNull(), F.col("_first")).otherwise(F.col("_prev.next"))
+        best = F.least(candidate(before, t - before["time"]), candidate(after, after["time"] - t))
     else:
-        best = candidate("_prev", t - F.col("_prev.time"))
+        best = candidate(before, t - before["time"])
     chosen = best["r"]
     if max_gap is not None:
         chosen = F.when(best["d"] <= F.lit(max_gap), chosen)
-    answers = answers.select(*group_keys, time_col, chosen.alias("_match"))
+    out = found.select(*part_keys, "_t", chosen.alias("_match"))
     if not keep_unmatched:
-        answers = answers.filter(F.col("_match").isNotNull())
-    how = "left" if keep_unmatched else "inner"
-    out = probe_trucks.join(answers, [*group_keys, time_col], how)
-    if max_gap is not None:
-        out = out.drop("_band")
-    return out
+        out = out.filter(F.col("_match").isNotNull())
+    if distinct_trucks:
+        # Copies share keys and salt, so they already sit in one partition:
+        # this distinct needs no exchange.
+        out = out.distinct()
+    return out.select("_t.*", "_match")
 
 
 def nearest_traffic_join(
-    trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT, window_col: str = "win"
+    trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT, window_col: str = "win",
+    distinct_trucks: bool = False,
 ) -> DataFrame:
     """Each truck row with the congestion of the closest reading on its route and window.
 
     Inputs carry ``window_col`` (see ``assign_window``). Trucks without a
-    reading on their route in their window are dropped.
+    reading on their route in their window are dropped. ``distinct_trucks``
+    removes replayed copies of truck records inside the join's partitioning.
     """
-    matched = match_readings(trucks, traffic, [window_col, "route_id"], ["congestion_level"])
+    matched = match_readings(trucks, traffic, [window_col, "route_id"], ["congestion_level"],
+                             salt_buckets=settings.join_salt_buckets, distinct_trucks=distinct_trucks)
     return matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
 
 
-def nearest_traffic_join_pooled(trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+def nearest_traffic_join_pooled(trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT,
+                                distinct_trucks: bool = False) -> DataFrame:
     """The join as the original job behaves: closest reading on any route of the window,
     each truck row repeated once per route present on both sides of the window.
     """
-    matched = match_readings(trucks, traffic, ["win"], ["congestion_level"])
+    matched = match_readings(trucks, traffic, ["win"], ["congestion_level"],
+                             salt_buckets=settings.join_salt_buckets, distinct_trucks=distinct_trucks)
     matched = matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
     # Per window at most one row per route id: small, and grows with routes, not rows.
     shared = (

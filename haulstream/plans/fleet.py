@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.functions.codec import encode_fields
-from haulstream.operators.ingest import accepted_traffic, accepted_trucks, feed_rejects
+from haulstream.operators.ingest import accepted_traffic, accepted_trucks, decode_accepted, feed_rejects
 from haulstream.operators.joins import nearest_traffic_join, nearest_traffic_join_pooled
 from haulstream.operators.stats import sliding_driver_stats
 from haulstream.operators.windows import assign_window
-from haulstream.schemas import JOINED_COLUMNS, JOINED_FIELDS, STATS_FIELDS
+from haulstream.schemas import JOINED_COLUMNS, JOINED_FIELDS, STATS_FIELDS, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 from haulstream.sources.sinks import write_lines
 
@@ -30,14 +30,30 @@ def windowed_traffic(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -
     return assign_window(accepted_traffic(traffic_feed, settings), settings.window_ms)
 
 
+def decoded_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Accepted truck rows with their window, replayed copies still present.
+
+    The join removes copies inside its own partitioning, which saves the
+    separate de-duplication shuffle of the largest table.
+    """
+    return assign_window(decode_accepted(truck_feed, TRUCK_FIELDS, settings.sep), settings.window_ms)
+
+
+def decoded_traffic(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Accepted readings with their window, copies present (the join's per-time collapse ignores them)."""
+    return assign_window(decode_accepted(traffic_feed, TRAFFIC_FIELDS, settings.sep), settings.window_ms)
+
+
 def joined_rows(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     """Nearest-reading join of the decoded feeds, with ``win`` and arrival columns."""
-    return nearest_traffic_join(windowed_trucks(truck_feed, settings), windowed_traffic(traffic_feed, settings), settings)
+    return nearest_traffic_join(
+        decoded_trucks(truck_feed, settings), decoded_traffic(traffic_feed, settings), settings, distinct_trucks=True
+    )
 
 
 def pooled_rows(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     return nearest_traffic_join_pooled(
-        windowed_trucks(truck_feed, settings), windowed_traffic(traffic_feed, settings), settings
+        decoded_trucks(truck_feed, settings), decoded_traffic(traffic_feed, settings), settings, distinct_trucks=True
     )
 
 

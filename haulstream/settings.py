@@ -27,6 +27,9 @@ class JobSettings:
     watermark_delay: str = "1 minute"
     # Buckets a hot (window, route) group is spread over in streaming state.
     state_salt_buckets: int = 8
+    # Buckets a hot (window, route) group of the join is spread over; collapsed
+    # readings are copied to each bucket.
+    join_salt_buckets: int = 4
 
 
 DEFAULT = JobSettings()

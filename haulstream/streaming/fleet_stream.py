@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulstream.functions.codec import decode_fields
+from haulstream.functions.codec import accepts, typed_fields
 from haulstream.functions.flags import violation
 from haulstream.functions.timecols import epoch_ms, window_index
 from haulstream.operators.joins import nearest_traffic_join
@@ -52,12 +52,10 @@ ALERT_CONGESTION = 60
 
 def decoded_stream(feed: DataFrame, fields: list[tuple[str, str]], settings: JobSettings = DEFAULT) -> DataFrame:
     """Accepted records of one topic stream with ``win`` and ``win_end``, watermarked and de-duplicated."""
-    decoded = feed.select(
-        "topic_partition", "record_offset",
-        epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
-        decode_fields(F.col("value"), fields, settings.sep).alias("_d"),
-    ).filter(F.col("_d.reason").isNull()).select(
-        "topic_partition", "record_offset", "arrival_ms", *[F.col(f"_d.{n}").alias(n) for n, _ in fields]
+    value = F.col("value")
+    decoded = feed.filter(accepts(value, fields, settings.sep)).select(
+        "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
+        *typed_fields(value, fields, settings.sep),
     )
     win = window_index(F.col("arrival_ms"), settings.window_ms)
     windowed = decoded.withColumn("win", win).withColumn(

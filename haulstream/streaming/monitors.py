@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulstream.functions.codec import decode_fields
+from haulstream.functions.codec import accepts, typed_fields
 from haulstream.functions.timecols import MS_PER_MINUTE, epoch_ms, window_index
 from haulstream.plans.upsert import read_table
 from haulstream.schemas import TRAFFIC_FIELDS, TRUCK_FIELDS
@@ -20,19 +20,20 @@ def route_congestion_stream(traffic_feed: DataFrame, settings: JobSettings = DEF
     same late rows: those of minutes that have already closed. Aggregation
     state lives in the state store of the checkpoint.
     """
-    decoded = traffic_feed.select(
+    value = F.col("value")
+    decoded = traffic_feed.filter(accepts(value, TRAFFIC_FIELDS, settings.sep)).select(
         "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
-        decode_fields(F.col("value"), TRAFFIC_FIELDS, settings.sep).alias("_d"),
-    ).filter(F.col("_d.reason").isNull())
+        *typed_fields(value, TRAFFIC_FIELDS, settings.sep),
+    )
     minute = window_index(F.col("arrival_ms"), MS_PER_MINUTE)
     timed = decoded.withColumn("minute_end", F.timestamp_millis((minute + F.lit(1)) * F.lit(MS_PER_MINUTE)))
     unique = timed.withWatermark("minute_end", settings.watermark_delay).dropDuplicatesWithinWatermark(
         ["topic_partition", "record_offset"]
     )
-    agg = unique.groupBy("minute_end", F.col("_d.route_id").alias("route_id")).agg(
+    agg = unique.groupBy("minute_end", "route_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.avg("_d.congestion_level").alias("avg_congestion"),
-        F.max("_d.congestion_level").alias("max_congestion"),
+        F.avg("congestion_level").alias("avg_congestion"),
+        F.max("congestion_level").alias("max_congestion"),
     )
     minute_start = F.timestamp_millis(F.unix_millis("minute_end") - F.lit(MS_PER_MINUTE))
     return agg.select("route_id", minute_start.alias("minute_start"), "readings", "avg_congestion",
@@ -52,10 +53,8 @@ def start_route_congestion(traffic_feed: DataFrame, output: str, checkpoint: str
 
 
 def _tag(feed: DataFrame, source: str, fields: list[tuple[str, str]], settings: JobSettings) -> DataFrame:
-    decoded = feed.select(
-        "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
-        decode_fields(F.col("value"), fields, settings.sep).alias("_d"),
-    ).filter(F.col("_d.reason").isNull())
+    decoded = feed.filter(accepts(F.col("value"), fields, settings.sep)).select(
+        "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"))
     return decoded.select(
         F.lit(source).alias("source"), "topic_partition", "record_offset", "arrival_ms",
         window_index(F.col("arrival_ms"), settings.window_ms).alias("win"),
