@@ -157,7 +157,7 @@ def nearest_traffic_join(
 
 def nearest_traffic_join_pooled(trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT,
                                 distinct_trucks: bool = False) -> DataFrame:
-    """The join as the original job behaves: closest reading on any route of the window,
+    """The pooled join: closest reading on any route of the window,
     each truck row repeated once per route present on both sides of the window.
     """
     matched = match_readings(trucks, traffic, ["win"], ["congestion_level"],

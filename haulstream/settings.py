@@ -1,4 +1,4 @@
-"""Settings of the fleet job; the defaults are the original job's constants."""
+"""Settings of the fleet job and their defaults."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ class JobSettings:
     # Record type tags of the two inputs and of the joined records.
     truck_tag: str = "EnrichedTruckData"
     traffic_tag: str = "TrafficData"
-    # Topic names of the original deployment.
+    # Topic names of the input and output topics.
     truck_topic: str = "trucking_data_truck_enriched"
     traffic_topic: str = "trucking_data_traffic"
     joined_topic: str = "trucking_data_joined"
