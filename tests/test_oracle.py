@@ -71,3 +71,11 @@ def test_matches_sql(spark, sf001, name):
     result = JOBS[name](spark, sf001)
     expected = duck_connection(sf001).execute(SQL[name]).df()
     assert_same(result, expected)
+
+
+@pytest.mark.parametrize("name", sorted(n for n in SQL if n in JOBS))
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    """The same on the copy of the tables with nulls, repeated rows and repeated keys."""
+    result = JOBS[name](spark, odd)
+    expected = duck_connection(odd).execute(SQL[name]).df()
+    assert_same(result, expected)
