@@ -5,16 +5,15 @@ truncated toward zero (integer division on a BIGINT sum, so no overflow), and
 the totals of fog, rain, wind and violations.
 
 Sliding frames are the latest ``size`` rows of the whole joined stream, cut
-before grouping by driver, so one driver's rows push another's out. Each row
-is copied into the ``size`` frames it belongs to and the copies are
-aggregated per (frame, driver); rows of one frame are adjacent in the range
-partitioning of ``ordinal``, so partial aggregation combines most copies
-before the shuffle, and no group exceeds ``size`` rows.
+before grouping by driver, so one driver's rows push another's out. Rows are
+numbered with the distributed ``ordinal`` and each frame is gathered by a
+running window over blocks of consecutive numbers (see ``frame_stats``), so
+no task holds more than one block and no aggregation shuffle is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.flags import violation
@@ -77,53 +76,119 @@ def sliding_count_frames(joined: DataFrame, settings: JobSettings = DEFAULT, ord
     return frames.select("trigger_n", F.col("n").alias("member_n"), "topic_partition", "record_offset")
 
 
+def block_rows_for(spark, total: int) -> int:
+    """Block size giving each core about two blocks, within [1000, 1000000] rows."""
+    cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(min(1_000_000, max(1_000, -(-total // max(1, 2 * cores)))))
+
+
 def sliding_driver_stats(joined: DataFrame, settings: JobSettings = DEFAULT, order: list[str] | None = None,
                          numbered: DataFrame | None = None) -> DataFrame:
     """For every joined row (trigger), statistics of each driver in the latest ``frame_size`` rows."""
     if numbered is None:
         numbered = number_rows(joined, order)
-    return frame_stats(numbered, settings)
+    total = numbered.count()
+    return frame_stats(numbered, settings, block_rows=block_rows_for(numbered.sparkSession, total))
+
+
+# Rows per block of the frame computation; a block, plus the last rows of the
+# block before it, is one window partition.
+FRAME_BLOCK_ROWS = 200_000
+
+_FRAME_STATS = """
+transform(array_distinct(transform(_frame, x -> x.driver_id)), d -> named_struct(
+  'driver_id', d,
+  'rows', CAST(size(filter(_frame, x -> x.driver_id <=> d)) AS BIGINT),
+  'speed', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.speed),
+  'fog', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.foggy),
+  'rain', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.rainy),
+  'wind', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.windy),
+  'violations', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.violation)))
+"""
 
 
-def frame_stats(numbered: DataFrame, settings: JobSettings = DEFAULT, last_n: int | None = None,
-                first_trigger: int | None = None) -> DataFrame:
-    """Sliding statistics over rows already numbered in ``n``.
+def frame_stats(numbered: DataFrame, settings: JobSettings = DEFAULT, first_trigger: int | None = None,
+                block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
+    """Sliding statistics over rows numbered densely in ``n``.
 
-    ``last_n`` caps the triggers (defaults to the largest n); ``first_trigger``
-    drops frames before it, which lets a stream feed carried rows of an earlier
-    batch without re-emitting their frames.
+    Every row is a trigger whose frame holds rows ``n - size + 1 .. n``. Rows
+    are cut into blocks of ``block_rows`` numbers; each block also receives a
+    copy of the last ``size - 1`` rows of the block before it, so a running
+    window of ``size`` rows within the block sees every frame whole. The
+    frame's rows are collected per trigger (at most ``size``) and summed per
+    driver with higher-order functions: one exchange of the rows, no
+    aggregation shuffle, and no task larger than a block. ``first_trigger``
+    drops frames before it, which lets a stream feed carried rows of an
+    earlier batch without re-emitting their frames.
     """
-    rows = numbered.select("n", "driver_id", "speed", "foggy", "rainy", "windy", "event_type")
-    if last_n is None:
-        last_n = rows.agg(F.max("n")).first()[0] or 0
-    frames = _expand_frames(rows, settings.frame_size, "n", F.lit(last_n))
+    size = settings.frame_size
+    block_rows = max(block_rows, size)
+    rows = numbered.select(
+        "n", "driver_id",
+        F.col("speed").cast("bigint").alias("speed"),
+        F.col("foggy").cast("bigint").alias("foggy"),
+        F.col("rainy").cast("bigint").alias("rainy"),
+        F.col("windy").cast("bigint").alias("windy"),
+        violation(F.col("event_type"), settings.normal).cast("bigint").alias("violation"),
+    )
+    block = F.floor((F.col("n") - 1) / F.lit(block_rows)).cast("bigint")
+    own = rows.withColumn("_block", block).withColumn("_own", F.lit(True))
+    halo = rows.filter(F.pmod(F.col("n") - 1, F.lit(block_rows)) >= F.lit(block_rows - (size - 1))).withColumn(
+        "_block", block + 1).withColumn("_own", F.lit(False))
+    w = Window.partitionBy("_block").orderBy("n").rowsBetween(-(size - 1), Window.currentRow)
+    member = F.struct("driver_id", "speed", "foggy", "rainy", "windy", "violation")
+    framed = own.unionByName(halo).withColumn("_frame", F.collect_list(member).over(w)).filter(F.col("_own"))
     if first_trigger is not None:
-        frames = frames.filter(F.col("trigger_n") >= F.lit(first_trigger))
-    stats = _finish(frames.groupBy("trigger_n", "driver_id").agg(*_stat_aggs(settings)))
-    return stats.select("trigger_n", "driver_id", "average_speed", "total_fog", "total_rain", "total_wind",
-                        "total_violations")
+        framed = framed.filter(F.col("n") >= F.lit(first_trigger))
+    per_driver = framed.select(F.col("n").alias("trigger_n"), F.explode(F.expr(_FRAME_STATS)).alias("s"))
+    return per_driver.select(
+        "trigger_n",
+        F.col("s.driver_id").alias("driver_id"),
+        F.expr("CAST(s.speed div s.rows AS INT)").alias("average_speed"),
+        F.col("s.fog").alias("total_fog"),
+        F.col("s.rain").alias("total_rain"),
+        F.col("s.wind").alias("total_wind"),
+        F.col("s.violations").alias("total_violations"),
+    )
 
 
-def per_driver_rolling_stats(joined: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+def per_driver_rolling_stats(joined: DataFrame, settings: JobSettings = DEFAULT,
+                             block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """For each joined row, statistics over its driver's own latest ``frame_size`` rows.
 
     Rows are numbered per driver with the distributed ``ordinal`` (a hot driver
-    spreads over partitions), copied into the next ``frame_size`` ranks of the
-    same driver and aggregated per (driver, rank); the row that owns the rank
-    names the output row.
+    spreads over partitions). Each driver's numbers are cut into blocks of
+    ``block_rows``, each block gets a copy of the last ``size - 1`` rows of
+    the block before, and running sums over ``size`` rows are taken per
+    (driver, block): a hot driver is spread over many window partitions.
     """
+    size = settings.frame_size
+    block_rows = max(block_rows, size)
     ranked = ordinal(joined, JOINED_ORDER, keys=["driver_id"], out="r").select(
-        "driver_id", "r", "topic_partition", "record_offset", "speed", "foggy", "rainy", "windy", "event_type"
+        "driver_id", "r", "topic_partition", "record_offset",
+        F.col("speed").cast("bigint").alias("speed"),
+        F.col("foggy").cast("bigint").alias("foggy"),
+        F.col("rainy").cast("bigint").alias("rainy"),
+        F.col("windy").cast("bigint").alias("windy"),
+        violation(F.col("event_type"), settings.normal).cast("bigint").alias("violation"),
     )
-    size = settings.frame_size
-    copies = ranked.withColumn("_at", F.explode(F.sequence(F.col("r"), F.col("r") + F.lit(size - 1))))
-    owner = F.when(F.col("r") == F.col("_at"), F.struct("topic_partition", "record_offset"))
-    grouped = copies.groupBy("driver_id", "_at").agg(F.max(owner).alias("_owner"), *_stat_aggs(settings))
-    stats = _finish(grouped.filter(F.col("_owner").isNotNull()), keep_rows_as="events")
-    return stats.select(
-        F.col("_owner.topic_partition").alias("topic_partition"),
-        F.col("_owner.record_offset").alias("record_offset"),
-        "driver_id",
+    block = F.floor((F.col("r") - 1) / F.lit(block_rows)).cast("bigint")
+    own = ranked.withColumn("_block", block).withColumn("_own", F.lit(True))
+    halo = ranked.filter(F.pmod(F.col("r") - 1, F.lit(block_rows)) >= F.lit(block_rows - (size - 1))).withColumn(
+        "_block", block + 1).withColumn("_own", F.lit(False))
+    w = Window.partitionBy("driver_id", "_block").orderBy("r").rowsBetween(-(size - 1), Window.currentRow)
+    rolled = own.unionByName(halo).select(
+        "topic_partition", "record_offset", "driver_id", "_own",
+        F.count(F.lit(1)).over(w).alias("events"),
+        F.sum("speed").over(w).alias("_speed"),
+        F.sum("foggy").over(w).alias("total_fog"),
+        F.sum("rainy").over(w).alias("total_rain"),
+        F.sum("windy").over(w).alias("total_wind"),
+        F.sum("violation").over(w).alias("total_violations"),
+    ).filter(F.col("_own"))
+    return rolled.select(
+        "topic_partition", "record_offset", "driver_id",
         F.col("events").cast("int").alias("events"),
-        "average_speed", "total_fog", "total_rain", "total_wind", "total_violations",
+        F.expr("CAST(_speed div events AS INT)").alias("average_speed"),
+        "total_fog", "total_rain", "total_wind", "total_violations",
     )

@@ -37,7 +37,7 @@ from haulstream.functions.codec import accepts, typed_fields
 from haulstream.functions.flags import violation
 from haulstream.functions.timecols import epoch_ms, window_index
 from haulstream.operators.joins import nearest_traffic_join
-from haulstream.operators.stats import JOINED_ORDER, frame_stats, number_rows
+from haulstream.operators.stats import JOINED_ORDER, block_rows_for, frame_stats, number_rows
 from haulstream.plans.fleet import encode_driver_stats, encode_joined
 from haulstream.plans.upsert import read_table
 from haulstream.schemas import JOINED_COLUMNS, TRAFFIC_FIELDS, TRUCK_FIELDS
@@ -152,7 +152,8 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
     if tail is not None:
         members = members.unionByName(tail)
     last_n = base + count
-    stats = frame_stats(members, settings, last_n=last_n, first_trigger=base + 1)
+    stats = frame_stats(members, settings, first_trigger=base + 1,
+                        block_rows=block_rows_for(spark, count + settings.frame_size))
     if "driverstats_rows" in outputs:
         stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
     if "driverstats" in outputs:
