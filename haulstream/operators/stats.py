@@ -6,9 +6,10 @@ the totals of fog, rain, wind and violations.
 
 Sliding frames are the latest ``size`` rows of the whole joined stream, cut
 before grouping by driver, so one driver's rows push another's out. Rows are
-numbered with the distributed ``ordinal`` and each frame is gathered by a
-running window over blocks of consecutive numbers (see ``frame_stats``), so
-no task holds more than one block and no aggregation shuffle is needed.
+numbered with the distributed ``ordinal``, copied to the frames they belong
+to and aggregated per (frame, driver); see ``frame_stats``. Per-driver frames
+use running windows over blocks of each driver's rows, so a hot driver spreads
+over many tasks; see ``per_driver_rolling_stats``.
 """
 
 from __future__ import annotations
@@ -76,80 +77,42 @@ def sliding_count_frames(joined: DataFrame, settings: JobSettings = DEFAULT, ord
     return frames.select("trigger_n", F.col("n").alias("member_n"), "topic_partition", "record_offset")
 
 
-def block_rows_for(spark, total: int) -> int:
-    """Block size giving each core about two blocks, within [1000, 1000000] rows."""
-    cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(min(1_000_000, max(1_000, -(-total // max(1, 2 * cores)))))
-
-
 def sliding_driver_stats(joined: DataFrame, settings: JobSettings = DEFAULT, order: list[str] | None = None,
                          numbered: DataFrame | None = None) -> DataFrame:
     """For every joined row (trigger), statistics of each driver in the latest ``frame_size`` rows."""
     if numbered is None:
         numbered = number_rows(joined, order)
-    total = numbered.count()
-    return frame_stats(numbered, settings, block_rows=block_rows_for(numbered.sparkSession, total))
+    return frame_stats(numbered, settings)
 
 
-# Rows per block of the frame computation; a block, plus the last rows of the
-# block before it, is one window partition.
+# Rows per block of the per-driver frame computation; a block, plus the last
+# rows of the block before it, is one window partition.
 FRAME_BLOCK_ROWS = 200_000
 
-_FRAME_STATS = """
-transform(array_distinct(transform(_frame, x -> x.driver_id)), d -> named_struct(
-  'driver_id', d,
-  'rows', CAST(size(filter(_frame, x -> x.driver_id <=> d)) AS BIGINT),
-  'speed', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.speed),
-  'fog', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.foggy),
-  'rain', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.rainy),
-  'wind', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.windy),
-  'violations', aggregate(filter(_frame, x -> x.driver_id <=> d), 0L, (a, x) -> a + x.violation)))
-"""
-
 
-def frame_stats(numbered: DataFrame, settings: JobSettings = DEFAULT, first_trigger: int | None = None,
-                block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
+def frame_stats(numbered: DataFrame, settings: JobSettings = DEFAULT, last_n: int | None = None,
+                first_trigger: int | None = None) -> DataFrame:
     """Sliding statistics over rows numbered densely in ``n``.
 
-    Every row is a trigger whose frame holds rows ``n - size + 1 .. n``. Rows
-    are cut into blocks of ``block_rows`` numbers; each block also receives a
-    copy of the last ``size - 1`` rows of the block before it, so a running
-    window of ``size`` rows within the block sees every frame whole. The
-    frame's rows are collected per trigger (at most ``size``) and summed per
-    driver with higher-order functions: one exchange of the rows, no
-    aggregation shuffle, and no task larger than a block. ``first_trigger``
-    drops frames before it, which lets a stream feed carried rows of an
-    earlier batch without re-emitting their frames.
+    Each row is copied to the triggers whose frame holds it
+    (``n .. min(n + size - 1, last_n)``) and the copies are aggregated per
+    (trigger, driver). Rows of neighbouring frames sit together after the
+    range partitioning of ``ordinal``, so map-side partial aggregation
+    combines the copies before the shuffle, which then carries about one row
+    per output row; no group exceeds ``size`` rows. ``last_n`` defaults to the
+    largest ``n``; ``first_trigger`` drops frames before it, which lets a
+    stream feed carried rows of an earlier batch without re-emitting their
+    frames.
     """
-    size = settings.frame_size
-    block_rows = max(block_rows, size)
-    rows = numbered.select(
-        "n", "driver_id",
-        F.col("speed").cast("bigint").alias("speed"),
-        F.col("foggy").cast("bigint").alias("foggy"),
-        F.col("rainy").cast("bigint").alias("rainy"),
-        F.col("windy").cast("bigint").alias("windy"),
-        violation(F.col("event_type"), settings.normal).cast("bigint").alias("violation"),
-    )
-    block = F.floor((F.col("n") - 1) / F.lit(block_rows)).cast("bigint")
-    own = rows.withColumn("_block", block).withColumn("_own", F.lit(True))
-    halo = rows.filter(F.pmod(F.col("n") - 1, F.lit(block_rows)) >= F.lit(block_rows - (size - 1))).withColumn(
-        "_block", block + 1).withColumn("_own", F.lit(False))
-    w = Window.partitionBy("_block").orderBy("n").rowsBetween(-(size - 1), Window.currentRow)
-    member = F.struct("driver_id", "speed", "foggy", "rainy", "windy", "violation")
-    framed = own.unionByName(halo).withColumn("_frame", F.collect_list(member).over(w)).filter(F.col("_own"))
+    rows = numbered.select("n", "driver_id", "speed", "foggy", "rainy", "windy", "event_type")
+    if last_n is None:
+        last_n = rows.agg(F.max("n")).first()[0] or 0
+    frames = _expand_frames(rows, settings.frame_size, "n", F.lit(last_n))
     if first_trigger is not None:
-        framed = framed.filter(F.col("n") >= F.lit(first_trigger))
-    per_driver = framed.select(F.col("n").alias("trigger_n"), F.explode(F.expr(_FRAME_STATS)).alias("s"))
-    return per_driver.select(
-        "trigger_n",
-        F.col("s.driver_id").alias("driver_id"),
-        F.expr("CAST(s.speed div s.rows AS INT)").alias("average_speed"),
-        F.col("s.fog").alias("total_fog"),
-        F.col("s.rain").alias("total_rain"),
-        F.col("s.wind").alias("total_wind"),
-        F.col("s.violations").alias("total_violations"),
-    )
+        frames = frames.filter(F.col("trigger_n") >= F.lit(first_trigger))
+    stats = _finish(frames.groupBy("trigger_n", "driver_id").agg(*_stat_aggs(settings)))
+    return stats.select("trigger_n", "driver_id", "average_speed", "total_fog", "total_rain", "total_wind",
+                        "total_violations")
 
 
 def per_driver_rolling_stats(joined: DataFrame, settings: JobSettings = DEFAULT,

@@ -91,12 +91,6 @@ def test_stats_upsert_keeps_newest_frame(spark, sf001):
 
 
 def test_frame_blocks_do_not_change_results(spark, sf0001):
-    from haulstream.operators.stats import frame_stats, number_rows
-
-    numbered = number_rows(jobs._joined(spark, sf0001))
-    small = frame_stats(numbered, block_rows=13)
-    large = frame_stats(numbered, block_rows=1_000_000)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
     joined = jobs._joined(spark, sf0001)
     a = per_driver_rolling_stats(joined, block_rows=11)
     b = per_driver_rolling_stats(joined, block_rows=1_000_000)
