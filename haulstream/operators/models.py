@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from haulstream.functions.flags import violation
 from haulstream.functions.timecols import MS_PER_MINUTE, truncate_ms, utc_hour_of_day
 from haulstream.settings import DEFAULT, JobSettings
+from haulstream.workspace import checkpoint_root
 
 RISK_FEATURES = ["speed", "speed_sq", "foggy", "rainy", "windy", "congestion_level", "hour_vec"]
 
@@ -48,7 +49,7 @@ def fit_violation_model(train: DataFrame) -> PipelineModel:
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], dropLast=False, handleInvalid="keep"),
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001,
                            standardization=True),
     ])
     return pipeline.fit(train.withColumn("label", F.col("label").cast("double")))
@@ -63,8 +64,13 @@ def score_violations(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def violation_risk(joined: DataFrame, model_path: str | None = None, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Fit on rows with record_offset % 5 != 0, score the held-out rest."""
-    frame = risk_frame(joined, settings)
+    """Fit on rows with record_offset % 5 != 0, score the held-out rest.
+
+    The feature rows are checkpointed once, so fitting (several passes) and
+    scoring do not recompute the join behind them.
+    """
+    checkpoint_root(joined.sparkSession)
+    frame = risk_frame(joined, settings).checkpoint(eager=True)
     held_out = F.pmod(F.col("record_offset"), F.lit(5)) == 0
     model = fit_violation_model(frame.filter(~held_out))
     if model_path:
@@ -89,9 +95,11 @@ def congestion_forecast(traffic: DataFrame, test_share: float = 0.2) -> DataFram
     that had readings (and their minute distances), so nothing at or after the
     forecast minute is used. Per route, minutes are few (bounded by the time
     span, not the data volume), so the lag window per route is small.
-    The regression is fitted on cells before the test period.
+    The regression is fitted on cells before the test period. The per-minute
+    cells are checkpointed, as they are read several times.
     """
-    cells = minute_means(traffic)
+    checkpoint_root(traffic.sparkSession)
+    cells = minute_means(traffic).checkpoint(eager=True)
     span = cells.agg(F.min("minute_ms").alias("lo"), F.max("minute_ms").alias("hi")).first()
     if span is None or span["lo"] is None:
         return cells.select(

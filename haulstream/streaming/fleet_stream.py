@@ -8,7 +8,10 @@ Plan of the streaming query:
    window only once no record of either topic can still fall into it; the
    union takes the minimum of both watermarks, so the slower topic holds
    windows open;
-3. replayed records are dropped with ``dropDuplicatesWithinWatermark``;
+3. replayed copies of a record share its arrival window, so they end up in
+   the same closed group and are removed by the batch join below; a copy
+   arriving after its window closed is dropped as late. No separate
+   de-duplication state is kept;
 4. rows are buffered in Spark's state store per (window, route, salt) with
    ``collect_list`` in append mode, so each group is emitted exactly once,
    when its window has closed. The salt spreads a hot route's rows over
@@ -51,7 +54,7 @@ ALERT_CONGESTION = 60
 
 
 def decoded_stream(feed: DataFrame, fields: list[tuple[str, str]], settings: JobSettings = DEFAULT) -> DataFrame:
-    """Accepted records of one topic stream with ``win`` and ``win_end``, watermarked and de-duplicated."""
+    """Accepted records of one topic stream with ``win`` and ``win_end``, watermarked on ``win_end``."""
     value = F.col("value")
     decoded = feed.filter(accepts(value, fields, settings.sep)).select(
         "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
@@ -61,9 +64,7 @@ def decoded_stream(feed: DataFrame, fields: list[tuple[str, str]], settings: Job
     windowed = decoded.withColumn("win", win).withColumn(
         "win_end", F.timestamp_millis((F.col("win") + F.lit(1)) * F.lit(settings.window_ms))
     )
-    return windowed.withWatermark("win_end", settings.watermark_delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )
+    return windowed.withWatermark("win_end", settings.watermark_delay)
 
 
 def closed_route_groups(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
@@ -124,7 +125,7 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
     spark = groups.sparkSession
     trucks = groups.select("win", F.explode("trucks").alias("t")).select("win", "t.*")
     readings = groups.select("win", F.explode("readings").alias("r")).select("win", "r.*")
-    joined = nearest_traffic_join(trucks, readings, settings).select(
+    joined = nearest_traffic_join(trucks, readings, settings, distinct_trucks=True).select(
         "win", "arrival_ms", "topic_partition", "record_offset", *JOINED_COLUMNS
     ).checkpoint(eager=True)
     count = joined.count()
