@@ -124,3 +124,31 @@ def late_row_counts(spark, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/late").groupBy("source", "win").agg(
         F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
     )
+
+
+def start_feed_ingest(feed: DataFrame, fields: list[tuple[str, str]], output: str, rejects: str, checkpoint: str,
+                      settings: JobSettings = DEFAULT, trigger: dict | None = None) -> StreamingQuery:
+    """Ingest one topic continuously: typed rows to ``output``, rejected records to ``rejects``.
+
+    Records are read from the earliest offset with a fixed schema. Replayed
+    copies are dropped within the watermark on arrival time (copies carry the
+    same broker timestamp). Each micro-batch overwrites the folders named for
+    its batch id, so a retried batch or a restart from the checkpoint neither
+    loses nor repeats records.
+    """
+    from haulstream.operators.ingest import decode_accepted, decode_feed
+
+    unique = feed.withWatermark("arrival_ts", settings.watermark_delay).dropDuplicatesWithinWatermark(
+        ["topic_partition", "record_offset"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decode_accepted(batch, fields, settings.sep).write.mode("overwrite").parquet(
+            f"{output}/batch_id={batch_id}")
+        decode_feed(batch, fields, settings.sep).filter(F.col("reason").isNotNull()).select(
+            "topic_partition", "record_offset", "arrival_ms", "reason", "value"
+        ).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+
+    return (
+        unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )

@@ -106,3 +106,26 @@ def closed_route_groups_batch(spark, truck_feed, traffic_feed):
     empty_r = F.array().cast(rg.schema["readings"].dataType)
     return tg.join(rg, ["win", "route_id"], "full_outer").select(
         "win", "route_id", F.coalesce("trucks", empty_t).alias("trucks"), F.coalesce("readings", empty_r).alias("readings"))
+
+
+def test_stream_ingest_resumes_without_loss_or_repeats(spark):
+    from haulstream.operators.ingest import accepted_trucks
+    from haulstream.schemas import TRUCK_FIELDS
+    from haulstream.sources.feeds import stream_feed_files
+    from haulstream.streaming.monitors import start_feed_ingest
+
+    trucks, _ = made_up_feeds(spark, seed=9)
+    # Made-up broken lines for the quarantine.
+    broken = spark.createDataFrame([(5, 900, T0, None, "1|2|3|d|4|r|1.5|2.5|sixty|Normal|0|0|0"), (5, 901, T0, None, None)], FEED_SCHEMA)
+    feed = trucks.unionByName(broken)
+    base = work_dir(spark, "test_ingest")
+    landing, out, rejects, chk = f"{base}/in", f"{base}/typed", f"{base}/rejects", f"{base}/chk"
+    cut = T0 + dt.timedelta(minutes=5)
+    for part in (F.col("arrival_ts") < F.lit(cut), F.col("arrival_ts") >= F.lit(cut)):
+        feed.filter(part).write.mode("append").parquet(landing)
+        query = start_feed_ingest(stream_feed_files(spark, landing), TRUCK_FIELDS, out, rejects, chk)
+        query.awaitTermination()
+    got = spark.read.parquet(out).drop("batch_id")
+    expected = accepted_trucks(feed)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert sorted(r["reason"] for r in spark.read.parquet(rejects).collect()) == ["bad_number", "null_value"]
