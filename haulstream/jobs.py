@@ -17,6 +17,9 @@ from haulstream.operators.ingest import (
     accepted_traffic,
     accepted_trucks,
     drop_line_outcomes,
+    drop_rejects,
+    drop_traffic,
+    drop_trucks,
     feed_rejects,
 )
 from haulstream.operators.joins import (
@@ -85,9 +88,18 @@ def traffic_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_traffic(read_traffic_feed(spark, tables_dir), S)
 
 
+def publish_drops(drops: DataFrame, base: str, settings: JobSettings = S) -> None:
+    """Write decoded truck and traffic lines (with file_name and line_no) and quarantined lines."""
+    drop_trucks(drops, settings).write.mode("overwrite").parquet(f"{base}/trucks")
+    drop_traffic(drops, settings).write.mode("overwrite").parquet(f"{base}/traffic")
+    drop_rejects(drops, settings).write.mode("overwrite").parquet(f"{base}/rejects")
+
+
 def packet_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each line of each file's first landing, its kind and whether it decodes."""
-    return drop_line_outcomes(read_packet_drops(spark, tables_dir), S)
+    """Ingest landed files: write the three outputs, return each first-landing line's kind and outcome."""
+    drops = read_packet_drops(spark, tables_dir)
+    publish_drops(drops, work_dir(spark, "packet_drop_ingest"))
+    return drop_line_outcomes(drops, S)
 
 
 def feed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
