@@ -75,6 +75,9 @@ def ordinal(
     offsets = blocks.withColumn(
         "_before", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_pid", *keys, "_before", "_first")
+    if not keys:
+        # Exactly one row per partition: a size bound known before running.
+        offsets = F.broadcast(offsets)
     numbered = located.join(offsets, ["_pid", *keys], "inner").withColumn(
         out, (F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(1)).cast("bigint")
     )
