@@ -211,7 +211,10 @@ def near_duplicate_classes(
     rows = sets.select("key", "n", "node")
     least = F.expr(f"1 + ((n * {percent} + 99) div 100) div 20")
 
-    unique = sets.where("node is not null").dropDuplicates(["node"])
+    # Only sets that occur more than once need to move to be merged.
+    filled = sets.where("node is not null")
+    copied = filled.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1").select("node")
+    unique = filled.join(copied, "node", "left_anti").unionByName(filled.join(copied, "node", "left_semi").dropDuplicates(["node"]))
     tokens = unique.select("node", F.explode("prefix").alias("token"))
     # A shingle that one set alone holds links nothing.
     shared = (
