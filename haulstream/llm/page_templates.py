@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.llm import text
+from haulstream.llm.sides import sent_if_small
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*>""", re.S
@@ -40,7 +41,7 @@ _ASIDE_NAMES = re.compile(
     re.I,
 )
 # Hosts whose content tokens are sent to every task; more of them are joined by a shuffle.
-BROADCAST_HOSTS = 500_000
+SMALL_HOSTS = 200_000
 # Part of a host's pages that must support a class, and of its text that the content token must hold.
 SUPPORT, MOST = 0.5, 0.5
 
@@ -150,9 +151,7 @@ def main_text(pages: DataFrame, url: str = "url", column: str = "html") -> DataF
     known = content_tokens(frame.select(host.alias("host"), F.col(page).alias("html"))).checkpoint()
     common = known.where("host is null").select("content").first()
     common = common[0] if common else ""
-    known = known.where("host is not null")
-    if known.count() <= BROADCAST_HOSTS:
-        known = F.broadcast(known)
+    known = sent_if_small(known.where("host is not null"), SMALL_HOSTS)
     placed = frame.withColumn("of", host).join(known, F.col("of") == F.col("host"), "left").select(*frame.columns, "content")
     at, width = names.index(column), len(names)
     schema = frame.select("*", F.lit("").alias("text")).schema

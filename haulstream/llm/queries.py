@@ -18,10 +18,7 @@ from haulstream.llm import (
     token_lengths,
     toxic_spans,
 )
-from haulstream.llm.ranges import with_following
-
-# Labels that are sent to every task; more of them are joined by a shuffle.
-BROADCAST_LABELS = 2_000_000
+from haulstream.llm.ranges import with_followingfrom haulstream.llm.sides import sent_if_small
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,9 +33,7 @@ def piece_model_file() -> str:
 def with_label(docs: DataFrame, labels: DataFrame, label: str, how: str, name: str | None = None) -> DataFrame:
     """``docs`` with a last column ``name`` that holds the ``label`` of the same id in ``labels``, the highest if there are several."""
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max(label).alias("_label"))
-    if labels.count() <= BROADCAST_LABELS:
-        known = F.broadcast(known)
-    joined = docs.join(known, docs["doc_id"] == F.col("_id"), how)
+    joined = docs.join(sent_if_small(known), docs["doc_id"] == F.col("_id"), how)
     return joined.select(*[docs[name] for name in docs.columns], F.col("_label").alias(name or label))
 
 

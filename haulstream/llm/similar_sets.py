@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from haulstream.llm import text
 from haulstream.llm.components import connected_components
+from haulstream.llm.sides import sent_if_small
 from haulstream.workspace import checkpoint_root
 
 # Members of a group that are compared in one task, and sets sent to it at most.
@@ -147,7 +148,7 @@ def _full_sets(docs: DataFrame, column: str, size: int, wanted: DataFrame) -> Da
             yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "shingles": _lists(sets)})
 
     made = docs.select(column).mapInArrow(build, "node long, shingles array<long>")
-    return made.join(wanted.select("node"), "node").dropDuplicates(["node"])
+    return made.join(sent_if_small(wanted.select("node")), "node").dropDuplicates(["node"])
 
 
 def _compare(percent: int):
@@ -214,6 +215,7 @@ def near_duplicate_classes(
     # Only sets that occur more than once need to move to be merged.
     filled = sets.where("node is not null")
     copied = filled.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1").select("node")
+    copied = sent_if_small(copied)
     unique = filled.join(copied, "node", "left_anti").unionByName(filled.join(copied, "node", "left_semi").dropDuplicates(["node"]))
     tokens = unique.select("node", F.explode("prefix").alias("token"))
     # A shingle that one set alone holds links nothing.
