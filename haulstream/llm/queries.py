@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from haulstream.llm import (
     token_lengths,
     toxic_spans,
 )
-from haulstream.llm.ranges import with_following
+from haulstream.llm.ranges import map_with_following
 from haulstream.llm.sides import sent_if_small
 
 
@@ -59,21 +61,25 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edit replaces the last quarter of a text by the beginning of the next one.
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = term_match.lexicon(docs)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = with_following(term_match.fingerprint(docs, known), "doc_id", ["text", "fingerprint"], parts)
-    chars = F.length("text")
-    edited = F.expr("concat(left(text, length(text) - length(text) div 4), left(next_text, length(text) div 4))")
-    pairs = pairs.select("doc_id", chars.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    return term_match.fingerprint(pairs, known, "edited", "edited_fingerprint").select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        term_match.likeness_of("fingerprint", "edited_fingerprint").alias("near_edited"),
-        term_match.likeness_of("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+    lexicon = spark.sparkContext.broadcast(term_match.lexicon(docs))
+
+    def compare(rows: pa.RecordBatch) -> list[pa.Array]:
+        texts = rows["text"].to_pylist()
+        edited = [a[: len(a) - len(a) // 4] + b[: len(a) // 4] for a, b in zip(texts, texts[1:])]
+        marks = term_match.fingerprints(rows["text"], lexicon.value)
+        edited_marks = term_match.fingerprints(pa.array(edited, pa.string()), lexicon.value)
+        return [
+            rows["doc_id"].slice(0, len(edited)),
+            pa.array([len(a) for a in texts[:-1]], pa.int64()),
+            pa.array([hashlib.sha256(a.encode()).hexdigest() for a in edited]),
+            pa.array(marks[:-1]),
+            pa.array(edited_marks),
+            pa.array(map(term_match.likeness, marks, edited_marks), pa.float64()),
+            pa.array(map(term_match.likeness, marks, marks[1:]), pa.float64()),
+        ]
+
+    columns = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return map_with_following(docs, "doc_id", compare, columns, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fluent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

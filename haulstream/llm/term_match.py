@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.llm import text
@@ -76,6 +76,11 @@ def _fingerprint(terms: np.ndarray, known: np.ndarray) -> str:
     return f"{density:02x}" + np.concatenate(digests).tobytes().hex()
 
 
+def fingerprints(texts: pa.Array, known: np.ndarray) -> list[str]:
+    """Fingerprints of texts without nulls under the lexicon ``known``."""
+    return [_fingerprint(found, known) for found in _terms(texts)]
+
+
 def fingerprint(docs: DataFrame, known: np.ndarray, column: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with each whole text's fingerprint under the lexicon ``known``.
 
@@ -86,7 +91,7 @@ def fingerprint(docs: DataFrame, known: np.ndarray, column: str = "text", name:
     terms = docs.sparkSession.sparkContext.broadcast(known)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([_fingerprint(found, terms.value) for found in _terms(texts)], pa.string())]
+        return [pa.array(fingerprints(texts, terms.value), pa.string())]
 
     return text.map_text(docs, column, compute, f"{name} string")
 
@@ -106,8 +111,3 @@ def likeness(one: str, other: str) -> float:
         some = (a > 0) | (b > 0)
         same, used = same + int((some & (a == b)).sum()), used + int(some.sum())
     return same / used if used else 0.0
-
-
-def likeness_of(one: str, other: str) -> Column:
-    """``likeness`` of two columns of fingerprints."""
-    return F.udf(likeness, "double", useArrow=True)(one, other)
