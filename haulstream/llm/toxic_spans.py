@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _STOP = re.compile(r"[.!?\n]+")
 # Word beginnings that serve as features beside the word itself.
 PREFIXES = (3, 4, 5, 6)
-# Sentences that the field is fitted to, at most, and words of one of them.
+# Sentences that the field is fitted to, about, and words of one of them at most.
 TRAINING_SENTENCES = 20_000
 SENTENCE_WORDS = 200
 # Likelihood ratio (chi-squared with one degree of freedom) that a marker must exceed.
@@ -141,8 +142,8 @@ def train(labelled: DataFrame, column: str = "text", label: str = "toxic") -> Fi
     """Learn the field from documents with a label of 0 or 1; rows with any other label are left out.
 
     Feature counts cover all labelled rows. The field itself is fitted to at most
-    ``TRAINING_SENTENCES`` sentences, chosen by a hash, half of them with marked
-    words. Without toxic documents nothing is toxic.
+    twice ``TRAINING_SENTENCES`` sentences, chosen by a hash, about half of them with
+    marked words. Without toxic documents nothing is toxic.
     """
     rows = labelled.select(F.coalesce(column, F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic"))
     checkpoint_root(labelled.sparkSession)
@@ -179,20 +180,24 @@ def train(labelled: DataFrame, column: str = "text", label: str = "toxic") -> Fi
     marked = {r["feature"]: r["odds"] for r in marked.orderBy(F.desc("toxic"), "feature").limit(MARKERS).collect()}
     known = labelled.sparkSession.sparkContext.broadcast(marked)
 
+    # Shares that give about half of the sentences to each kind; toxic documents have a few marked ones each.
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    half = TRAINING_SENTENCES / 2
+    shares = {True: half / (5 * toxic), False: half / (chars / 60 + 1)}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, bad = [], []
             for value, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 for words in _sentences(value):
-                    found.append(words)
-                    bad.append([toxic == 1 and any(x in known.value for x in features(w)) for w in words])
+                    tags = [toxic == 1 and any(x in known.value for x in features(w)) for w in words]
+                    if crc32(" ".join(words).encode()) < shares[any(tags)] * 2**32:
+                        found.append(words)
+                        bad.append(tags)
             yield pa.record_batch({"words": pa.array(found, pa.list_(pa.string())), "bad": pa.array(bad, pa.list_(pa.bool_()))})
 
-    sentences = rows.mapInArrow(cut, "words array<string>, bad array<boolean>")
-    sample = []
-    for marked_ones in (F.array_contains("bad", True), ~F.array_contains("bad", True)):
-        order = F.xxhash64("words")
-        sample += sentences.where(marked_ones).orderBy(order, "words", "bad").limit(TRAINING_SENTENCES // 2).collect()
+    sentences = rows.mapInArrow(cut, "words array<string>, bad array<boolean>").where("size(words) > 0")
+    sample = sentences.orderBy(F.xxhash64("words"), "words", "bad").limit(2 * TRAINING_SENTENCES).collect()
     field = fit([r["words"] for r in sample], [r["bad"] for r in sample])
     return Field(field.weights, field.bias, field.steps, _calibrate(rows, field))
 
