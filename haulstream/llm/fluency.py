@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from haulstream.llm import text
 from haulstream.llm.ranges import range_of
+from haulstream.llm.sides import stored
 from haulstream.workspace import checkpoint_root
 
 ORDER = 5
@@ -115,7 +116,7 @@ def _score(rows: DataFrame, column: str, model: DataFrame) -> DataFrame:
 
     def score(packed: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["gram"].to_numpy())
-        grams, logs = known["gram"].to_numpy()[order], np.log(known["p"].to_numpy()[order])
+        grams, logs = known["gram"].to_numpy()[order], np.log(known["p"].to_numpy()[order].astype(np.float64))
         out = []
         for payload in packed["rows"]:
             for batch in pa.ipc.open_stream(payload.as_buffer()):
@@ -151,9 +152,11 @@ def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "
     sure = F.coalesce(F.col(f"c{flag}").cast("boolean"), F.lit(False))
     used = frame.select("block", F.col(f"c{at}").alias("text"), sure.alias("trusted"))
     used = used.mapInArrow(_count_grams, "block int, gram long, trusted long")
-    used = used.groupBy("block", "gram").agg(F.sum("trusted").alias("trusted")).checkpoint()
-    grams = used.groupBy("gram").agg(F.sum("trusted").alias("n")).checkpoint()
-    model = used.select("block", "gram").join(_probabilities(grams), "gram").select("block", "gram", "p").checkpoint()
+    used = used.groupBy("block", "gram").agg(F.sum("trusted").alias("trusted"))
+    used = stored(used.sortWithinPartitions("block", "gram"), "grams")
+    grams = stored(used.groupBy("gram").agg(F.sum("trusted").alias("n")), "counts")
+    model = used.select("block", "gram").join(_probabilities(grams), "gram")
+    model = stored(model.select("block", "gram", F.col("p").cast("float").alias("p")).sortWithinPartitions("block", "gram"), "model")
 
     limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
     examples = frame.where(sure).select(F.col(f"c{group}").alias("language"), F.col(f"c{at}").alias("text"), "block")
