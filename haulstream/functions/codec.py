@@ -120,14 +120,18 @@ def format_double(x: Column) -> Column:
     """Shortest decimal that reads back to ``x``, without an exponent.
 
     Spark prints doubles the way Java does: shortest round-trip digits, but in
-    scientific notation below 1e-3 and from 1e7. Those cases are rewritten
-    through an exact decimal with trailing zeros removed.
+    scientific notation below 1e-3 and from 1e7. There the point moves by the
+    exponent, and the digits stay as they are.
     """
     plain = x.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(plain.contains("E"), expanded).otherwise(plain)
+    digits = F.regexp_replace(F.regexp_replace(plain, r"E.*|[-.]", ""), "0+$", "")
+    power = F.regexp_extract(plain, r"E(-?\d+)", 1).cast("int")
+    sign = F.when(x < 0, "-").otherwise("")
+    small = F.concat(sign, F.lit("0."), F.call_function("repeat", F.lit("0"), -power - 1), digits)
+    whole = F.call_function("rpad", F.call_function("left", digits, power + 1), power + 1, F.lit("0"))
+    rest = F.call_function("substr", digits, power + 2)
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~plain.contains("E"), plain).when(power < 0, small).otherwise(large)
 
 
 def encode_fields(columns: list[tuple[str, str]], sep: str = "|") -> Column:

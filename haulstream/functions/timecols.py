@@ -16,12 +16,9 @@ def epoch_ms(ts: Column) -> Column:
 
 
 def floor_div(ms: Column, unit: int) -> Column:
-    """Floor division that rounds toward minus infinity for negative times.
-
-    The dividend is first made an exact multiple of ``unit``, so the double
-    division is exact for any |ms| below 2**53.
-    """
-    return ((ms - F.pmod(ms, F.lit(unit))) / F.lit(unit)).cast("bigint")
+    """Integer division that rounds toward minus infinity, exact for every BIGINT."""
+    below = F.when(ms % F.lit(unit) < 0, 1).otherwise(0)
+    return F.call_function("div", ms.cast("bigint"), F.lit(unit)) - below
 
 
 def window_index(ms: Column, length_ms: int) -> Column:
@@ -37,13 +34,19 @@ def truncate_ms(ms: Column, unit: int) -> Column:
     return floor_div(ms, unit) * F.lit(unit)
 
 
+def _on_calendar(ms: Column) -> Column:
+    """Whether an instant lies in the years 1 to 9999, which dates and timestamps can show."""
+    return ms.between(F.lit(-62_135_596_800_000), F.lit(253_402_300_799_999))
+
+
 def utc_day(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant; null beyond the calendar's years."""
+    return F.when(_on_calendar(ms), F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int")))
 
 
 def utc_hour_start(ms: Column) -> Column:
-    return F.timestamp_millis(truncate_ms(ms, MS_PER_HOUR))
+    """Start of an instant's hour; null beyond the calendar's years."""
+    return F.when(_on_calendar(ms), F.timestamp_millis(truncate_ms(ms, MS_PER_HOUR)))
 
 
 def utc_hour_of_day(ms: Column) -> Column:

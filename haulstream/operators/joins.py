@@ -109,7 +109,7 @@ def match_readings(
         Window.unboundedPreceding, Window.currentRow)
     scanned = both.withColumn("_prev", F.last("_rs", ignorenulls=True).over(running))
     if direction == "nearest":
-        whole = Window.partitionBy(*part_keys)
+        whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         scanned = scanned.withColumn("_first", F.first(F.col("_rs.r"), ignorenulls=True).over(whole))
     found = scanned.filter(F.col("_kind") == 1)
 

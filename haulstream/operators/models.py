@@ -192,13 +192,14 @@ def driver_clusters(trucks: DataFrame, k: int = 4, seed: int = 7, max_steps: int
         new_centres = [list(c) for c in centres]
         for row in means:
             new_centres[row["cluster"]] = [float(row[z]) for z in zcols]
-        reassigned = assign(points, new_centres).withColumnRenamed("cluster", "next")
-        changed = reassigned.join(assigned.select("driver_id", "cluster"), ["driver_id"]).filter(
-            F.col("next") != F.col("cluster")).count()
+        # Both assignments derive from the same cached row and literal centres, so
+        # a step needs no join and the plan does not grow.
+        before = assign(points, centres).withColumnRenamed("cluster", "before")
+        changed = assign(before, new_centres).filter(F.col("before") != F.col("cluster")).count()
         centres = new_centres
-        # Both assignments derive from the cached points and literal centres,
-        # so the plan does not grow from step to step.
-        assigned = reassigned.withColumnRenamed("next", "cluster")
+        assigned = assign(points, centres)
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"driver clusters still change after {max_steps} steps")
     return assigned.select("driver_id", *CLUSTER_FEATURES, "cluster")

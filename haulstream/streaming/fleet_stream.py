@@ -123,11 +123,14 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
                            outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "alerts")) -> None:
     """Join the closed windows of one micro-batch and write every output for ``batch_id``."""
     spark = groups.sparkSession
+    # Both sides read the groups; without this the stateful stage would run for each.
+    groups = groups.persist()
     trucks = groups.select("win", F.explode("trucks").alias("t")).select("win", "t.*")
     readings = groups.select("win", F.explode("readings").alias("r")).select("win", "r.*")
     joined = nearest_traffic_join(trucks, readings, settings, distinct_trucks=True).select(
         "win", "arrival_ms", "topic_partition", "record_offset", *JOINED_COLUMNS
     ).checkpoint(eager=True)
+    groups.unpersist()
     count = joined.count()
 
     tail, base = _carried_state(spark, paths, batch_id)
@@ -160,7 +163,10 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
         encode_driver_stats(stats, settings).write.mode("overwrite").text(
             _batch_folder(paths.out("driverstats"), batch_id))
     keep_from = last_n - (settings.frame_size - 1) + 1
-    new_tail = members.filter(F.col("n") >= F.lit(keep_from)).withColumn("total", F.lit(last_n).cast("bigint"))
+    # The total has a row of its own, since frames of one row leave no tail.
+    blank = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in members.schema])
+    new_tail = members.filter(F.col("n") >= F.lit(keep_from)).unionByName(blank)
+    new_tail = new_tail.withColumn("total", F.lit(last_n).cast("bigint"))
     new_tail.write.mode("overwrite").parquet(_batch_folder(paths.state, batch_id))
 
 

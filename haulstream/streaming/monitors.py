@@ -130,25 +130,40 @@ def start_feed_ingest(feed: DataFrame, fields: list[tuple[str, str]], output: st
                       settings: JobSettings = DEFAULT, trigger: dict | None = None) -> StreamingQuery:
     """Ingest one topic continuously: typed rows to ``output``, rejected records to ``rejects``.
 
-    Records are read from the earliest offset with a fixed schema. Replayed
-    copies are dropped within the watermark on arrival time (copies carry the
-    same broker timestamp). Each micro-batch overwrites the folders named for
-    its batch id, so a retried batch or a restart from the checkpoint neither
-    loses nor repeats records.
+    Records are read from the earliest offset with a fixed schema, and each is
+    written once, however late its partition is. A replayed copy is recognised by its
+    topic partition and offset, within the batch and among the rows of earlier
+    batches. Each micro-batch overwrites the folders named for its batch id, so a
+    retried batch or a restart from the checkpoint neither loses nor repeats records.
     """
     from haulstream.operators.ingest import decode_accepted, decode_feed
 
-    unique = feed.withWatermark("arrival_ts", settings.watermark_delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"])
+    key = ["topic_partition", "record_offset"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.distinct().persist()
+        spans = fresh.groupBy("topic_partition").agg(F.min("record_offset"), F.max("record_offset")).collect()
+        if batch_id and spans:
+            # Only the offsets that this batch touches are read back.
+            touched = F.lit(False)
+            for partition, first, last in spans:
+                touched = touched | ((F.col("topic_partition") == partition) & F.col("record_offset").between(first, last))
+            for folder in (output, rejects):
+                known = spark.read.schema("topic_partition int, record_offset bigint, batch_id bigint").parquet(folder)
+                known = known.filter((F.col("batch_id") < batch_id) & touched).select(*key)
+                batch = fresh if folder == output else batch
+                batch = batch.join(known, key, "left_anti")
+        else:
+            batch = fresh
         decode_accepted(batch, fields, settings.sep).write.mode("overwrite").parquet(
             f"{output}/batch_id={batch_id}")
         decode_feed(batch, fields, settings.sep).filter(F.col("reason").isNotNull()).select(
-            "topic_partition", "record_offset", "arrival_ms", "reason", "value"
+            *key, "arrival_ms", "reason", "value"
         ).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        fresh.unpersist()
 
     return (
-        unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+        feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
         .trigger(**(trigger or {"availableNow": True})).start()
     )
