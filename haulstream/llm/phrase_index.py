@@ -260,7 +260,7 @@ def find_passages(
     for phrases in _passes(items, item_key, item_column, size):
 
         def search(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in text.pieces(batches):
                 earlier = [column.to_pylist() for column in batch.columns[width + 2 :]] or [[None] * len(batch)] * 2
                 made = _search(phrases.value, batch.column(at).cast(pa.string()).fill_null(""), *earlier)
                 yield pa.RecordBatch.from_arrays(batch.columns[:width] + made, schema.names)

@@ -214,7 +214,7 @@ def decode(encoded: DataFrame, model_file: str, column: str = "ids") -> DataFram
     schema = StructType([*frame.schema.fields, StructField("decoded", StringType())])
 
     def run(batches):
-        for batch in batches:
+        for batch in text.pieces(batches):
             ids = batch.column(at)
             offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
             texts = [

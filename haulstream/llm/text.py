@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+# Rows whose results a task holds at once, however many Spark sends together.
+PIECE_ROWS = 1000
 # Bytes of text handled at once; a longer document forms a slice of its own.
 SLICE_BYTES = 1 << 20
 
@@ -154,6 +156,13 @@ def lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values, kind))
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``PIECE_ROWS`` at most."""
+    for batch in batches:
+        for start in range(0, len(batch), PIECE_ROWS):
+            yield batch.slice(start, PIECE_ROWS)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The same rows with columns named by position, so that no name can clash with another."""
     return docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])
@@ -177,7 +186,7 @@ def map_text(
     made_names = [f.name for f in fields] + [f"n{k}" for k in range(len(new))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             made = compute(batch.column(read.index(at)).cast(pa.string()).fill_null(""))
             yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + made, made_names)
 
