@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.llm import piece_bpe, text
+from haulstream.workspace import checkpoint_root
 
 # Lengths that are summed together before the sums of longer ones are added.
 SPAN = 4096
@@ -37,6 +38,9 @@ def limit_table(lengths: DataFrame, tokens: str = "tokens") -> DataFrame:
     """
     rows = lengths.where(F.col(tokens).isNotNull()).groupBy(F.col(tokens).alias("context_limit")).agg(F.count("*").alias("documents"))
     rows = rows.withColumn("span", F.expr(f"context_limit div {SPAN}")).withColumn("tokens", F.expr("context_limit * documents"))
+    # Two sums read the histogram; without this each would encode all texts.
+    checkpoint_root(lengths.sparkSession)
+    rows = rows.checkpoint()
     spans = rows.groupBy("span").agg(F.sum("documents").alias("span_documents"), F.sum("tokens").alias("span_tokens"))
     # One row for each span of lengths: few, however many documents there are.
     above = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
