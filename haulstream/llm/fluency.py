@@ -27,6 +27,8 @@ from haulstream.workspace import checkpoint_root
 ORDER = 5
 # Text of one block, in characters.
 BLOCK_CHARS = 32_000_000
+# Bytes of rows that are compressed together, and n-grams that are held before they are added up.
+PACK_BYTES, HELD_GRAMS = 1 << 18, 1 << 20
 # A language's limit: this quantile of its trusted documents' perplexity, with a margin.
 QUANTILE, MARGIN = 0.99, 1.25
 
@@ -34,11 +36,12 @@ QUANTILE, MARGIN = 0.99, 1.25
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of some texts as integers, and how many each text has; a text starts after line breaks."""
     lead = np.full(ORDER - 1, 10, np.uint8)
-    padded = np.insert(data, np.repeat(offsets[:-1], ORDER - 1), np.tile(lead, len(offsets) - 1)).astype(np.int64)
+    padded = np.insert(data, np.repeat(offsets[:-1], ORDER - 1), np.tile(lead, len(offsets) - 1))
     sizes = np.diff(offsets)
     grams = np.zeros(max(len(padded) - ORDER + 1, 0), np.int64)
     for k in range(ORDER):
-        grams = grams << 8 | padded[k : k + len(grams)]
+        grams <<= 8
+        grams |= padded[k : k + len(grams)]
     inside = np.ones(len(padded), bool)
     starts = offsets[:-1] + np.arange(len(sizes)) * (ORDER - 1)
     for k in range(ORDER - 1):
@@ -46,6 +49,12 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams[inside[: len(grams)]], sizes
 
 
+def _added_up(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams and the sums of their counts."""
+    values, at = np.unique(np.concatenate(grams), return_inverse=True)
+    return values, np.bincount(at, np.concatenate(counts), len(values))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(block, gram, trusted)``: n-grams that a block uses, and their count in its trusted texts."""
     for batch in batches:
@@ -56,12 +65,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, end, data, offsets in text.text_slices(text.text_column(rows, "text")):
                 grams, sizes = _grams(data, offsets)
                 good = np.repeat(trusted[blocks == block][row:end], sizes)
-                values, at = np.unique(grams, return_inverse=True)
+                values, sums = _added_up([grams], [good])
                 seen.append(values)
-                counts.append(np.bincount(at, good, len(values)))
-            values, at = np.unique(np.concatenate(seen), return_inverse=True)
-            counts = np.bincount(at, np.concatenate(counts), len(values)).astype(np.int64)
-            yield pa.record_batch({"block": np.full(len(values), block, np.int32), "gram": values, "trusted": counts})
+                counts.append(sums)
+                if sum(map(len, seen[1:])) > max(HELD_GRAMS, len(seen[0])):
+                    values, sums = _added_up(seen, counts)
+                    seen, counts = [values], [sums]
+            values, sums = _added_up(seen, counts)
+            yield pa.record_batch({"block": np.full(len(values), block, np.int32), "gram": values, "trusted": sums.astype(np.int64)})
 
 
 def _probabilities(grams: DataFrame) -> DataFrame:
@@ -102,10 +113,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batch["block"].to_numpy()
         for block in np.unique(blocks):
             rows = batch.filter(pa.array(blocks == block))
-            for start in range(0, len(rows), 1000):
+            step = max(PACK_BYTES * len(rows) // max(rows.nbytes, 1), 1)
+            for start in range(0, len(rows), step):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
-                    out.write_batch(rows.slice(start, 1000))
+                    out.write_batch(rows.slice(start, step))
                 yield pa.record_batch({"block": pa.array([block], pa.int32()), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
 
