@@ -16,6 +16,7 @@ from haulstream.operators import approx, models, profiles, reports
 from haulstream.operators.ingest import (
     accepted_traffic,
     accepted_trucks,
+    decode_drops,
     drop_line_outcomes,
     drop_rejects,
     drop_traffic,
@@ -32,6 +33,8 @@ from haulstream.operators.joins import (
 )
 from haulstream.operators.stats import (
     POOLED_ORDER,
+    JOINED_ORDER,
+    STAT_COLUMNS,
     driver_stats,
     per_driver_rolling_stats,
     sliding_count_frames,
@@ -40,6 +43,7 @@ from haulstream.operators.stats import (
 from haulstream.operators.tagging import split_by_type, tag_both_feeds, tag_records, union_tagged
 from haulstream.operators.windows import assign_window, window_bounds
 from haulstream.plans import upsert
+from haulstream.plans.frames import continue_frames, keep_frames
 from haulstream.plans.fleet import (
     encode_driver_stats,
     encode_joined,
@@ -54,8 +58,9 @@ from haulstream.plans.fleet import (
 )
 from haulstream.schemas import JOINED_COLUMNS, TRAFFIC_FIELDS, TRUCK_COLUMNS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
-from haulstream.sources.feeds import read_packet_drops, read_traffic_feed, read_truck_feed
-from haulstream.workspace import work_dir
+from haulstream.sources.feeds import read_packet_drops, read_traffic_feed, read_truck_feed, stream_feed_files
+from haulstream.streaming.monitors import start_feed_ingest
+from haulstream.workspace import checkpoint_root, work_dir
 
 S = DEFAULT
 
@@ -76,30 +81,51 @@ def _pooled(spark: SparkSession, tables_dir: str, settings: JobSettings = S) ->
     return pooled_rows(read_truck_feed(spark, tables_dir), read_traffic_feed(spark, tables_dir), settings)
 
 
+def _events(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Accepted truck events, each record once: its position in the topic and the named columns."""
+    return accepted_trucks(read_truck_feed(spark, tables_dir), S, list(columns))
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accepted_traffic(read_traffic_feed(spark, tables_dir), S)
+
+
 # ---------------------------------------------------------------- ingest
 
+def _ingested(spark: SparkSession, feed: str, fields: list[tuple[str, str]], name: str) -> DataFrame:
+    base = work_dir(spark, name)
+    query = start_feed_ingest(stream_feed_files(spark, feed), fields, f"{base}/rows", f"{base}/rejects", f"{base}/checkpoint", S)
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/rows").drop("batch_id")
+
+
 def truck_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed truck events, one per distinct accepted topic record."""
-    return accepted_trucks(read_truck_feed(spark, tables_dir), S)
+    """Ingest the truck topic: typed events, each record once, with rejected records in quarantine."""
+    return _ingested(spark, f"{tables_dir}/truck_feed.parquet", TRUCK_FIELDS, "truck_feed_ingest")
 
 
 def traffic_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed route readings, one per distinct accepted topic record."""
-    return accepted_traffic(read_traffic_feed(spark, tables_dir), S)
+    """Ingest the traffic topic: typed readings, each record once, with rejected records in quarantine."""
+    return _ingested(spark, f"{tables_dir}/traffic_feed.parquet", TRAFFIC_FIELDS, "traffic_feed_ingest")
+
 
+def publish_drops(drops: DataFrame, base: str, settings: JobSettings = S) -> DataFrame:
+    """Write decoded truck and traffic lines (with file_name and line_no) and quarantined lines.
 
-def publish_drops(drops: DataFrame, base: str, settings: JobSettings = S) -> None:
-    """Write decoded truck and traffic lines (with file_name and line_no) and quarantined lines."""
-    drop_trucks(drops, settings).write.mode("overwrite").parquet(f"{base}/trucks")
-    drop_traffic(drops, settings).write.mode("overwrite").parquet(f"{base}/traffic")
-    drop_rejects(drops, settings).write.mode("overwrite").parquet(f"{base}/rejects")
+    Lines are decoded once, into a table that the three outputs and the result read.
+    """
+    decode_drops(drops, settings).write.mode("overwrite").parquet(f"{base}/lines")
+    lines = drops.sparkSession.read.parquet(f"{base}/lines")
+    drop_trucks(lines, settings).write.mode("overwrite").parquet(f"{base}/trucks")
+    drop_traffic(lines, settings).write.mode("overwrite").parquet(f"{base}/traffic")
+    drop_rejects(lines).write.mode("overwrite").parquet(f"{base}/rejects")
+    return lines
 
 
 def packet_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest landed files: write the three outputs, return each first-landing line's kind and outcome."""
     drops = read_packet_drops(spark, tables_dir)
-    publish_drops(drops, work_dir(spark, "packet_drop_ingest"))
-    return drop_line_outcomes(drops, S)
+    return drop_line_outcomes(publish_drops(drops, work_dir(spark, "packet_drop_ingest")))
 
 
 def feed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +154,7 @@ def split_drops_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.flag_violations(truck_feed_ingest(spark, tables_dir), S)
+    return profiles.flag_violations(_events(spark, tables_dir, "driver_id", "event_type"), S)
 
 
 # ---------------------------------------------------------------- windows and joins
@@ -167,8 +193,8 @@ def nearest_traffic_join_pooled_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def event_time_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest-reading join with windows cut by event time, so reruns and backfills agree."""
-    trucks = assign_window(truck_feed_ingest(spark, tables_dir), S.window_ms, "event_time", "ewin")
-    traffic = assign_window(traffic_feed_ingest(spark, tables_dir), S.window_ms, "event_time", "ewin")
+    trucks = assign_window(accepted_trucks(read_truck_feed(spark, tables_dir), S), S.window_ms, "event_time", "ewin")
+    traffic = assign_window(_readings(spark, tables_dir), S.window_ms, "event_time", "ewin")
     joined = nearest_traffic_join(trucks, traffic, S, window_col="ewin")
     return joined.select("ewin", "topic_partition", "record_offset", "event_time", "truck_id", "driver_id",
                          "route_id", "speed", "event_type", "congestion_level")
@@ -180,9 +206,10 @@ ASOF_TOLERANCE_MS = 600_000
 
 def nearest_reading_any_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest reading on the route from any window, within a minute; nulls without one."""
-    trucks = truck_feed_ingest(spark, tables_dir).select("topic_partition", "record_offset", "route_id", "event_time")
-    matched = match_readings(trucks, traffic_feed_ingest(spark, tables_dir), ["route_id"], ["congestion_level"],
-                             max_gap=NEAREST_MAX_GAP_MS, keep_unmatched=True)
+    trucks = _events(spark, tables_dir, "route_id", "event_time")
+    matched = match_readings(trucks, _readings(spark, tables_dir), ["route_id"], ["congestion_level"],
+                             max_gap=NEAREST_MAX_GAP_MS, keep_unmatched=True,
+                             salt_buckets=S.join_salt_buckets)
     return matched.select(
         "topic_partition", "record_offset", "route_id", "event_time",
         F.col("_match.congestion_level").alias("congestion_level"),
@@ -192,9 +219,10 @@ def nearest_reading_any_window(spark: SparkSession, tables_dir: str) -> DataFram
 
 def asof_traffic_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest reading on the route at or before the event, within ten minutes."""
-    trucks = truck_feed_ingest(spark, tables_dir).select("topic_partition", "record_offset", "route_id", "event_time")
-    matched = match_readings(trucks, traffic_feed_ingest(spark, tables_dir), ["route_id"], ["congestion_level"],
-                             direction="backward", max_gap=ASOF_TOLERANCE_MS, keep_unmatched=True)
+    trucks = _events(spark, tables_dir, "route_id", "event_time")
+    matched = match_readings(trucks, _readings(spark, tables_dir), ["route_id"], ["congestion_level"],
+                             direction="backward", max_gap=ASOF_TOLERANCE_MS, keep_unmatched=True,
+                             salt_buckets=S.join_salt_buckets)
     return matched.select(
         "topic_partition", "record_offset", "route_id", "event_time",
         F.col("_match.time").alias("reading_time"), F.col("_match.congestion_level").alias("congestion_level"),
@@ -212,7 +240,7 @@ def join_mode_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     intended = nearest_traffic_join(trucks, traffic, S).select("win", "topic_partition", "record_offset",
                                                                 F.col("congestion_level").alias("_ci"))
-    any_route = match_readings(trucks, traffic, ["win"], ["congestion_level"]).select(
+    any_route = match_readings(trucks, traffic, ["win"], ["congestion_level"], salt_buckets=S.join_salt_buckets).select(
         "topic_partition", "record_offset", F.col("_match.congestion_level").alias("_cp"))
     compared = intended.join(any_route, ["topic_partition", "record_offset"], "left")
     per_intended = compared.groupBy("win").agg(
@@ -272,7 +300,7 @@ def match_rate_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.driver_daily_summary(truck_feed_ingest(spark, tables_dir), S)
+    return profiles.driver_daily_summary(_events(spark, tables_dir, "event_time", "truck_id", "route_id", *STAT_COLUMNS), S)
 
 
 def route_congestion_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,11 +308,11 @@ def route_congestion_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_exposure_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.weather_exposure_by_route(truck_feed_ingest(spark, tables_dir))
+    return profiles.weather_exposure_by_route(_events(spark, tables_dir, "event_time", "route_id", "foggy", "rainy", "windy"))
 
 
 def violation_rate_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.violation_rate_by_weather(truck_feed_ingest(spark, tables_dir), S)
+    return profiles.violation_rate_by_weather(_events(spark, tables_dir, "event_type", "foggy", "rainy", "windy"), S)
 
 
 def congestion_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +320,7 @@ def congestion_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_violating_drivers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.top_violating_drivers_daily(truck_feed_ingest(spark, tables_dir), S)
+    return profiles.top_violating_drivers_daily(_events(spark, tables_dir, "event_time", "driver_id", "event_type"), S)
 
 
 SPEEDING_AT = 75
@@ -308,22 +336,22 @@ def congested_speeding_events(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def driver_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.driver_name_variants(truck_feed_ingest(spark, tables_dir))
+    return profiles.driver_name_variants(_events(spark, tables_dir, "driver_id", "driver_name"))
 
 
 def route_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.route_name_variants(truck_feed_ingest(spark, tables_dir))
+    return profiles.route_name_variants(_events(spark, tables_dir, "route_id", "route_name"))
 
 
 def truck_driver_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.truck_driver_handovers(truck_feed_ingest(spark, tables_dir))
+    return profiles.truck_driver_handovers(_events(spark, tables_dir, "truck_id", "driver_id", "event_time", "arrival_ms"))
 
 
 # ---------------------------------------------------------------- feed health
 
 def _lags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trucks = reports.lag_rows(truck_feed_ingest(spark, tables_dir), "truck")
-    traffic = reports.lag_rows(traffic_feed_ingest(spark, tables_dir), "traffic")
+    trucks = reports.lag_rows(_events(spark, tables_dir, "route_id", "event_time", "arrival_ms"), "truck")
+    traffic = reports.lag_rows(_readings(spark, tables_dir), "traffic")
     return trucks.unionByName(traffic)
 
 
@@ -341,8 +369,8 @@ def replayed_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trucks = reports.producer_retries(truck_feed_ingest(spark, tables_dir), TRUCK_COLUMNS, "truck")
-    traffic = reports.producer_retries(traffic_feed_ingest(spark, tables_dir),
+    trucks = reports.producer_retries(accepted_trucks(read_truck_feed(spark, tables_dir), S), TRUCK_COLUMNS, "truck")
+    traffic = reports.producer_retries(_readings(spark, tables_dir),
                                        [n for n, _ in TRAFFIC_FIELDS], "traffic")
     return trucks.unionByName(traffic)
 
@@ -368,7 +396,7 @@ def feed_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximations
 
 def approx_distinct_drivers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.distinct_drivers_daily(truck_feed_ingest(spark, tables_dir))
+    return approx.distinct_drivers_daily(_events(spark, tables_dir, "event_time", "driver_id"))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,11 +404,11 @@ def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_speed_quantiles_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.speed_quantiles_by_route(truck_feed_ingest(spark, tables_dir))
+    return approx.speed_quantiles_by_route(_events(spark, tables_dir, "route_id", "speed"))
 
 
 def approx_heavy_trucks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.heavy_trucks(truck_feed_ingest(spark, tables_dir))
+    return approx.heavy_trucks(_events(spark, tables_dir, "truck_id"))
 
 
 # ---------------------------------------------------------------- models
@@ -391,11 +419,11 @@ def violation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.congestion_forecast(traffic_feed_ingest(spark, tables_dir))
+    return models.congestion_forecast(_readings(spark, tables_dir))
 
 
 def driver_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.driver_clusters(truck_feed_ingest(spark, tables_dir), settings=S)
+    return models.driver_clusters(_events(spark, tables_dir, *STAT_COLUMNS), settings=S)
 
 
 # ---------------------------------------------------------------- publishing and tables
@@ -427,11 +455,16 @@ JOINED_TABLE_COLUMNS = ["win", "topic_partition", "record_offset", *JOINED_COLUM
 WINDOWS_PER_PARTITION = 180
 
 
-def upsert_joined_windows(spark: SparkSession, table: str, joined: DataFrame) -> None:
-    """Merge joined rows into the table: windows present in ``joined`` are replaced."""
-    rows = joined.select(*JOINED_TABLE_COLUMNS).withColumn(
-        "win_block", floor_div(F.col("win"), WINDOWS_PER_PARTITION))
-    upsert.upsert_replacing_windows(spark, table, rows, ["topic_partition", "record_offset"], "win", "win_block")
+def upsert_joined_windows(spark: SparkSession, table: str, joined: DataFrame, windows: DataFrame | None = None) -> None:
+    """Merge joined rows into the table, replacing all processed windows.
+
+    ``windows`` names them in ``win``, also those without joined rows; by default
+    they are the windows present in ``joined``.
+    """
+    block = floor_div(F.col("win"), WINDOWS_PER_PARTITION).alias("win_block")
+    rows = joined.select(*JOINED_TABLE_COLUMNS, block)
+    upsert.upsert_replacing_windows(spark, table, rows, ["topic_partition", "record_offset"], "win", "win_block",
+                                    None if windows is None else windows.select("win", block))
 
 
 def joined_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,9 +479,25 @@ def upsert_driver_stats(spark: SparkSession, table: str, stats: DataFrame) -> No
     upsert.upsert_newest(spark, table, newest, ["driver_id"], ["last_trigger_n"])
 
 
+def continue_driver_stats(spark: SparkSession, table: str, kept: str, joined: DataFrame, run: int,
+                          settings: JobSettings = S) -> None:
+    """Merge the statistics of the next joined rows; ``kept`` holds what the frames of the next run need.
+
+    Runs are numbered upwards and follow each other in order of windows. Repeating
+    the last run changes nothing.
+    """
+    checkpoint_root(spark)
+    joined = joined.select(*dict.fromkeys([*JOINED_ORDER, *STAT_COLUMNS])).checkpoint(eager=True)
+    count = joined.count()
+    if count:
+        stats, rest = continue_frames(joined, count, kept, run, settings)
+        upsert_driver_stats(spark, table, stats)
+        keep_frames(rest, kept, run)
+
+
 def driver_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = work_dir(spark, "driver_stats_table")
-    upsert_driver_stats(spark, table, sliding_driver_stats(_joined(spark, tables_dir), S))
+    continue_driver_stats(spark, table, work_dir(spark, "driver_stats_frames"), _joined(spark, tables_dir), run=0)
     return spark.read.parquet(table).select(
         "driver_id", "last_trigger_n", "average_speed", "total_fog", "total_rain", "total_wind", "total_violations")
 
@@ -465,5 +514,5 @@ def upsert_positions(spark: SparkSession, table: str, trucks: DataFrame) -> None
 
 def latest_truck_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = work_dir(spark, "truck_positions")
-    upsert_positions(spark, table, truck_feed_ingest(spark, tables_dir))
+    upsert_positions(spark, table, accepted_trucks(read_truck_feed(spark, tables_dir), S))
     return spark.read.parquet(table).select(*POSITION_COLUMNS)

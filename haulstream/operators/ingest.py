@@ -51,8 +51,14 @@ def _rejected(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "arrival_ms", "reason", "value")
 
 
-def accepted_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Typed truck events, one per distinct accepted topic record."""
+def accepted_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT, columns: list[str] | None = None) -> DataFrame:
+    """Typed truck events, one per distinct accepted topic record.
+
+    With ``columns``, only the record's position and these are kept, and copies are
+    removed after that, so the text of the lines is not shuffled.
+    """
+    if columns is not None:
+        return decode_accepted(truck_feed, TRUCK_FIELDS, settings.sep).select(*RECORD_KEY, *columns).distinct()
     return decode_accepted(distinct_records(truck_feed), TRUCK_FIELDS, settings.sep)
 
 
@@ -84,9 +90,7 @@ def first_landings(drops: DataFrame) -> DataFrame:
     aggregation and joined back.
     """
     earliest = drops.groupBy("file_name").agg(F.min("landed_ts").alias("landed_ts"))
-    return drops.join(earliest, ["file_name", "landed_ts"], "left_semi").dropDuplicates(
-        ["file_name", "line_no"]
-    )
+    return drops.join(earliest, ["file_name", "landed_ts"], "left_semi").distinct()
 
 
 def tag_kind(data_type, settings: JobSettings = DEFAULT):
@@ -112,36 +116,26 @@ def decode_drops(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame
     return lines.select("file_name", "line_no", "landed_ts", "data_type", "data", "kind", reason.alias("reason"))
 
 
-def drop_line_outcomes(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """One row per first-landing line: its kind and whether it decodes."""
-    data = F.col("data")
-    accepted = (
-        F.when(F.col("kind") == "truck", accepts(data, TRUCK_FIELDS, settings.sep))
-        .when(F.col("kind") == "traffic", accepts(data, TRAFFIC_FIELDS, settings.sep))
-        .otherwise(F.lit(False))
-    )
-    lines = first_landings(drops).withColumn("kind", tag_kind(F.col("data_type"), settings))
-    return lines.select("file_name", "line_no", "landed_ts", "kind", accepted.alias("accepted"))
+def drop_line_outcomes(lines: DataFrame) -> DataFrame:
+    """One row per decoded line of ``decode_drops``: its kind and whether it decodes."""
+    return lines.select("file_name", "line_no", "landed_ts", "kind", F.col("reason").isNull().alias("accepted"))
 
 
-def drop_trucks(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Decoded truck rows of first-landing lines tagged as trucks, with file_name and line_no."""
-    lines = first_landings(drops).filter(F.col("data_type") == F.lit(settings.truck_tag))
-    data = F.col("data")
-    return lines.filter(accepts(data, TRUCK_FIELDS, settings.sep)).select(
-        "file_name", "line_no", "landed_ts", *typed_fields(data, TRUCK_FIELDS, settings.sep))
+def _typed_drops(lines: DataFrame, kind: str, fields: list[tuple[str, str]], settings: JobSettings) -> DataFrame:
+    accepted = lines.filter((F.col("kind") == kind) & F.col("reason").isNull())
+    return accepted.select("file_name", "line_no", "landed_ts", *typed_fields(F.col("data"), fields, settings.sep))
 
 
-def drop_traffic(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Decoded traffic rows of first-landing lines tagged as traffic, with file_name and line_no."""
-    lines = first_landings(drops).filter(F.col("data_type") == F.lit(settings.traffic_tag))
-    data = F.col("data")
-    return lines.filter(accepts(data, TRAFFIC_FIELDS, settings.sep)).select(
-        "file_name", "line_no", "landed_ts", *typed_fields(data, TRAFFIC_FIELDS, settings.sep))
+def drop_trucks(lines: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Truck rows of the lines of ``decode_drops``, with file_name and line_no."""
+    return _typed_drops(lines, "truck", TRUCK_FIELDS, settings)
 
 
-def drop_rejects(drops: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """First-landing lines that do not decode, with tag, data and reason."""
-    return decode_drops(drops, settings).filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "landed_ts", "data_type", "data", "reason"
-    )
+def drop_traffic(lines: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Traffic rows of the lines of ``decode_drops``, with file_name and line_no."""
+    return _typed_drops(lines, "traffic", TRAFFIC_FIELDS, settings)
+
+
+def drop_rejects(lines: DataFrame) -> DataFrame:
+    """The lines of ``decode_drops`` that do not decode, with tag, data and reason."""
+    return lines.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_ts", "data_type", "data", "reason")

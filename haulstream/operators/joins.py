@@ -206,12 +206,3 @@ def cogroup_by_route(trucks: DataFrame, traffic: DataFrame) -> DataFrame:
         F.coalesce(F.expr(f"transform(_t, {t_fields})"), F.expr(empty_t)).alias("trucks"),
         F.coalesce(F.expr(f"transform(_r, {r_fields})"), F.expr(empty_r)).alias("readings"),
     )
-
-
-def joined_columns(joined: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Project a join result to its published layout."""
-    return joined.select(*(extra or []), *JOINED_COLUMNS)
-
-
-def truck_key_columns() -> list[str]:
-    return ["topic_partition", "record_offset", *TRUCK_COLUMNS]

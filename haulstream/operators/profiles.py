@@ -165,17 +165,3 @@ def flag_violations(trucks: DataFrame, settings: JobSettings = DEFAULT) -> DataF
         "topic_partition", "record_offset", "driver_id", "event_type",
         violation(F.col("event_type"), settings.normal).alias("violation"),
     )
-
-
-def latest_positions(trucks: DataFrame) -> DataFrame:
-    """Per truck the row with the largest event time, ties to the latest arrival."""
-    latest = trucks.groupBy("truck_id").agg(
-        F.max(F.struct(
-            "event_time", "arrival_ms", "topic_partition", "record_offset",
-            "driver_id", "route_id", "latitude", "longitude", "speed", "event_type",
-        )).alias("_l")
-    )
-    return latest.select(
-        "truck_id", "_l.event_time", "_l.driver_id", "_l.route_id", "_l.latitude", "_l.longitude",
-        "_l.speed", "_l.event_type",
-    )

@@ -25,6 +25,8 @@ from haulstream.settings import DEFAULT, JobSettings
 # Output order of the joined stream: window, route, then arrival.
 JOINED_ORDER = ["win", "route_id", *ARRIVAL_ORDER]
 POOLED_ORDER = ["win", "emit_route", *ARRIVAL_ORDER]
+# What the statistics of a joined row are made from.
+STAT_COLUMNS = ["driver_id", "speed", "foggy", "rainy", "windy", "event_type"]
 
 
 def _stat_aggs(settings: JobSettings) -> list[Column]:
@@ -71,7 +73,8 @@ def _expand_frames(numbered: DataFrame, size: int, n_col: str, last: Column) ->
 
 def sliding_count_frames(joined: DataFrame, settings: JobSettings = DEFAULT, order: list[str] | None = None) -> DataFrame:
     """(trigger_n, member_n, topic_partition, record_offset) for every frame member."""
-    numbered = number_rows(joined, order).select("n", "topic_partition", "record_offset")
+    order = order or JOINED_ORDER
+    numbered = number_rows(joined.select(*order), order).select("n", "topic_partition", "record_offset")
     total = numbered.agg(F.max("n")).first()[0] or 0
     frames = _expand_frames(numbered, settings.frame_size, "n", F.lit(total))
     return frames.select("trigger_n", F.col("n").alias("member_n"), "topic_partition", "record_offset")
@@ -81,7 +84,8 @@ def sliding_driver_stats(joined: DataFrame, settings: JobSettings = DEFAULT, ord
                          numbered: DataFrame | None = None) -> DataFrame:
     """For every joined row (trigger), statistics of each driver in the latest ``frame_size`` rows."""
     if numbered is None:
-        numbered = number_rows(joined, order)
+        order = order or JOINED_ORDER
+        numbered = number_rows(joined.select(*dict.fromkeys([*order, *STAT_COLUMNS])), order)
     return frame_stats(numbered, settings)
 
 
@@ -127,7 +131,8 @@ def per_driver_rolling_stats(joined: DataFrame, settings: JobSettings = DEFAULT,
     """
     size = settings.frame_size
     block_rows = max(block_rows, size)
-    ranked = ordinal(joined, JOINED_ORDER, keys=["driver_id"], out="r").select(
+    needed = joined.select(*dict.fromkeys([*JOINED_ORDER, *STAT_COLUMNS]))
+    ranked = ordinal(needed, JOINED_ORDER, keys=["driver_id"], out="r").select(
         "driver_id", "r", "topic_partition", "record_offset",
         F.col("speed").cast("bigint").alias("speed"),
         F.col("foggy").cast("bigint").alias("foggy"),

@@ -39,8 +39,3 @@ def union_tagged(*parts: tuple[str, DataFrame]) -> DataFrame:
 def split_by_type(tagged: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     """Add ``branch``: 'truck', 'traffic' for exact tags, 'rejected' for any other tag."""
     return tagged.withColumn("branch", F.coalesce(tag_kind(F.col("data_type"), settings), F.lit("rejected")))
-
-
-def branch(tagged_with_branch: DataFrame, name: str) -> DataFrame:
-    """One branch of a split stream."""
-    return tagged_with_branch.filter(F.col("branch") == name)

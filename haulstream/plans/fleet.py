@@ -75,12 +75,6 @@ class FleetOutputs:
     stats_lines: DataFrame
     rejects: DataFrame
 
-    def published(self) -> DataFrame:
-        """Both outputs as one multiset of (output, value)."""
-        return self.joined_lines.select(F.lit("joined").alias("output"), "value").unionByName(
-            self.stats_lines.select(F.lit("driverstats").alias("output"), "value")
-        )
-
 
 def fleet_batch(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> FleetOutputs:
     """Plan the whole job over stored topics; nothing runs until an output is used."""

@@ -37,9 +37,13 @@ def _touched(existing: DataFrame, updates: DataFrame, partition_col: str) -> Dat
 
 
 def upsert_replacing_windows(
-    spark: SparkSession, path: str, updates: DataFrame, key: list[str], window_col: str, partition_col: str
+    spark: SparkSession, path: str, updates: DataFrame, key: list[str], window_col: str, partition_col: str,
+    windows: DataFrame | None = None,
 ) -> None:
-    """Replace every window present in ``updates`` and every row sharing a key with it.
+    """Replace every processed window and every row sharing a key with ``updates``.
+
+    ``windows`` holds the processed windows (``window_col`` and ``partition_col``), which
+    may have no rows in ``updates``; by default they are those present in it.
 
     ``partition_col`` must be a function of ``window_col`` (e.g. the hour of
     the window), so a window lives in exactly one partition.
@@ -49,12 +53,20 @@ def upsert_replacing_windows(
     if existing is None:
         _write(updates, path, partition_col, first=True)
         return
-    touched = _touched(existing, updates, partition_col).select(*updates.columns)
-    kept = touched.join(updates.select(window_col).distinct(), [window_col], "left_anti").join(
+    updates = updates.checkpoint(eager=True)
+    present = updates.select(window_col, partition_col)
+    windows = (present if windows is None else present.unionByName(windows)).distinct().checkpoint(eager=True)
+    touched = _touched(existing, windows, partition_col).select(*updates.columns)
+    kept = touched.join(windows.select(window_col), [window_col], "left_anti").join(
         updates.select(*key), key, "left_anti"
     )
     merged = kept.unionByName(updates).checkpoint(eager=True)
     _write(merged, path, partition_col, first=False)
+    # Dynamic overwrite leaves partitions alone that have no rows any more.
+    emptied = windows.select(partition_col).distinct().join(merged, partition_col, "left_anti")
+    for (part,) in emptied.collect():
+        blank = spark.createDataFrame([], merged.drop(partition_col).schema)
+        blank.write.mode("overwrite").parquet(f"{path}/{partition_col}={part}")
 
 
 def upsert_newest(
@@ -81,7 +93,3 @@ def upsert_newest(
     touched = _touched(existing, updates, "_bucket").select(*updates.columns)
     merged = newest(touched.unionByName(updates)).checkpoint(eager=True)
     _write(merged, path, "_bucket", first=False)
-
-
-def read_upserted(spark: SparkSession, path: str, drop: list[str]) -> DataFrame:
-    return spark.read.parquet(path).drop(*drop)

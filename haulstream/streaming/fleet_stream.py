@@ -40,15 +40,13 @@ from haulstream.functions.codec import accepts, typed_fields
 from haulstream.functions.flags import violation
 from haulstream.functions.timecols import epoch_ms, window_index
 from haulstream.operators.joins import nearest_traffic_join
-from haulstream.operators.stats import JOINED_ORDER, frame_stats, number_rows
 from haulstream.plans.fleet import encode_driver_stats, encode_joined
-from haulstream.plans.upsert import read_table
+from haulstream.plans.frames import continue_frames, keep_frames
 from haulstream.schemas import JOINED_COLUMNS, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 
 TRUCK_ITEM = ["topic_partition", "record_offset", "arrival_ms", *[n for n, _ in TRUCK_FIELDS]]
 READING_ITEM = ["topic_partition", "record_offset", "arrival_ms", *[n for n, _ in TRAFFIC_FIELDS]]
-CARRIED = ["n", "driver_id", "speed", "foggy", "rainy", "windy", "event_type"]
 
 ALERT_CONGESTION = 60
 
@@ -104,21 +102,6 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def _carried_state(spark: SparkSession, paths: StreamPaths, batch_id: int) -> tuple[DataFrame | None, int]:
-    """Tail rows and row count as of the newest state written before ``batch_id``."""
-    state = read_table(spark, paths.state)
-    if state is None:
-        return None, 0
-    earlier = state.filter(F.col("batch_id") < batch_id)
-    newest = earlier.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None, 0
-    rows = earlier.filter(F.col("batch_id") == newest)
-    total = rows.agg(F.max("total")).first()[0] or 0
-    tail = rows.filter(F.col("n").isNotNull()).select(*CARRIED)
-    return tail, int(total)
-
-
 def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,
                            outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "alerts")) -> None:
     """Join the closed windows of one micro-batch and write every output for ``batch_id``."""
@@ -133,11 +116,6 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
     groups.unpersist()
     count = joined.count()
 
-    tail, base = _carried_state(spark, paths, batch_id)
-    if count:
-        numbered = number_rows(joined, JOINED_ORDER).withColumn("n", F.col("n") + F.lit(base))
-    else:
-        numbered = joined.withColumn("n", F.lit(None).cast("bigint"))
     if "joined_rows" in outputs:
         joined.select("win", "topic_partition", "record_offset", *JOINED_COLUMNS).write.mode("overwrite").parquet(
             _batch_folder(paths.out("joined_rows"), batch_id))
@@ -152,22 +130,13 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
         alerts.write.mode("overwrite").parquet(_batch_folder(paths.out("alerts"), batch_id))
     if not count:
         return
-    members = numbered.select(*CARRIED)
-    if tail is not None:
-        members = members.unionByName(tail)
-    last_n = base + count
-    stats = frame_stats(members, settings, last_n=last_n, first_trigger=base + 1)
+    stats, kept = continue_frames(joined, count, paths.state, batch_id, settings)
     if "driverstats_rows" in outputs:
         stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
     if "driverstats" in outputs:
         encode_driver_stats(stats, settings).write.mode("overwrite").text(
             _batch_folder(paths.out("driverstats"), batch_id))
-    keep_from = last_n - (settings.frame_size - 1) + 1
-    # The total has a row of its own, since frames of one row leave no tail.
-    blank = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in members.schema])
-    new_tail = members.filter(F.col("n") >= F.lit(keep_from)).unionByName(blank)
-    new_tail = new_tail.withColumn("total", F.lit(last_n).cast("bigint"))
-    new_tail.write.mode("overwrite").parquet(_batch_folder(paths.state, batch_id))
+    keep_frames(kept, paths.state, batch_id)
 
 
 def start_fleet_stream(

@@ -113,11 +113,12 @@ def test_truck_fields_order():
 
 def test_drop_outputs_partition_the_first_landing_lines(spark, sf001):
     from haulstream import jobs
-    from haulstream.operators.ingest import drop_rejects, drop_traffic, drop_trucks
+    from haulstream.operators.ingest import decode_drops, drop_rejects, drop_traffic, drop_trucks
     from haulstream.sources.feeds import read_packet_drops
 
     drops = read_packet_drops(spark, sf001)
     outcomes = jobs.packet_drop_ingest(spark, sf001)
     accepted = outcomes.filter("accepted").count()
-    assert drop_trucks(drops).count() + drop_traffic(drops).count() == accepted
-    assert drop_rejects(drops).count() == outcomes.count() - accepted
+    lines = decode_drops(drops)
+    assert drop_trucks(lines).count() + drop_traffic(lines).count() == accepted
+    assert drop_rejects(lines).count() == outcomes.count() - accepted
