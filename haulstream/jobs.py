@@ -94,6 +94,8 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, feed: str, fields: list[tuple[str, str]], name: str) -> DataFrame:
     base = work_dir(spark, name)
+    # A pattern, since Spark streams no path that names a single file.
+    feed = f"{feed}*"
     query = start_feed_ingest(stream_feed_files(spark, feed), fields, f"{base}/rows", f"{base}/rejects", f"{base}/checkpoint", S)
     query.awaitTermination()
     return spark.read.parquet(f"{base}/rows").drop("batch_id")
