@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from haulstream.llm import text
 from haulstream.llm.ranges import range_of
-from haulstream.llm.sides import stored
+from haulstream.llm.sides import sent_if_small, stored
 from haulstream.workspace import checkpoint_root
 
 ORDER = 5
@@ -176,7 +176,7 @@ def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "
     whole = examples.agg(limit).first()[0]
     limits = examples.where("language is not null").groupBy("language").agg(limit.alias("limit"))
 
-    joined = _score(frame, f"c{at}", model).join(limits, F.col(f"c{group}") == F.col("language"), "left")
+    joined = _score(frame, f"c{at}", model).join(sent_if_small(limits), F.col(f"c{group}") == F.col("language"), "left")
     most = F.coalesce("limit", F.lit(whole).cast("double"))
     good = F.coalesce(F.col("perplexity") <= most, F.lit(True))
     return joined.select(*[f"c{k}" for k in range(len(names))], "perplexity", most, good).toDF(*names, "perplexity", "limit", "good")
