@@ -34,6 +34,8 @@ SENTENCE_WORDS = 200
 CHANCE = 20.0
 # Features that mark toxic words, at most; the strongest come first.
 MARKERS = 20_000
+# Words whose weight a task remembers.
+REMEMBERED_WORDS = 500_000
 
 
 def features(word: str) -> list[str]:
@@ -242,11 +244,12 @@ def _tag(docs: DataFrame, column: str, field: Field, keep: list[str] | None) ->
                     if words := _WORD.findall(line):
                         chains.append(len(emissions))
                         for w in words:
-                            if w not in cache:
-                                if len(cache) > 500_000:
+                            weight = cache.get(w)
+                            if weight is None:
+                                if len(cache) >= REMEMBERED_WORDS:
                                     cache.clear()
-                                cache[w] = known.emission(w.lower())
-                        emissions += map(cache.__getitem__, words)
+                                weight = cache[w] = known.emission(w.lower())
+                            emissions.append(weight)
                 first.append(len(emissions))
             chance, _, _ = marginals(np.array(emissions, float), np.array(chains, np.int64), known.steps)
             evidence += _evidence(chance, np.array(first)).tolist()

@@ -105,7 +105,9 @@ def test_passages_equal_a_plain_search(spark, monkeypatch):
     assert clean[len(ODD)] == "before  after" and clean[len(ODD) + 4] == "clean text" and clean[0] is None
 
 
-def test_toxic_words_are_found_in_held_out_texts(spark):
+def test_toxic_words_are_found_in_held_out_texts(spark, monkeypatch):
+    # Texts have more different words than a task remembers.
+    monkeypatch.setattr(toxic_spans, "REMEMBERED_WORDS", 7)
     draw = random.Random(5)
 
     def text(toxic):
