@@ -35,7 +35,7 @@ CHANCE = 20.0
 # Features that mark toxic words, at most; the strongest come first.
 MARKERS = 20_000
 # Words whose weight a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 def features(word: str) -> list[str]:
