@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.functions.timecols import floor_div
-from haulstream.operators import approx, models, profiles, reports
+from haulstream.operators import approx, models, profiles, reports, spells
 from haulstream.operators.ingest import (
     accepted_traffic,
     accepted_trucks,
     decode_drops,
     drop_line_outcomes,
-    drop_rejects,
     drop_traffic,
     drop_trucks,
     feed_rejects,
@@ -26,6 +25,7 @@ from haulstream.operators.ingest import (
 from haulstream.operators.joins import (
     cogroup_by_route,
     match_readings,
+    nearest_landed_join,
     nearest_traffic_join,
     nearest_traffic_join_pooled,
     trucks_with_traffic,
@@ -58,7 +58,14 @@ from haulstream.plans.fleet import (
 )
 from haulstream.schemas import JOINED_COLUMNS, TRAFFIC_FIELDS, TRUCK_COLUMNS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
-from haulstream.sources.feeds import read_packet_drops, read_traffic_feed, read_truck_feed, stream_feed_files
+from haulstream.sources.feeds import (
+    read_packet_drops,
+    read_traffic_feed,
+    read_truck_feed,
+    stream_drop_files,
+    stream_feed_files,
+)
+from haulstream.streaming.drops import start_drop_ingest
 from haulstream.streaming.monitors import start_feed_ingest
 from haulstream.workspace import checkpoint_root, work_dir
 
@@ -111,23 +118,28 @@ def traffic_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingested(spark, f"{tables_dir}/traffic_feed.parquet", TRAFFIC_FIELDS, "traffic_feed_ingest")
 
 
-def publish_drops(drops: DataFrame, base: str, settings: JobSettings = S) -> DataFrame:
-    """Write decoded truck and traffic lines (with file_name and line_no) and quarantined lines.
-
-    Lines are decoded once, into a table that the three outputs and the result read.
-    """
-    decode_drops(drops, settings).write.mode("overwrite").parquet(f"{base}/lines")
-    lines = drops.sparkSession.read.parquet(f"{base}/lines")
-    drop_trucks(lines, settings).write.mode("overwrite").parquet(f"{base}/trucks")
-    drop_traffic(lines, settings).write.mode("overwrite").parquet(f"{base}/traffic")
-    drop_rejects(lines).write.mode("overwrite").parquet(f"{base}/rejects")
-    return lines
+def _ingested_drops(spark: SparkSession, tables_dir: str, name: str) -> str:
+    base = work_dir(spark, name)
+    files = stream_drop_files(spark, f"{tables_dir}/packet_drops.parquet*")
+    start_drop_ingest(files, f"{base}/tables", f"{base}/checkpoint", S).awaitTermination()
+    return f"{base}/tables"
 
 
 def packet_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest landed files: write the three outputs, return each first-landing line's kind and outcome."""
-    drops = read_packet_drops(spark, tables_dir)
-    return drop_line_outcomes(publish_drops(drops, work_dir(spark, "packet_drop_ingest")))
+    tables = _ingested_drops(spark, tables_dir, "packet_drop_ingest")
+    return drop_line_outcomes(spark.read.parquet(f"{tables}/lines"))
+
+
+def stream_packet_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest landed files as a stream; returns the truck, traffic and reject tables together."""
+    tables = _ingested_drops(spark, tables_dir, "stream_packet_drop_ingest")
+    written = [
+        spark.read.parquet(f"{tables}/{folder}").withColumn("written_to", F.lit(kind))
+        for folder, kind in (("trucks", "truck"), ("traffic", "traffic"), ("rejects", "rejects"))
+    ]
+    together = written[0].unionByName(written[1], True).unionByName(written[2], True)
+    return together.select("written_to", "file_name", "line_no", "landed_ts", *JOINED_COLUMNS, "reason", "data_type", "data")
 
 
 def feed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,6 +214,13 @@ def event_time_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "route_id", "speed", "event_type", "congestion_level")
 
 
+def packet_drop_join(spark: SparkSession, tables_dir: str, window_time: str = "landed_ms") -> DataFrame:
+    """The nearest-reading join over landed files, in windows of landing or (``event_time``) of event time."""
+    lines = decode_drops(read_packet_drops(spark, tables_dir), S)
+    joined = nearest_landed_join(drop_trucks(lines, S), drop_traffic(lines, S), S, window_time)
+    return joined.select("win", "file_name", "line_no", *JOINED_COLUMNS)
+
+
 NEAREST_MAX_GAP_MS = 60_000
 ASOF_TOLERANCE_MS = 600_000
 
@@ -233,9 +252,11 @@ def asof_traffic_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_mode_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: truck rows, shared routes K, intended and pooled row counts, congestion disagreements."""
-    trucks = _trucks(spark, tables_dir)
-    traffic = _traffic(spark, tables_dir)
-    per_window = trucks.groupBy("win").agg(F.count(F.lit(1)).alias("truck_rows"))
+    checkpoint_root(spark)
+    # Four parts read these few columns, so the lines are decoded once.
+    trucks = assign_window(_events(spark, tables_dir, "arrival_ms", "event_time", "route_id"), S.window_ms).checkpoint()
+    traffic = _traffic(spark, tables_dir).checkpoint()
+    per_window =trucks.groupBy("win").agg(F.count(F.lit(1)).alias("truck_rows"))
     shared = (
         trucks.select("win", "route_id").distinct().intersect(traffic.select("win", "route_id").distinct())
         .groupBy("win").agg(F.count(F.lit(1)).alias("shared_routes"))
@@ -296,9 +317,25 @@ def per_driver_rolling_stats_job(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- profiles
 
 def match_rate_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trucks = _trucks(spark, tables_dir)
-    matched = trucks_with_traffic(trucks, _traffic(spark, tables_dir))
-    return profiles.match_rate_by_route(trucks, matched)
+    trucks = assign_window(_events(spark, tables_dir, "arrival_ms", "route_id"), S.window_ms)
+    return profiles.match_rate_by_route(trucks, decoded_traffic(read_traffic_feed(spark, tables_dir), S))
+
+
+def driver_expected_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.expected_violations(_joined(spark, tables_dir), S)
+
+
+def truck_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each truck's trips, with route, duration, distance and violations."""
+    events = _events(spark, tables_dir, "arrival_ms", "truck_id", "event_time", "route_id", "driver_id", "event_type", "speed",
+                     "latitude", "longitude")
+    return spells.truck_trips(events, settings=S)
+
+
+def route_congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's spells of heavy congestion, and the trucks caught in them."""
+    events = _events(spark, tables_dir, "event_time", "route_id", "truck_id", "speed", "event_type")
+    return spells.congestion_episodes(_readings(spark, tables_dir), events, settings=S)
 
 
 def driver_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,6 +414,13 @@ def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trucks.unionByName(traffic)
 
 
+def joined_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and reason, rejects of the topics and of the landed files, next to the join's match rate."""
+    lines = decode_drops(read_packet_drops(spark, tables_dir), S)
+    return reports.rejects_by_day(read_truck_feed(spark, tables_dir), read_traffic_feed(spark, tables_dir), lines,
+                                  match_rate_by_route(spark, tables_dir), S)
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.offset_gaps(read_truck_feed(spark, tables_dir), "truck_feed").unionByName(
         reports.offset_gaps(read_traffic_feed(spark, tables_dir), "traffic_feed"))

@@ -30,21 +30,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulstream.functions.timecols import floor_div
-from haulstream.schemas import ARRIVAL_ORDER, JOINED_COLUMNS, TRUCK_COLUMNS
+from haulstream.functions.timecols import epoch_ms, floor_div
+from haulstream.operators.windows import assign_window
+from haulstream.schemas import ARRIVAL_ORDER, RECORD_KEY
 from haulstream.settings import DEFAULT, JobSettings
 
 
-def _reading_struct(time_col: str, payload: list[str]) -> Column:
-    return F.struct(
-        F.col(time_col).alias("time"),
-        *[F.col(c) for c in ARRIVAL_ORDER],
-        *[F.col(c) for c in payload],
-    )
-
-
-def _salt(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("topic_partition", "record_offset"), F.lit(buckets)).cast("int")
+def _salt(position: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*position), F.lit(buckets)).cast("int")
 
 
 def match_readings(
@@ -58,14 +51,19 @@ def match_readings(
     keep_unmatched: bool = False,
     salt_buckets: int = DEFAULT.join_salt_buckets,
     distinct_trucks: bool = False,
+    arrival: list[str] = ARRIVAL_ORDER,
+    position: list[str] = RECORD_KEY,
 ) -> DataFrame:
     """Attach to every truck row the best reading sharing ``keys``.
 
+    ``arrival`` names the readings' columns that give their order of arrival,
+    ``position`` the columns that tell truck rows apart.
+
     ``direction="nearest"``: smallest |reading.time - truck.time|, ties to the
     earliest arrival. ``direction="backward"``: latest reading at or before the
     truck's time, ties to the latest arrival. ``max_gap`` bounds the distance
     and, when set, bands time so groups stay small. Adds ``_match``, a struct
-    (time, arrival_ms, topic_partition, record_offset, *payload) or null.
+    (time, *arrival, *payload) or null.
     Unmatched trucks are dropped unless ``keep_unmatched``. With
     ``distinct_trucks``, replayed copies of a truck record (identical rows)
     are removed on the way.
@@ -85,10 +83,11 @@ def match_readings(
         reading_rows = readings.withColumn("_band", F.explode(reach))
     part_keys = group_keys + ["_salt"]
 
-    order_key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    order_key = F.struct(*arrival)
+    reading = F.struct(F.col(time_col).alias("time"), *arrival, *payload)
     pick = F.min if direction == "nearest" else F.max
     per_time = reading_rows.groupBy(*group_keys, time_col).agg(
-        pick(F.struct(order_key.alias("o"), _reading_struct(time_col, payload).alias("r"))).alias("_m")
+        pick(F.struct(order_key.alias("o"), reading.alias("r"))).alias("_m")
     ).select(*group_keys, time_col, F.col("_m.r").alias("r"))
     if direction == "nearest":
         successor = F.lead("r").over(Window.partitionBy(*group_keys).orderBy(time_col))
@@ -101,7 +100,7 @@ def match_readings(
         F.lit(None).cast(trucks.select(F.struct(*truck_cols)).schema[0].dataType).alias("_t"),
     )
     truck_side = truck_rows.select(
-        *group_keys, _salt(salt_buckets).alias("_salt"), time_col, F.lit(1).alias("_kind"),
+        *group_keys, _salt(position, salt_buckets).alias("_salt"), time_col, F.lit(1).alias("_kind"),
         F.lit(None).cast(reading_side.schema["_rs"].dataType).alias("_rs"), F.struct(*truck_cols).alias("_t"),
     )
     both = reading_side.unionByName(truck_side)
@@ -118,7 +117,7 @@ def match_readings(
     def candidate(r: Column, distance: Column) -> Column:
         return F.when(
             r.isNotNull(),
-            F.struct(distance.alias("d"), *[r[c].alias(c) for c in ARRIVAL_ORDER], r.alias("r")),
+            F.struct(distance.alias("d"), *[r[c].alias(c) for c in arrival], r.alias("r")),
         )
 
     before = F.col("_prev.r")
@@ -155,6 +154,23 @@ def nearest_traffic_join(
     return matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
 
 
+def nearest_landed_join(trucks: DataFrame, readings: DataFrame, settings: JobSettings = DEFAULT,
+                        window_time: str = "landed_ms") -> DataFrame:
+    """The nearest-reading join over decoded landed lines, within windows of ``window_time``.
+
+    That is ``landed_ms``, or ``event_time`` for windows that don't depend on when files
+    landed. Ties go to the first line by landing, file name and number, then to the
+    smaller congestion. Adds ``win`` and ``congestion_level``.
+    """
+    def windowed(lines: DataFrame) -> DataFrame:
+        return assign_window(lines.withColumn("landed_ms", epoch_ms(F.col("landed_ts"))), settings.window_ms, window_time)
+
+    place = ["file_name", "line_no"]
+    matched = match_readings(windowed(trucks), windowed(readings), ["win", "route_id"], [], salt_buckets=settings.join_salt_buckets,
+                             arrival=["landed_ts", *place, "congestion_level"], position=place)
+    return matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
+
+
 def nearest_traffic_join_pooled(trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT,
                                 distinct_trucks: bool = False) -> DataFrame:
     """The pooled join: closest reading on any route of the window,

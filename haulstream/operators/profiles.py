@@ -6,31 +6,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.flags import violation
-from haulstream.functions.timecols import utc_day, utc_hour_start
+from haulstream.functions.timecols import floor_div, utc_day, utc_hour_start
 from haulstream.operators.windows import ordinal
 from haulstream.settings import DEFAULT, JobSettings
+from haulstream.workspace import checkpoint_root
 
 
 def _violations(settings: JobSettings):
     return F.sum(violation(F.col("event_type"), settings.normal)).cast("bigint")
 
 
-def match_rate_by_route(trucks: DataFrame, matched: DataFrame) -> DataFrame:
+def match_rate_by_route(trucks: DataFrame, readings: DataFrame) -> DataFrame:
     """Per route and arrival day: truck rows, rows with a reading in their window, and the rate.
 
-    ``matched`` holds the record keys of matched trucks (a semi-join result);
-    the flag is attached with a left join on the record key.
+    Trucks are counted per window, route and day first, so that only counts meet the readings.
     """
-    flagged = trucks.join(
-        matched.select("topic_partition", "record_offset").withColumn("_m", F.lit(1)),
-        ["topic_partition", "record_offset"], "left",
-    )
-    return flagged.groupBy("route_id", utc_day(F.col("arrival_ms")).alias("day")).agg(
-        F.count(F.lit(1)).alias("truck_rows"),
-        F.count("_m").alias("matched_rows"),
+    counts = trucks.groupBy("win", "route_id", utc_day(F.col("arrival_ms")).alias("day")).agg(F.count(F.lit(1)).alias("_rows"))
+    present = readings.select("win", "route_id").distinct().withColumn("_present", F.lit(True))
+    flagged = counts.join(present, ["win", "route_id"], "left")
+    return flagged.groupBy("route_id", "day").agg(
+        F.sum("_rows").alias("truck_rows"),
+        F.sum(F.when(F.col("_present"), F.col("_rows")).otherwise(0)).alias("matched_rows"),
     ).withColumn("match_rate", F.col("matched_rows") / F.col("truck_rows"))
 
 
+def expected_violations(joined: DataFrame, settings: JobSettings = DEFAULT, band: int = 10) -> DataFrame:
+    """Per driver: violations, and how many to expect on the same routes in the same weather and congestion.
+
+    A condition is a route, the three weather flags and a band of congestion; its
+    rate is taken over all drivers. Only counts per driver and condition are joined.
+    """
+    checkpoint_root(joined.sparkSession)
+    condition = ["route_id", "foggy", "rainy", "windy", "band"]
+    counts = joined.withColumn("band", floor_div(F.col("congestion_level"), band)).groupBy("driver_id", *condition).agg(
+        F.count(F.lit(1)).alias("events"), _violations(settings).alias("violations")
+    ).checkpoint()
+    rates = counts.groupBy(*condition).agg((F.sum("violations") / F.sum("events")).alias("rate"))
+    per_driver = counts.join(rates, condition).groupBy("driver_id").agg(
+        F.sum("events").alias("events"), F.sum("violations").alias("violations"),
+        F.sum(F.col("events") * F.col("rate")).alias("expected"),
+    )
+    return per_driver.withColumn("ratio", F.when(F.col("expected") > 0, F.col("violations") / F.col("expected")))
+
+
 def driver_hourly_stats(joined: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     grouped = joined.groupBy("driver_id", utc_hour_start(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulstream.functions.timecols import epoch_ms, utc_day, utc_hour_start
 from haulstream.operators.ingest import decode_feed, distinct_records
-from haulstream.schemas import ARRIVAL_ORDER, RECORD_KEY
+from haulstream.schemas import ARRIVAL_ORDER, RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 
 LATE_AFTER_MS = 300_000
@@ -47,11 +47,18 @@ def offset_gaps(feed: DataFrame, source: str) -> DataFrame:
 def producer_retries(accepted: DataFrame, content: list[str], source: str) -> DataFrame:
     """Records repeating an earlier record's decoded content under another offset.
 
-    The first arrival per content is an aggregation (one row per distinct
-    content); every other record of the content is joined to it.
+    Contents are compared by a 256-bit digest of their fields, so that no text is
+    shuffled. Only contents seen more than once are joined back to their records.
     """
-    first = accepted.groupBy(*content).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first"))
-    joined = accepted.join(first, content, "inner")
+    # Adding zero makes -0.0 the same as 0.0; no field can hold the separator of the digest.
+    kinds = dict(accepted.dtypes)
+    fields = [(F.col(c) + F.lit(0.0) if kinds[c] == "double" else F.col(c)).cast("string") for c in content]
+    digest = F.unhex(F.sha2(F.concat_ws("|", *fields), 256)).alias("_content")
+    records = accepted.select(digest, *ARRIVAL_ORDER)
+    first = records.groupBy("_content").agg(
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("_first"), F.count(F.lit(1)).alias("_records")
+    ).where("_records > 1")
+    joined = records.join(first, "_content")
     later = joined.filter(F.struct(*ARRIVAL_ORDER) != F.col("_first"))
     return later.select(
         F.lit(source).alias("source"), *RECORD_KEY,
@@ -60,6 +67,26 @@ def producer_retries(accepted: DataFrame, content: list[str], source: str) -> Da
     )
 
 
+def rejects_by_day(truck_feed: DataFrame, traffic_feed: DataFrame, lines: DataFrame, match_rates: DataFrame,
+                   settings: JobSettings = DEFAULT) -> DataFrame:
+    """Per day and reason: rejects of both topics and of the landed files, and the day's share of matched trucks.
+
+    ``lines`` are decoded landed lines, ``match_rates`` the result of ``match_rate_by_route``.
+    """
+    def topic(feed: DataFrame, fields: list[tuple[str, str]], name: str) -> DataFrame:
+        rejected = decode_feed(feed, fields, settings.sep).where("reason is not null")
+        # Copies are removed without their text.
+        return rejected.select(*RECORD_KEY, "arrival_ms", "reason").distinct().select("arrival_ms", "reason", F.lit(name).alias("_feed"))
+
+    landed = lines.where("reason is not null").select(
+        epoch_ms(F.col("landed_ts")).alias("arrival_ms"), "reason", F.lit("landed").alias("_feed"))
+    rejects = topic(truck_feed, TRUCK_FIELDS, "truck").unionByName(topic(traffic_feed, TRAFFIC_FIELDS, "traffic")).unionByName(landed)
+    counts = rejects.groupBy(utc_day(F.col("arrival_ms")).alias("day"), "reason").agg(
+        *[F.count(F.when(F.col("_feed") == name, 1)).alias(f"{name}_rejects") for name in ("truck", "traffic", "landed")])
+    rates = match_rates.groupBy("day").agg((F.sum("matched_rows") / F.sum("truck_rows")).alias("match_rate"))
+    return counts.join(rates, "day", "left")
+
+
 def lag_rows(accepted: DataFrame, source: str) -> DataFrame:
     return accepted.select(
         F.lit(source).alias("source"), *RECORD_KEY, "route_id", "event_time", "arrival_ms",

@@ -19,7 +19,7 @@ from haulstream.operators.stats import sliding_driver_stats
 from haulstream.operators.windows import assign_window
 from haulstream.schemas import JOINED_COLUMNS, JOINED_FIELDS, STATS_FIELDS, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
-from haulstream.sources.sinks import write_lines
+from haulstream.sources.sinks import Publisher, write_lines
 
 
 def windowed_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
@@ -92,6 +92,12 @@ def fleet_batch(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSet
     )
 
 
+def publish_topics(outputs: FleetOutputs, publish: Publisher, settings: JobSettings = DEFAULT) -> None:
+    """Publish both outputs under the topic names of the settings."""
+    publish(outputs.joined_lines, settings.joined_topic)
+    publish(outputs.stats_lines, settings.stats_topic)
+
+
 def publish_batch(outputs: FleetOutputs, joined_path: str, stats_path: str, rejects_path: str | None = None) -> None:
     """Write both outputs as text folders (overwrite, so a rerun gives the same lines)."""
     write_lines(outputs.joined_lines, joined_path)

@@ -25,23 +25,24 @@ def _accepts(fields: list[tuple[str, str]], parts: str = "p") -> str:
     return " AND ".join(checks)
 
 
+def _typed(fields: list[tuple[str, str]]) -> str:
+    """The fields of the split line ``p``, cast to their types."""
+    return ", ".join(
+        f"p[{i}] AS {name}" if kind == "string" else f"CAST(p[{i}] AS {_DUCK_TYPES[kind]}) AS {name}"
+        for i, (name, kind) in enumerate(fields, start=1))
+
+
 def _decode(table: str, fields: list[tuple[str, str]]) -> str:
     """Accepted records of a topic table, decoded by the strict line rules."""
-    cols = []
-    for i, (name, kind) in enumerate(fields, start=1):
-        token = f"p[{i}]"
-        if kind == "string":
-            cols.append(f"{token} AS {name}")
-        else:
-            cols.append(f"CAST({token} AS {_DUCK_TYPES[kind]}) AS {name}")
-    return f"""SELECT topic_partition, record_offset, arrival_ms, {', '.join(cols)}
+    return f"""SELECT topic_partition, record_offset, arrival_ms, {_typed(fields)}
 FROM (SELECT topic_partition, record_offset, epoch_ms(arrival_ts) AS arrival_ms, value,
              string_split(value, '|') AS p
       FROM (SELECT DISTINCT ON (topic_partition, record_offset) * FROM {table}))
 WHERE value IS NOT NULL AND {_accepts(fields)}"""
 
 
-def _reason(table: str, fields: list[tuple[str, str]]) -> str:
+def _failure(fields: list[tuple[str, str]], value: str = "value") -> str:
+    """The first check that the text ``value``, split into ``p``, fails; null if it decodes."""
     numeric = []
     for i, (_, kind) in enumerate(fields, start=1):
         token = f"p[{i}]"
@@ -49,11 +50,14 @@ def _reason(table: str, fields: list[tuple[str, str]]) -> str:
             numeric.append(f"(regexp_full_match({token}, '-?[0-9]+') AND TRY_CAST({token} AS {_DUCK_TYPES[kind]}) IS NOT NULL)")
         elif kind == "double":
             numeric.append(f"regexp_full_match({token}, '-?[0-9]+(\\.[0-9]+)?')")
-    return f"""SELECT topic_partition, record_offset, value,
-       CASE WHEN value IS NULL THEN 'null_value'
+    return f"""CASE WHEN {value} IS NULL THEN 'null_value'
             WHEN len(p) <> {len(fields)} THEN 'field_count'
             WHEN list_contains(p, '') THEN 'empty_field'
-            WHEN NOT ({' AND '.join(numeric)}) THEN 'bad_number' END AS reason
+            WHEN NOT ({' AND '.join(numeric)}) THEN 'bad_number' END"""
+
+
+def _reason(table: str, fields: list[tuple[str, str]]) -> str:
+    return f"""SELECT topic_partition, record_offset, arrival_ts, value, {_failure(fields)} AS reason
 FROM (SELECT *, string_split(value, '|') AS p
       FROM (SELECT DISTINCT ON (topic_partition, record_offset) * FROM {table}))"""
 
@@ -442,6 +446,81 @@ SELECT route_id, make_timestamp((arrival_ms // 60000) * 60000 * 1000) AS minute_
 FROM ({TRAFFIC}) GROUP BY ALL"""
 
 
+_LANDED = f"""first AS (SELECT file_name, min(landed_ts) AS landed_ts FROM packet_drops GROUP BY file_name),
+lines AS (SELECT *, string_split(data, '|') AS p
+          FROM (SELECT DISTINCT d.* FROM packet_drops d JOIN first f ON d.file_name = f.file_name AND d.landed_ts = f.landed_ts)),
+judged AS (SELECT *, CASE data_type WHEN 'EnrichedTruckData' THEN {_failure(TRUCK_FIELDS, "data")}
+                                    WHEN 'TrafficData' THEN {_failure(TRAFFIC_FIELDS, "data")}
+                                    ELSE 'unknown_tag' END AS reason FROM lines),
+landed_trucks AS (SELECT file_name, line_no, landed_ts, epoch_ms(landed_ts) // 20000 AS win, {_typed(TRUCK_FIELDS)}
+                  FROM judged WHERE reason IS NULL AND data_type = 'EnrichedTruckData'),
+landed_traffic AS (SELECT file_name, line_no, landed_ts, epoch_ms(landed_ts) // 20000 AS win, {_typed(TRAFFIC_FIELDS)}
+                   FROM judged WHERE reason IS NULL AND data_type = 'TrafficData')"""
+
+PACKET_DROP_JOIN_SQL = f"""WITH {_LANDED},
+t AS (SELECT *, row_number() OVER () AS k FROM landed_trucks)
+SELECT t.* EXCLUDE (k, landed_ts), r.congestion_level
+FROM t JOIN landed_traffic r ON t.win = r.win AND t.route_id = r.route_id
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY abs(r.event_time - t.event_time), r.landed_ts, r.file_name, r.line_no,
+                           r.congestion_level) = 1"""
+
+STREAM_PACKET_DROP_INGEST_SQL = f"""WITH {_LANDED}
+SELECT written_to, file_name, line_no, landed_ts, event_time, truck_id, driver_id, driver_name, route_id, route_name,
+       latitude, longitude, speed, event_type, foggy, rainy, windy, congestion_level, reason, data_type, data
+FROM (SELECT 'truck' AS written_to, * FROM landed_trucks UNION ALL BY NAME SELECT 'traffic' AS written_to, * FROM landed_traffic
+      UNION ALL BY NAME SELECT 'rejects' AS written_to, file_name, line_no, landed_ts, reason, data_type, data
+      FROM judged WHERE reason IS NOT NULL)"""
+
+JOINED_REJECTS_SUMMARY_SQL = _q(f"""
+, {_LANDED},
+rejects AS (
+  SELECT arrival_ts AS seen_at, reason, 'truck' AS feed FROM ({_reason('truck_feed', TRUCK_FIELDS)})
+  UNION ALL SELECT arrival_ts, reason, 'traffic' FROM ({_reason('traffic_feed', TRAFFIC_FIELDS)})
+  UNION ALL SELECT landed_ts, reason, 'landed' FROM judged),
+rates AS (SELECT CAST(make_timestamp(arrival_ms * 1000) AS DATE) AS day,
+                 count(*) FILTER (WHERE EXISTS (SELECT 1 FROM rw r WHERE r.win = t.win AND r.route_id = t.route_id))
+                   / count(*) AS match_rate FROM tw t GROUP BY ALL)
+SELECT c.*, match_rate FROM (
+  SELECT CAST(seen_at AS DATE) AS day, reason, count(*) FILTER (WHERE feed = 'truck') AS truck_rejects,
+         count(*) FILTER (WHERE feed = 'traffic') AS traffic_rejects, count(*) FILTER (WHERE feed = 'landed') AS landed_rejects
+  FROM rejects WHERE reason IS NOT NULL GROUP BY ALL) c LEFT JOIN rates USING (day)""")
+
+DRIVER_EXPECTED_VIOLATIONS_SQL = _q("""
+, flagged AS (SELECT *, CAST(event_type IS DISTINCT FROM 'Normal' AS INTEGER) AS bad FROM joined),
+rated AS (SELECT driver_id, bad,
+                 avg(bad) OVER (PARTITION BY route_id, foggy, rainy, windy, floor(congestion_level / 10)) AS rate FROM flagged)
+SELECT driver_id, count(*) AS events, CAST(sum(bad) AS BIGINT) AS violations, sum(rate) AS expected,
+       CASE WHEN sum(rate) > 0 THEN sum(bad) / sum(rate) END AS ratio
+FROM rated GROUP BY driver_id""")
+
+TRUCK_TRIPS_SQL = f"""
+WITH ordered AS (
+  SELECT *, lag(route_id) OVER w AS route0, lag(event_time) OVER w AS time0, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0
+  FROM ({TRUCKS}) WINDOW w AS (PARTITION BY truck_id ORDER BY event_time, arrival_ms, topic_partition, record_offset)),
+cut AS (SELECT *, CAST(time0 IS NULL OR route0 <> route_id OR event_time - time0 > 3600000 AS INTEGER) AS starts FROM ordered),
+trips AS (SELECT *, sum(starts) OVER (PARTITION BY truck_id ORDER BY event_time, arrival_ms, topic_partition, record_offset) AS trip_no
+          FROM cut)
+SELECT truck_id, CAST(trip_no AS BIGINT) AS trip_no, min(route_id) AS route_id, min(event_time) AS start_time,
+       max(event_time) AS end_time, count(*) AS events, count(DISTINCT driver_id) AS drivers,
+       count(*) FILTER (WHERE event_type <> 'Normal') AS violations, max(speed) AS max_speed,
+       sum(CASE WHEN starts = 1 OR greatest(abs(latitude), abs(lat0)) > 90 OR greatest(abs(longitude), abs(lon0)) > 180 THEN 0.0
+           ELSE 2 * 6371 * asin(sqrt(least(1.0, sin(radians(latitude - lat0) / 2) ** 2
+                + cos(radians(latitude)) * cos(radians(lat0)) * sin(radians(longitude - lon0) / 2) ** 2))) END) AS distance_km
+FROM trips GROUP BY truck_id, trip_no"""
+
+ROUTE_CONGESTION_EPISODES_SQL = _q("""
+, heavy AS (SELECT *, lag(event_time) OVER (PARTITION BY route_id ORDER BY event_time) AS time0
+            FROM traffic WHERE congestion_level >= 60),
+numbered AS (SELECT *, count(*) FILTER (WHERE time0 IS NULL OR event_time - time0 > 600000)
+                       OVER (PARTITION BY route_id ORDER BY event_time) AS k FROM heavy),
+episodes AS (SELECT route_id, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS readings,
+                    max(congestion_level) AS peak_congestion FROM numbered GROUP BY route_id, k)
+SELECT e.*, count(truck_id) AS truck_events, count(DISTINCT truck_id) AS trucks,
+       count(*) FILTER (WHERE event_type <> 'Normal') AS violations, avg(speed) AS mean_speed
+FROM episodes e LEFT JOIN trucks t ON t.route_id = e.route_id AND t.event_time BETWEEN e.start_time AND e.end_time
+GROUP BY ALL""")
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per job name, for the jobs whose result SQL can state exactly."""
     return {
@@ -501,4 +580,10 @@ def oracle_queries() -> dict[str, str]:
         "fleet_join_and_stats_stream": FLEET_JOIN_AND_STATS_BATCH_SQL,
         "stream_violation_alerts": STREAM_VIOLATION_ALERTS_SQL,
         "stream_route_congestion": STREAM_ROUTE_CONGESTION_SQL,
+        "packet_drop_join": PACKET_DROP_JOIN_SQL,
+        "stream_packet_drop_ingest": STREAM_PACKET_DROP_INGEST_SQL,
+        "joined_rejects_summary": JOINED_REJECTS_SUMMARY_SQL,
+        "driver_expected_violations": DRIVER_EXPECTED_VIOLATIONS_SQL,
+        "truck_trips": TRUCK_TRIPS_SQL,
+        "route_congestion_episodes": ROUTE_CONGESTION_EPISODES_SQL,
     }

@@ -44,6 +44,7 @@ from haulstream.plans.fleet import encode_driver_stats, encode_joined
 from haulstream.plans.frames import continue_frames, keep_frames
 from haulstream.schemas import JOINED_COLUMNS, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
+from haulstream.sources.sinks import Publisher
 
 TRUCK_ITEM = ["topic_partition", "record_offset", "arrival_ms", *[n for n, _ in TRUCK_FIELDS]]
 READING_ITEM = ["topic_partition", "record_offset", "arrival_ms", *[n for n, _ in TRAFFIC_FIELDS]]
@@ -103,8 +104,13 @@ def _batch_folder(path: str, batch_id: int) -> str:
 
 
 def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,
-                           outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "alerts")) -> None:
-    """Join the closed windows of one micro-batch and write every output for ``batch_id``."""
+                           outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "alerts"),
+                           publish: Publisher | None = None) -> None:
+    """Join the closed windows of one micro-batch and write every output for ``batch_id``.
+
+    ``publish`` also receives the lines of both outputs, with the topic names of the
+    settings. A retried batch publishes its lines again.
+    """
     spark = groups.sparkSession
     # Both sides read the groups; without this the stateful stage would run for each.
     groups = groups.persist()
@@ -131,6 +137,9 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
     if not count:
         return
     stats, kept = continue_frames(joined, count, paths.state, batch_id, settings)
+    if publish:
+        publish(encode_joined(joined, settings), settings.joined_topic)
+        publish(encode_driver_stats(stats, settings), settings.stats_topic)
     if "driverstats_rows" in outputs:
         stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
     if "driverstats" in outputs:
@@ -147,11 +156,12 @@ def start_fleet_stream(
     trigger: dict | None = None,
     outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "driverstats_rows", "alerts"),
     query_name: str | None = None,
+    publish: Publisher | None = None,
 ) -> StreamingQuery:
     """Start the streaming job over two feed-shaped streams (Kafka or files)."""
     groups = closed_route_groups(truck_feed, traffic_feed, settings)
     writer = groups.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint).foreachBatch(
-        lambda df, batch_id: process_closed_windows(df, batch_id, paths, settings, outputs)
+        lambda df, batch_id: process_closed_windows(df, batch_id, paths, settings, outputs, publish)
     )
     if query_name:
         writer = writer.queryName(query_name)

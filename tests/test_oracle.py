@@ -61,6 +61,12 @@ JOBS = {
     "joined_lines_export": jobs.joined_lines_export,
     "driver_stats_lines_export": jobs.driver_stats_lines_export,
     "fleet_join_and_stats_batch": jobs.fleet_join_and_stats_batch,
+    "packet_drop_join": jobs.packet_drop_join,
+    "stream_packet_drop_ingest": jobs.stream_packet_drop_ingest,
+    "joined_rejects_summary": jobs.joined_rejects_summary,
+    "driver_expected_violations": jobs.driver_expected_violations,
+    "truck_trips": jobs.truck_trips,
+    "route_congestion_episodes": jobs.route_congestion_episodes,
 }
 
 SQL = oracle_queries()
