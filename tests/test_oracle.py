@@ -65,7 +65,6 @@ JOBS = {
     "stream_packet_drop_ingest": jobs.stream_packet_drop_ingest,
     "joined_rejects_summary": jobs.joined_rejects_summary,
     "driver_expected_violations": jobs.driver_expected_violations,
-    "truck_trips": jobs.truck_trips,
     "route_congestion_episodes": jobs.route_congestion_episodes,
 }
 

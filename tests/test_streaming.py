@@ -87,10 +87,34 @@ def test_retried_batch_rewrites_the_same_rows(spark):
     emitting = [r[0] for r in spark.read.parquet(paths.out("driverstats_rows")).select("batch_id").distinct().collect()]
     assert len(emitting) == 1
     groups = closed_route_groups_batch(spark, read_feed(spark, truck_dir), read_feed(spark, traffic_dir))
+    published = {}
     process_closed_windows(groups, emitting[0], paths, DEFAULT,
-                           ("joined_rows", "joined", "driverstats", "driverstats_rows", "alerts"))
+                           ("joined_rows", "joined", "driverstats", "driverstats_rows", "alerts"),
+                           publish=lambda lines, topic: published.update({topic: lines.count()}))
     after = read_output(spark, paths, "driverstats_rows").collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+    assert published == {DEFAULT.joined_topic: read_output(spark, paths, "joined").count(), DEFAULT.stats_topic: len(after)}
+
+
+def test_landed_files_count_once_over_restarts(spark):
+    from haulstream.schemas import DROPS_SCHEMA
+    from haulstream.sources.feeds import stream_drop_files
+    from haulstream.streaming.drops import start_drop_ingest
+
+    later, reading = T0 + dt.timedelta(hours=1), "1772436600000|1|50"
+    # Made-up landings: file a goes on in the second batch, and both files land again in the third.
+    batches = [
+        [("a", 1, T0, "TrafficData", reading), ("a", 2, T0, "Odd", None), ("a", 2, T0, "Odd", None)],
+        [("a", 2, T0, "Odd", None), ("a", 3, T0, "TrafficData", reading), ("b", 1, later, "TrafficData", "1|x|2")],
+        [("a", 1, later, "TrafficData", reading), ("b", 1, later + dt.timedelta(hours=1), "TrafficData", "1|x|2")],
+    ]
+    base = work_dir(spark, "test_drops")
+    for rows in batches:
+        spark.createDataFrame(rows, DROPS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        start_drop_ingest(stream_drop_files(spark, f"{base}/in"), f"{base}/out", f"{base}/chk").awaitTermination()
+    found = {name: sorted((r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{base}/out/{name}").collect())
+             for name in ("trucks", "traffic", "rejects")}
+    assert found == {"trucks": [], "traffic": [("a", 1), ("a", 3)], "rejects": [("a", 2), ("b", 1)]}
 
 
 def closed_route_groups_batch(spark, truck_feed, traffic_feed):
