@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from haulstream.llm import fluency, phrase_index, piece_bpe, queries, similar_sets, toxic_spans
 from haulstream.workspace import work_dir
 
+# Text that a task of the quality stage holds at once: half of what the classifier takes when it runs alone.
+BLOCK_CHARS = 16_000_000
+
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labelled as good in their language.
@@ -19,7 +22,8 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts are kept, and so are all documents if none is labelled.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    judged = fluency.classify(queries.with_label(docs, labels, "quality", "left", "is_quality_label"), "is_quality_label")
+    known = queries.with_label(docs, labels, "quality", "left", "is_quality_label")
+    judged = fluency.classify(known, "is_quality_label", block_chars=BLOCK_CHARS)
     return judged.where(F.col(judged.columns[-1])).select(*docs.columns)
 
 

@@ -146,21 +146,23 @@ def _score(rows: DataFrame, column: str, model: DataFrame) -> DataFrame:
     return packed.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(score, schema)
 
 
-def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "text", language: str = "lang") -> DataFrame:
+def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "text", language: str = "lang",
+             block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with ``perplexity``, ``limit`` and ``good``: whether the text reads like trusted text of its language.
 
     The model learns from the texts whose ``trusted`` column is true. A null or
     empty text has a perplexity of 1 and is good. A language without trusted
     documents, or a null one, takes the limit of all trusted documents; without any,
     all documents are good. ``key`` only serves to put rows into blocks, and may
-    repeat or be null.
+    repeat or be null. A task holds ``block_chars`` characters of text at once; smaller
+    blocks need less memory and move more n-grams.
     """
     checkpoint_root(docs.sparkSession)
     names = docs.columns
     frame = text.numbered(docs)
     at, flag, group, place = (names.index(name) for name in (column, trusted, language, key))
     chars = frame.agg(F.sum(F.length(f"c{at}"))).first()[0] or 0
-    block = range_of(frame, F.coalesce(F.col(f"c{place}").cast("long"), F.lit(0)), int(chars // BLOCK_CHARS + 1))
+    block = range_of(frame, F.coalesce(F.col(f"c{place}").cast("long"), F.lit(0)), int(chars // block_chars + 1))
     frame = frame.withColumn("block", block.cast("int"))
 
     sure = F.coalesce(F.col(f"c{flag}").cast("boolean"), F.lit(False))
