@@ -73,7 +73,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     seen, counts = [values], [sums]
             values, sums = _added_up(seen, counts)
             yield pa.record_batch({"block": np.full(len(values), block, np.int32), "gram": values, "trusted": sums.astype(np.int64)})
-    text.give_memory_back()
 
 
 def _probabilities(grams: DataFrame) -> DataFrame:
@@ -139,7 +138,6 @@ def _score(rows: DataFrame, column: str, model: DataFrame) -> DataFrame:
                     total = np.concatenate([[0], np.cumsum(logs[np.searchsorted(grams, found)])]) if len(found) else np.zeros(1)
                     means.append(np.diff(total[offsets]) / np.maximum(sizes, 1))
                 out.append(pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(np.exp(-np.concatenate(means)))], schema.names))
-        text.give_memory_back()
         return pa.Table.from_batches(out) if out else to_arrow_schema(schema).empty_table()
 
     packed = rows.mapInArrow(_pack, "block int, rows binary")

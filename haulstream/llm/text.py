@@ -7,7 +7,6 @@ passes over the bytes and no Python object per word.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -164,13 +163,6 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, PIECE_ROWS)
 
 
-def give_memory_back() -> None:
-    """Return freed memory to the system when a task ends, since Spark keeps its Python processes for later stages."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
-
-
 def numbered(docs: DataFrame) -> DataFrame:
     """The same rows with columns named by position, so that no name can clash with another."""
     return docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])
@@ -197,7 +189,6 @@ def map_text(
         for batch in pieces(batches):
             made = compute(batch.column(read.index(at)).cast(pa.string()).fill_null(""))
             yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + made, made_names)
-        give_memory_back()
 
     schema = StructType(fields)
     for k, field in enumerate(new):
