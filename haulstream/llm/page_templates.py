@@ -40,6 +40,9 @@ _ASIDE_NAMES = re.compile(
     r"|sidebar|menu|nav\w*|breadcrumbs?|header|footer|comments?|respond|disqus|share|sharing|social|related|search)(?:$|[\s_-])",
     re.I,
 )
+# A class, id or role that is a thread of readers' comments as a whole, not a word about one.
+_THREAD = re.compile(r"(?:^|\s)(?:comments?(?:[-_](?:area|list|section|thread|wrapper))?|respond|disqus_thread)(?:$|\s)", re.I)
+_CERTAIN, _NAMED, _COMMENTS = 1, 2, 3
 # Hosts whose content tokens are sent to every task; more of them are joined by a shuffle.
 SMALL_HOSTS = 200_000
 # Part of a host's pages that must support a class, and of its text that the content token must hold.
@@ -50,45 +53,78 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     """``(path, text)`` of each container that opens, without text, and of each text block, in page order.
 
     Only what may be content counts. The path names the open containers. Inline elements don't end a block; a line
-    break is white space. Missing end tags are tolerated.
+    break is white space. Missing end tags are tolerated. A name such as sidebar also stands on the wrappers of whole
+    pages, so it never makes an aside of a page's body, main part or article, or of a container with most of the text.
     """
-    path: list[tuple[str, str, bool]] = [("", "", False)]
+    # Path, number of the parent, and why the container may be an aside.
+    containers: list[tuple[str, int, int]] = [("", 0, 0)]
+    opened: list[tuple[str, int, bool]] = [("", 0, False)]
+    found: list[tuple[int, str]] = []
     parts: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> None:
         words = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if words and not path[-1][2]:
-            yield path[-1][1], words
+        if words:
+            found.append((opened[-1][1], words))
 
-    while found := _TOKEN.search(page, at):
-        parts.append(page[at : found.start()])
-        at = found.end()
-        name = (found[2] or "").lower()
+    while token := _TOKEN.search(page, at):
+        parts.append(page[at : token.start()])
+        at = token.end()
+        name = (token[2] or "").lower()
         if name in _BLOCKS:
-            yield from flush()
+            flush()
         elif name == "br":
             parts.append(" ")
-        if found[1]:
-            if name in _CONTAINERS and any(name == tag for tag, _, _ in path):
-                while path.pop()[0] != name:
+        if token[1]:
+            if name in _CONTAINERS and any(name == tag for tag, _, _ in opened):
+                while opened.pop()[0] != name:
                     pass
         elif name in _RAW:
-            if not found[3].endswith("/"):
+            if not token[3].endswith("/"):
                 close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
                 at = close.end() if close else len(page)
         elif name in _CONTAINERS:
-            names = " ".join(filter(None, (x for m in _NAMES.finditer(found[3]) for x in m.groups())))
-            aside = path[-1][2] or name in _ASIDE or bool(_ASIDE_NAMES.search(names))
-            if path[-1][0] == "head" and name == "body":
-                path.pop()
-                aside = False
-            path.append((name, f"{path[-1][1]}/{name}.{re.sub(r'[0-9/]+', '0', names)}", aside))
-            if not aside:
-                yield path[-1][1], ""
+            names = " ".join(filter(None, (x for m in _NAMES.finditer(token[3]) for x in m.groups())))
+            if opened[-1][0] == "head" and name == "body":
+                opened.pop()
+            _, parent, in_article = opened[-1]
+            kind = _aside_kind(name, names, in_article)
+            containers.append((f"{containers[parent][0]}/{name}.{re.sub(r'[0-9/]+', '0', names)}", parent, kind))
+            opened.append((name, len(containers) - 1, in_article or name in ("article", "main")))
+            found.append((len(containers) - 1, ""))
     parts.append(page[at:])
-    yield from flush()
+    flush()
+
+    # Text in each container, without that of asides and of threads of comments in it.
+    held = [0] * len(containers)
+    for k, words in found:
+        held[k] += len(words)
+    for k in range(len(containers) - 1, 0, -1):
+        _, parent, kind = containers[k]
+        if kind not in (_CERTAIN, _COMMENTS):
+            held[parent] += held[k]
+    aside = [False] * len(containers)
+    for k, (_, parent, kind) in enumerate(containers):
+        small = held[k] <= held[0] if kind == _COMMENTS else 2 * held[k] <= held[0]
+        aside[k] = aside[parent] or kind == _CERTAIN or (kind != 0 and small)
+    for k, words in found:
+        if not aside[k]:
+            yield containers[k][0], words
+
+
+def _aside_kind(name: str, names: str, in_article: bool) -> int:
+    """Why a container may be an aside, or 0. The header of an article or main part has its title and is none."""
+    if name in ("html", "body", "main", "article"):
+        return 0
+    if in_article:
+        names = re.sub(r"(?<![a-z])header(?![a-z])", "", names, flags=re.I)
+    if name in _ASIDE and name != "form" and not (name == "header" and in_article):
+        return _CERTAIN
+    if _THREAD.search(names):
+        return _COMMENTS
+    return _NAMED if name == "form" or _ASIDE_NAMES.search(names) else 0
 
 
 def _within(path: str, token: str) -> bool:

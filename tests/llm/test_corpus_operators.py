@@ -160,6 +160,25 @@ def test_page_text_is_the_article(spark):
     assert texts == [f"Title & more\n\nFirst bold line on\n\nSecond {k}" for k in range(7)] + ["", "", "bare text"]
 
 
+def test_names_on_wrappers_hide_no_page(spark):
+    # Made-up pages whose wrappers bear words that otherwise name asides.
+    inner = "<h1>Title {0}</h1><p>First text of page {0}</p><div class='related'>More</div><p>Last text</p>"
+    thread = "<div id='comments'>" + "<p>A reader's long answer</p>" * 9 + "</div>"
+    pages = [
+        f"<body class='single right-sidebar'>{inner}</body>",
+        f"<body><div id=page class='site header-fixed'><nav>Menu</nav>{inner}</div></body>",
+        f"<body><main class='has-sidebar'><article class='post share'>{inner}</article></main></body>",
+        f"<body><form id=search>{inner}</form></body>",
+        f"<body><div class='content sidebar-left'>{inner}</div>{thread}</body>",
+    ]
+    rows = [(k, f"http://h{k // 3}.example.org/{k}", pages[k // 3].format(k)) for k in range(15)]
+    found = page_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for row in found:
+        k = row["page_id"]
+        assert row["text"].startswith(f"Title {k}\n\nFirst text of page {k}\n\nLast text")
+        assert k >= 12 or row["text"].endswith("Last text")
+
+
 def test_licence_sentences_in_order(spark):
     notice = "Some code.\nLicensed under the Apache License, Version 2.0.\nMore"
     mit = licences.SENTENCES["mit-grant"][0].replace(" without", "\nwithout") + "\n\n" + licences.SENTENCES["mit-condition"][0]
