@@ -5,15 +5,17 @@ by their path. Tokens that occur equally often on every page have equal occurren
 vectors and form an equivalence class; a class that enough pages support belongs to
 the template. The classes nest by their paths, and the text between their tokens
 fills the template's slots. The innermost template token that holds most of a host's
-text marks the slots of the article. Hosts seen once use the template that all pages
-have in common.
+text lies in the article or around it. The outermost article or main element around
+that token marks the article's slots; without one, the innermost token around all text
+that differs between pages does. Hosts seen once use the template that all pages have
+in common.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -132,36 +134,44 @@ def _within(path: str, token: str) -> bool:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Template tokens of each host, and of all hosts under a null one: pages, occurrence vector and text within."""
+    """Template tokens of each host, and of all hosts under a null one: pages, occurrence vector and text within.
+
+    ``low`` and ``high`` are the least and greatest mark of a page's text directly in the token, 0 for no text.
+    """
     for batch in batches:
         found: dict[tuple, list[int]] = {}
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            chars, seen = Counter(), Counter()
+            chars, seen, own = Counter(), Counter(), defaultdict(list)
             for path, words in blocks(page or ""):
                 seen[path] += not words
+                if words:
+                    own[path].append(words)
                 for cut in [m.start() for m in re.finditer("/", path)] + [len(path)]:
                     chars[path[:cut]] += len(words)
             mark = blake2b((page or "").encode(), digest_size=6).digest()
             for token, n in chars.items():
                 times = int.from_bytes(blake2b(mark + str(seen[token] or 1).encode(), digest_size=5).digest())
+                direct = int.from_bytes(blake2b("\n".join(own[token]).encode(), digest_size=5).digest()) + 1 if token in own else 0
                 for key in {(host, token), (None, token)}:
-                    total = found.setdefault(key, [0, 0, 0])
+                    total = found.setdefault(key, [0, 0, 0, direct, direct])
                     total[0] += 1
                     total[1] += times
                     total[2] += n
+                    total[3] = min(total[3], direct)
+                    total[4] = max(total[4], direct)
         hosts, tokens = zip(*found) if found else ((), ())
-        columns = list(zip(*found.values())) or [(), (), ()]
+        columns = list(zip(*found.values())) or [()] * 5
         yield pa.record_batch(
             [pa.array(hosts, pa.string()), pa.array(tokens, pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
-            ["host", "token", "pages", "vector", "chars"],
+            ["host", "token", "pages", "vector", "chars", "low", "high"],
         )
 
 
 def content_tokens(pages: DataFrame) -> DataFrame:
     """``(host, content)``: the token whose slots hold each host's articles; the null host stands for all pages."""
     sums = [F.sum(name).alias(name) for name in ("pages", "vector", "chars")]
-    tokens = pages.mapInArrow(_tokens, "host string, token string, pages long, vector long, chars long")
-    tokens = tokens.groupBy("host", "token").agg(*sums)
+    tokens = pages.mapInArrow(_tokens, "host string, token string, pages long, vector long, chars long, low long, high long")
+    tokens = tokens.groupBy("host", "token").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
     # Tokens with equal occurrence vectors form a class; each path's outer tokens come with it.
     classes = tokens.groupBy("host", "vector").agg(
         F.max("pages").alias("pages"), F.collect_list(F.struct("token", "chars")).alias("tokens")
@@ -169,7 +179,16 @@ def content_tokens(pages: DataFrame) -> DataFrame:
     whole = tokens.where("token = ''").select(F.col("host").alias("of"), F.col("pages").alias("all"), F.col("chars").alias("total"))
     valid = classes.join(whole, F.col("host").eqNullSafe(F.col("of"))).where(f"pages >= {SUPPORT} * all and (all > 1 or host is null)")
     inner = valid.select("host", "total", F.inline("tokens")).where(f"chars > {MOST} * total")
-    return inner.groupBy("host").agg(F.max_by("token", F.length("token")).alias("content"))
+    inner = inner.groupBy("host").agg(F.max_by("token", F.length("token")).alias("token"))
+    # The paths of all text that differs between pages begin like the first and the last of them in order.
+    steps = F.split("token", "/")
+    differing = tokens.join(whole, F.col("host").eqNullSafe(F.col("of"))).where("low <> high or (high > 0 and pages < all)")
+    spread = differing.groupBy("of").agg(F.min(steps).alias("first"), F.max(steps).alias("last"))
+    parted = F.array_position(F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b)), F.lit(False)).cast("int")
+    around = F.array_join(F.when(parted > 0, F.slice("first", 1, parted - 1)).otherwise(F.col("first")), "/")
+    article = F.regexp_extract("token", r"^.*?/(?:article|main)\.[^/]*", 0)
+    content = F.when(article != "", article).otherwise(F.coalesce(around, F.lit("")))
+    return inner.join(spread, F.col("host").eqNullSafe(F.col("of")), "left").select("host", content.alias("content"))
 
 
 def main_text(pages: DataFrame, url: str = "url", column: str = "html") -> DataFrame:

@@ -179,6 +179,21 @@ def test_names_on_wrappers_hide_no_page(spark):
         assert k >= 12 or row["text"].endswith("Last text")
 
 
+def test_articles_are_whole_around_their_largest_part(spark):
+    # Made-up pages whose articles have text before and after their largest container.
+    body = "<div class=entry-content><p>" + "Long text. " * 20 + "{0}</p></div>"
+    pages = [
+        f"<body><article><header class=entry-header><h1>Title {{0}}</h1></header><p>Lead</p>{body}<p>End</p></article><div>Imprint</div>",
+        f"<body><div class=top>Site</div><div class=story><h1>Title {{0}}</h1><p>Lead</p>{body}<p>End</p></div><div>Imprint</div>",
+        "<body><main><h1>Title {0}</h1><p>Lead</p><ul>" + "<li>Long text." * 20 + "<li>{0}</ul><p>End</p></main><div>Imprint</div>",
+    ]
+    rows = [(k, f"http://h{k // 3}.example.org/{k}", pages[k // 3].format(k)) for k in range(9)]
+    found = page_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for row in found:
+        parts = row["text"].split("\n\n")
+        assert parts[:2] == [f"Title {row['page_id']}", "Lead"] and parts[-1] == "End" and "Long text." in parts[2]
+
+
 def test_licence_sentences_in_order(spark):
     notice = "Some code.\nLicensed under the Apache License, Version 2.0.\nMore"
     mit = licences.SENTENCES["mit-grant"][0].replace(" without", "\nwithout") + "\n\n" + licences.SENTENCES["mit-condition"][0]
