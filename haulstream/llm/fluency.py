@@ -29,8 +29,10 @@ ORDER = 5
 BLOCK_CHARS = 32_000_000
 # Bytes of rows that are compressed together, and n-grams that are held before they are added up.
 PACK_BYTES, HELD_GRAMS = 1 << 18, 1 << 20
-# A language's limit: this quantile of its trusted documents' perplexity, with a margin.
-QUANTILE, MARGIN = 0.99, 1.25
+# A language's limit: this quantile of its trusted documents' perplexity, with a margin. The model knows these documents,
+# so others like them lie above; the fewer it learnt from, the more. The margin is this part over the root of their number.
+# Texts that repeat one word lie close above fluent ones, so it is no wider than that.
+QUANTILE, MARGIN = 0.99, 0.75
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +172,7 @@ def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "
     model = used.select("block", "gram").join(_probabilities(grams), "gram")
     model = stored(model.select("block", "gram", F.col("p").cast("float").alias("p")).sortWithinPartitions("block", "gram"), "model")
 
-    limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
+    limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * (1 + MARGIN / F.sqrt(F.count("perplexity")))
     examples = frame.where(sure).select(F.col(f"c{group}").alias("language"), F.col(f"c{at}").alias("text"), "block")
     examples = _score(examples, "text", model).select("language", "perplexity").checkpoint()
     whole = examples.agg(limit).first()[0]

@@ -147,6 +147,17 @@ def test_fluent_texts_stay_and_noise_goes(spark):
     assert all(r["good"] for r in fluency.classify(docs.withColumn("trusted", F.lit(False)), "trusted").collect())
 
 
+def test_repeated_rare_words_are_not_fluent(spark):
+    draw = random.Random(8)
+    words = words_of(draw, 60)
+    shares = [1 / (k + 3) for k in range(60)]
+    rows = [(k, " ".join(draw.choices(words, shares, k=300)), "en", k < 150) for k in range(200)]
+    rows += [(1000 + k, " ".join([word] * 300), "en", None) for k, word in enumerate(words)]
+    judged = fluency.classify(spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean"), "trusted")
+    kept = [r["doc_id"] for r in judged.where("good").collect()]
+    assert sum(150 <= k < 200 for k in kept) == 50 and sum(k >= 1000 for k in kept) < 30
+
+
 def test_page_text_is_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><ul><li>Menu</ul></nav>"
