@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,6 +214,33 @@ def test_licence_sentences_in_order(spark):
     assert [r["licences"] for r in found] == [["Apache-2.0"], ["MIT"], ["BSD-3-Clause"]] + [[]] * len(ODD)
 
 
+def test_standard_notices_and_wrapped_comments(spark):
+    gpl = (
+        "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\n"
+        "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n\nThis program is distributed"
+    )
+    mit = textwrap.wrap(licences.SENTENCES["mit-grant"][0], 60) + ["", *textwrap.wrap(licences.SENTENCES["mit-condition"][0], 60)]
+    zlib = textwrap.fill(licences.SENTENCES["zlib-grant"][0], 70)
+    epl = (
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/\n\nSPDX"
+    )
+    texts = {
+        gpl.format(":", "", ",", 3): ["GPL-3.0"],
+        "/*\n" + textwrap.indent(gpl.format(";", "", ";", 2), " * ", lambda _: True) + "\n */\nint x;": ["GPL-2.0"],
+        gpl.format(";", "Lesser ", ";", "2.1"): ["LGPL-2.1"],
+        textwrap.indent(gpl.format(":", "Affero ", ",", 3), "# ", lambda _: True): ["AGPL-3.0"],
+        gpl.format(";", "", ";", 2) + "\n" + gpl.format(";", "Lesser ", ";", 3): ["GPL-2.0", "LGPL-3.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0"],
+        epl: ["EPL-2.0"],
+        "CC0 1.0 Universal\n": ["CC0-1.0"],
+        "MIT License\n(c) Some One": ["MIT"],
+        zlib: ["Zlib"],
+    } | {"\n".join(f"{mark} {line}" for line in mit): ["MIT"] for mark in (" *", "#", "//")}
+    found = licences.scan_licences(frame(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r["licences"] for r in found] == list(texts.values())
+
+
 def test_audit_finds_each_damaged_record(spark):
     rows = [(a, k * 7000, f"record {a} {k}") for a in range(3) for k in range(200)]
     other = [r for r in rows if r != rows[5]] + [(9, 0, "new")]
