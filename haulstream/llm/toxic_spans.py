@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.llm import text
+from haulstream.llm.sides import sent_if_small
 from haulstream.workspace import checkpoint_root
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -32,8 +33,6 @@ TRAINING_SENTENCES = 20_000
 SENTENCE_WORDS = 200
 # Likelihood ratio (chi-squared with one degree of freedom) that a marker must exceed.
 CHANCE = 20.0
-# Features that mark toxic words, at most; the strongest come first.
-MARKERS = 20_000
 # Words whose weight a task remembers.
 REMEMBERED_WORDS = 500_000
 
@@ -179,8 +178,20 @@ def train(labelled: DataFrame, column: str = "text", label: str = "toxic") -> Fi
         + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen / (1 - share))).otherwise(0.0)
     )
     marked = counted.where("toxic > 0").withColumns({"odds": odds, "ratio": ratio}).where(f"odds > 3 and ratio > {CHANCE}")
-    marked = {r["feature"]: r["odds"] for r in marked.orderBy(F.desc("toxic"), "feature").limit(MARKERS).collect()}
-    known = labelled.sparkSession.sparkContext.broadcast(marked)
+    marked = marked.select("feature").checkpoint()
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, value in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+                found = list({x for w in set(_WORD.findall(value.lower())) for x in features(w)})
+                yield pa.record_batch({"of": pa.array([row] * len(found), pa.int64()), "feature": pa.array(found, pa.string())})
+
+    # Each toxic document gets the markers that it uses, however many there are in all.
+    bad_rows = rows.where("toxic = 1").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    marks = bad_rows.select("id", "text").mapInArrow(used, "of long, feature string").join(sent_if_small(marked), "feature")
+    marks = marks.groupBy("of").agg(F.collect_list("feature").alias("marks"))
+    bad_rows = bad_rows.join(marks, F.col("id") == F.col("of"), "left").select("text", "marks")
+    with_marks = rows.where("toxic = 0").select("text", F.lit(None).cast("array<string>").alias("marks")).unionByName(bad_rows)
 
     # Shares that give about half of the sentences to each kind; toxic documents have a few marked ones each.
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -190,15 +201,16 @@ def train(labelled: DataFrame, column: str = "text", label: str = "toxic") -> Fi
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, bad = [], []
-            for value, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            for value, marks in zip(batch["text"].to_pylist(), batch["marks"].to_pylist()):
+                known = set(marks or ())
                 for words in _sentences(value):
-                    tags = [toxic == 1 and any(x in known.value for x in features(w)) for w in words]
+                    tags = [bool(known) and any(x in known for x in features(w)) for w in words]
                     if crc32(" ".join(words).encode()) < shares[any(tags)] * 2**32:
                         found.append(words)
                         bad.append(tags)
             yield pa.record_batch({"words": pa.array(found, pa.list_(pa.string())), "bad": pa.array(bad, pa.list_(pa.bool_()))})
 
-    sentences = rows.mapInArrow(cut, "words array<string>, bad array<boolean>").where("size(words) > 0")
+    sentences = with_marks.mapInArrow(cut, "words array<string>, bad array<boolean>").where("size(words) > 0")
     sample = sentences.orderBy(F.xxhash64("words"), "words", "bad").limit(2 * TRAINING_SENTENCES).collect()
     field = fit([r["words"] for r in sample], [r["bad"] for r in sample])
     return Field(field.weights, field.bias, field.steps, _calibrate(rows, field))

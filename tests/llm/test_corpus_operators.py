@@ -126,6 +126,20 @@ def test_toxic_words_are_found_in_held_out_texts(spark, monkeypatch):
     assert spans and all(held_out[0][s["start"] : s["end"]].startswith("vile") for s in spans)
 
 
+def test_every_toxic_word_is_learnt_however_many(spark):
+    # Made-up words stand for the toxic ones.
+    draw = random.Random(9)
+    harmless = words_of(draw, 300)
+    vile = sorted({"".join(draw.choices("klmnopqrstuvwxyz", k=8)) for _ in range(9000)})
+    rows = [(" ".join(draw.choices(harmless, k=60)), 0) for _ in range(200)]
+    for _ in range(6):
+        draw.shuffle(vile)
+        rows.append((" ".join(f"{draw.choice(harmless)} {word}" for word in vile), 1))
+    field = toxic_spans.train(spark.createDataFrame(rows, "text string, toxic int"))
+    weights = [field.emission(word) for word in vile]
+    assert min(weights) > max(map(field.emission, harmless))
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     draw = random.Random(6)
     texts = [" ".join(words_of(draw, 150)) for _ in range(60)]
