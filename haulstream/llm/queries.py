@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstream.llm import (
+    collocations,
     fluency,
     licences,
     page_templates,
     phrase_index,
     piece_bpe,
+    rule_forest,
     similar_sets,
     term_match,
     token_lengths,
     toxic_spans,
+    whitening,
 )
 from haulstream.llm.ranges import map_with_following
 from haulstream.llm.sides import sent_if_small
@@ -137,3 +140,20 @@ def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document states."""
     return licences.scan_licences(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What quality rules measure in each document, and whether it passes them and is no anomaly beside labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    forest = rule_forest.fit(with_label(docs.select("doc_id", "text"), labels, "quality", "inner"), "quality")
+    return rule_forest.judge(docs, forest, keep=["doc_id"])
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's place along the four leading components, in units of the spread there."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), keep=["vec_id"])
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together far more often than by chance."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

@@ -47,11 +47,12 @@ NON_SPACE = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 ALPHANUMERIC = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """One random value for each byte, the same for both cases of A-Z."""
+@lru_cache(maxsize=2)
+def _byte_values(fold: bool) -> np.ndarray:
+    """One random value for each byte, with ``fold`` the same for both cases of A-Z."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    values[0x41:0x5B] = values[0x61:0x7B]
+    if fold:
+        values[0x41:0x5B] = values[0x61:0x7B]
     return values
 
 
@@ -85,11 +86,11 @@ class Words:
     ends: np.ndarray
     first: np.ndarray  # index of each document's first word, then the number of words
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word with A-Z in lower case."""
+    def hashes(self, fold: bool = True) -> np.ndarray:
+        """A 64-bit hash of each word, with ``fold`` the same for both cases of A-Z."""
         power, inverse = _power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_byte_values()[self.data] * power[: len(self.data)], out=sums[1:])
+        np.cumsum(_byte_values(fold)[self.data] * power[: len(self.data)], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
 
 
