@@ -6,9 +6,10 @@ a multikey three-way quicksort sorts pointers to them word by word: the size of
 whose words are equal is the count of a phrase, and parts that are too small to hold a
 frequent phrase are given up.
 
-Most suffixes never move. Two passes over the texts first count words and pairs, and a
-suffix ends where a pair is rare. Tasks know frequent words and pairs by tables of
-bits of a fixed size; a wrong bit costs time and changes no count.
+Most suffixes never move. Two passes over the texts first count words, then pairs and
+triples of frequent words by their hashes, and a suffix ends where these get rare. Tasks
+know what is frequent by tables of bits of a fixed size; a wrong bit costs time and
+changes no count.
 
 Words are compared by 64-bit hashes that differ between languages.
 """
@@ -23,13 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.llm.sides import sent_if_small, stored
-from haulstream.llm.text import byte_class, mix, pieces, split_words, text_slices
+from haulstream.llm.text import byte_class, mix, pieces, split_words, text_slices, windows_of
 from haulstream.workspace import checkpoint_root
 
 LONGEST = 5
-# Bits of a table of frequent words or pairs: 8 MB.
+# Bits of a table of frequent words or runs of words: 8 MB.
 TABLE_BITS = 1 << 26
-# Pairs that are more frequent have their suffixes spread by the fourth word as well.
+# Pairs that are more frequent have their suffixes spread by the third word as well.
 HOT_PAIR = 5_000_000
 # Rows that a task adds up or sorts at once.
 TASK_ROWS = 1 << 19
@@ -91,11 +92,6 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _pair_keys(words: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next one."""
-    return mix(words[:-1] * _STEP + words[1:])
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, ...]]]]:
     """For parts of the texts: word ids, whether the next word follows in the same piece, and a way to read language and word."""
     for batch in pieces(batches):
@@ -132,20 +128,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _as_rows(tally.rest(), names)
 
 
-def _frequent_pairs(texts: DataFrame, words: np.ndarray, least: int) -> DataFrame:
-    """``key, w1, w2, a`` of the pairs of frequent words that occur often enough."""
+def _frequent_runs(texts: DataFrame, words: np.ndarray, least: int) -> DataFrame:
+    """``key, a``: hashes of the pairs and triples of frequent words that occur often enough."""
     known = texts.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, names = Tally(), ["key", "w1", "w2", "a"]
+        tally = Tally()
         for ids, follows, _ in _texts(batches):
             frequent = _marked(known.value, ids)
-            at = np.flatnonzero(follows[:-1] & frequent[:-1] & frequent[1:])
-            yield from _as_rows(tally.add(_pair_keys(ids)[at], ids[at], ids[at + 1]), names)
-        yield from _as_rows(tally.rest(), names)
+            pair = follows[:-1] & frequent[:-1] & frequent[1:]
+            keys = [windows_of(ids, 2)[pair], windows_of(ids, 3)[pair[:-1] & pair[1:]]]
+            yield from _as_rows(tally.add(np.concatenate(keys)), ["key", "a"])
+        yield from _as_rows(tally.rest(), ["key", "a"])
 
-    found = texts.mapInArrow(count, "key long, w1 long, w2 long, a long")
-    return found.groupBy("key", "w1", "w2").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    return texts.mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
 def frequent_prefixes(words: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,44 +177,47 @@ def frequent_prefixes(words: np.ndarray, counts: np.ndarray, least: int) -> tupl
     return tuple(np.concatenate(each) for each in zip(*found))
 
 
-def _longer_phrases(texts: DataFrame, words: np.ndarray, pairs: np.ndarray, hot: np.ndarray, least: int) -> DataFrame:
-    """``words, a`` of the phrases of three words or more that occur often enough.
+def _frequent_phrases(texts: DataFrame, runs: np.ndarray, hot: np.ndarray, least: int) -> DataFrame:
+    """``words, a`` of the phrases of two words or more that occur often enough.
 
-    Suffixes are dealt by three leading words. Those that start with a hot pair are dealt
-    by four instead, and their first three words are counted on their own.
+    Suffixes are dealt by two leading words. Those that start with a hot pair are dealt by
+    three instead, and the pair is counted on its own.
     """
-    known = texts.sparkSession.sparkContext.broadcast((words, pairs, hot))
-    names = ["key", "shortest", *[f"w{k}" for k in range(1, LONGEST + 1)], "a"]
+    known = texts.sparkSession.sparkContext.broadcast((runs, hot))
+    names = ["shortest", *[f"w{k}" for k in range(1, LONGEST + 1)], "a"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for ids, follows, _ in _texts(batches):
-            frequent, keys = _marked(known.value[0], ids), _pair_keys(ids)
-            goes_on = np.zeros(len(ids) + LONGEST, bool)
-            goes_on[: len(keys)] = follows[:-1] & frequent[:-1] & frequent[1:] & _marked(known.value[1], keys)
-            at = np.flatnonzero(goes_on[:-1] & goes_on[1:])
-            held, inside = [ids[at], ids[at + 1], ids[at + 2]], np.ones(len(at), bool)
-            for k in range(3, LONGEST):
-                inside = inside & goes_on[at + k - 1]
+            pairs, pair, triple = windows_of(ids, 2), np.zeros(len(ids), bool), np.zeros(len(ids) + LONGEST, bool)
+            pair[:-1] = follows[:-1] & _marked(known.value[0], pairs)
+            triple[: max(len(ids) - 2, 0)] = pair[:-2] & pair[1:-1] & _marked(known.value[0], windows_of(ids, 3))
+            at = np.flatnonzero(pair)
+            held, inside = [ids[at], ids[at + 1]], np.ones(len(at), bool)
+            for k in range(2, LONGEST):
+                inside = inside & triple[at + k - 2]
                 held.append(np.where(inside, ids[np.minimum(at + k, len(ids) - 1)], np.uint64(0)))
-            rows = np.stack([np.full(len(at), 3, np.uint64), *held], 1)
-            common = _marked(known.value[2], keys[at])
+            rows = np.stack([np.full(len(at), 2, np.uint64), *held], 1)
+            common = _marked(known.value[1], pairs[at])
             if common.any():
-                deeper = rows[common & (rows[:, 4] != 0)]
-                deeper[:, 0] = 4
-                rows[common, 4:] = 0
+                deeper = rows[common & (rows[:, 3] != 0)]
+                deeper[:, 0] = 3
+                rows[common, 3:] = 0
                 rows = np.concatenate([rows, deeper])
             key = np.zeros(len(rows), np.uint64)
             for column in rows.T:
                 key = mix(key * _STEP + column)
-            yield from _as_rows(tally.add(key, *rows.T), names)
-        yield from _as_rows(tally.rest(), names)
+            yield from without_key(tally.add(key, *rows.T))
+        yield from without_key(tally.rest())
+
+    def without_key(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        return _as_rows((columns[1:] for columns in found), names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def count(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for shortest in (3, 4):
+            for shortest in (2, 3):
                 some = rows[rows[:, 0] == shortest]
                 at, lengths, totals = frequent_prefixes(some[:, 1:-1], some[:, -1], least)
                 at, lengths, totals = (each[lengths >= shortest] for each in (at, lengths, totals))
@@ -227,10 +226,10 @@ def _longer_phrases(texts: DataFrame, words: np.ndarray, pairs: np.ndarray, hot:
                 yield pa.RecordBatch.from_arrays([lists, pa.array(totals)], ["words", "a"])
 
         for batch in batches:
-            held.append(np.stack([column.to_numpy() for column in batch.columns[1:]], 1))
+            held.append(np.stack([column.to_numpy() for column in batch.columns], 1))
             if sum(map(len, held)) > TASK_ROWS:
                 rows = np.concatenate(held)
-                lead = np.c_[rows[:, :4], np.where(rows[:, 0] == 4, rows[:, 4], 0)]
+                lead = np.c_[rows[:, :3], np.where(rows[:, 0] == 3, rows[:, 3], 0)]
                 ends = np.flatnonzero((lead[1:] != lead[:-1]).any(1)) + 1
                 end = ends[-1] if len(ends) else 0
                 yield from count(rows[:end])
@@ -238,9 +237,9 @@ def _longer_phrases(texts: DataFrame, words: np.ndarray, pairs: np.ndarray, hot:
         if held:
             yield from count(np.concatenate(held))
 
-    lead = ["shortest", "w1", "w2", "w3", F.when(F.col("shortest") == 4, F.col("w4"))]
-    dealt = texts.mapInArrow(cut, ", ".join(f"{name} long" for name in names)).repartition(*lead).sortWithinPartitions(*lead)
-    return dealt.mapInArrow(sort, "words array<long>, a long")
+    found = texts.mapInArrow(cut, ", ".join(f"{name} long" for name in names)).groupBy(*names[:-1]).agg(F.sum("a").alias("a"))
+    lead = ["shortest", "w1", "w2", F.when(F.col("shortest") == 3, F.col("w3"))]
+    return found.repartition(*lead).sortWithinPartitions(*lead).mapInArrow(sort, "words array<long>, a long")
 
 
 def _score(a: Column, n: Column, first: Column, rest: Column) -> Column:
@@ -271,15 +270,14 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
     totals = words.groupBy("language").agg(F.sum("a").alias("n")).join(names, "language").checkpoint()
     words = words.where(F.col("a") >= least)
     word_bits = _bit_table(words.select("w1"))
-    pairs = stored(_frequent_pairs(texts, word_bits, least), "pairs")
-    pair_bits, hot = (_bit_table(some.select("key")) for some in (pairs, pairs.where(F.col("a") > HOT_PAIR)))
-    longer = stored(_longer_phrases(texts, word_bits, pair_bits, hot, least), "phrases")
+    runs = stored(_frequent_runs(texts, word_bits, least), "runs")
+    bits, hot = (_bit_table(some.select("key")) for some in (runs, runs.where(F.col("a") > HOT_PAIR)))
+    phrases = stored(_frequent_phrases(texts, bits, hot, least), "phrases")
 
-    phrases = pairs.select(F.array("w1", "w2").alias("words"), "a").union(longer)
     counts = phrases.union(words.select(F.array("w1"), "a"))
     # A phrase within a longer one of the same count is also within one that has a single word more.
     shorter = [F.slice("words", start, F.size("words") - 1) for start in (1, 2)]
-    inside = longer.select(F.explode(F.array(*shorter)).alias("words"), "a").distinct()
+    inside = phrases.where(F.size("words") > 2).select(F.explode(F.array(*shorter)).alias("words"), "a").distinct()
     cuts = phrases.join(inside, ["words", "a"], "left_anti").select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     cuts = cuts.withColumn("first", F.slice("words", 1, F.col("k"))).withColumn("rest", F.slice("words", F.col("k") + 1, LONGEST))
     cuts = cuts.join(counts.toDF("first", "l"), "first").join(counts.toDF("rest", "r"), "rest")
