@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from haulstream.llm import text
-from haulstream.llm.ranges import range_of
 from haulstream.llm.sides import sent_if_small, stored
 from haulstream.workspace import checkpoint_root
 
@@ -123,10 +122,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"block": pa.array([block], pa.int32()), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
 
-def _score(rows: DataFrame, column: str, model: DataFrame) -> DataFrame:
-    """``rows`` with ``perplexity`` in place of ``block``, their last column, whose probabilities ``model`` holds."""
-    width, at = len(rows.columns) - 1, rows.columns.index(column)
-    schema = StructType([*rows.schema.fields[:-1], StructField("perplexity", DoubleType())])
+def _score(rows: DataFrame, column: str, model: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``rows`` with ``perplexity``; ``model`` has the probabilities for each ``block``, their last column."""
+    at, kept = rows.columns.index(column), [rows.columns.index(name) for name in keep]
+    schema = StructType([*[rows.schema.fields[k] for k in kept], StructField("perplexity", DoubleType())])
 
     def score(packed: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["gram"].to_numpy())
@@ -139,28 +138,30 @@ def _score(rows: DataFrame, column: str, model: DataFrame) -> DataFrame:
                     found, sizes = _grams(data, offsets)
                     total = np.concatenate([[0], np.cumsum(logs[np.searchsorted(grams, found)])]) if len(found) else np.zeros(1)
                     means.append(np.diff(total[offsets]) / np.maximum(sizes, 1))
-                out.append(pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(np.exp(-np.concatenate(means)))], schema.names))
+                out.append(pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], pa.array(np.exp(-np.concatenate(means)))], schema.names))
         return pa.Table.from_batches(out) if out else to_arrow_schema(schema).empty_table()
 
     packed = rows.mapInArrow(_pack, "block int, rows binary")
     return packed.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(score, schema)
 
 
-def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "text", language: str = "lang") -> DataFrame:
+def classify(
+    docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "text", language: str = "lang", keep: list[str] | None = None
+) -> DataFrame:
     """``docs`` with ``perplexity``, ``limit`` and ``good``: whether the text reads like trusted text of its language.
 
     The model learns from the texts whose ``trusted`` column is true. A null or
     empty text has a perplexity of 1 and is good. A language without trusted
     documents, or a null one, takes the limit of all trusted documents; without any,
-    all documents are good. ``key`` only serves to put rows into blocks, and may
-    repeat or be null.
+    all documents are good. ``key`` only serves to put rows into blocks, of any type; it
+    may repeat or be null. ``keep`` names the columns to return, all by default.
     """
     checkpoint_root(docs.sparkSession)
     names = docs.columns
     frame = text.numbered(docs)
     at, flag, group, place = (names.index(name) for name in (column, trusted, language, key))
     chars = frame.agg(F.sum(F.length(f"c{at}"))).first()[0] or 0
-    block = range_of(frame, F.coalesce(F.col(f"c{place}").cast("long"), F.lit(0)), int(chars // BLOCK_CHARS + 1))
+    block = F.pmod(F.xxhash64(f"c{place}", f"c{at}"), F.lit(chars // BLOCK_CHARS + 1))
     frame = frame.withColumn("block", block.cast("int"))
 
     sure = F.coalesce(F.col(f"c{flag}").cast("boolean"), F.lit(False))
@@ -172,13 +173,17 @@ def classify(docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "
     model = used.select("block", "gram").join(_probabilities(grams), "gram")
     model = stored(model.select("block", "gram", F.col("p").cast("float").alias("p")).sortWithinPartitions("block", "gram"), "model")
 
+    kept = [names.index(name) for name in (names if keep is None else keep)]
+    used = dict.fromkeys(f"c{k}" for k in [*kept, flag, group])
+    # The trusted rows set the limits for all, so each text is scored once and the result written.
+    scored = stored(_score(frame, f"c{at}", model, list(used)), "perplexities")
     limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * (1 + MARGIN / F.sqrt(F.count("perplexity")))
-    examples = frame.where(sure).select(F.col(f"c{group}").alias("language"), F.col(f"c{at}").alias("text"), "block")
-    examples = _score(examples, "text", model).select("language", "perplexity").checkpoint()
+    examples = scored.where(sure).withColumnRenamed(f"c{group}", "language")
     whole = examples.agg(limit).first()[0]
     limits = examples.where("language is not null").groupBy("language").agg(limit.alias("limit"))
 
-    joined = _score(frame, f"c{at}", model).join(sent_if_small(limits), F.col(f"c{group}") == F.col("language"), "left")
+    joined = scored.join(sent_if_small(limits), F.col(f"c{group}") == F.col("language"), "left")
     most = F.coalesce("limit", F.lit(whole).cast("double"))
     good = F.coalesce(F.col("perplexity") <= most, F.lit(True))
-    return joined.select(*[f"c{k}" for k in range(len(names))], "perplexity", most, good).toDF(*names, "perplexity", "limit", "good")
+    out = [names[k] for k in kept]
+    return joined.select(*[f"c{k}" for k in kept], "perplexity", most, good).toDF(*out, "perplexity", "limit", "good")

@@ -89,7 +89,7 @@ def fluent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled as good, its language's limit and the verdict."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     known = with_label(docs.select("doc_id", "lang", "text"), labels, "quality", "left")
-    return fluency.classify(known, "quality").select("doc_id", "lang", "perplexity", "limit", "good")
+    return fluency.classify(known, "quality", keep=["doc_id", "lang"])
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 # Rows whose results a task holds at once, however many Spark sends together.
 PIECE_ROWS = 1000
 # Bytes of text handled at once; a longer document forms a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 

@@ -120,35 +120,17 @@ def _sentences(value: str) -> Iterator[list[str]]:
             yield words[k : k + SENTENCE_WORDS]
 
 
-def _without_copies(rows: DataFrame) -> DataFrame:
-    """One of the documents with a label that have the same smallest hash of three words.
-
-    Many copies of one text would otherwise make all its words look telling.
-    """
-
-    def least(texts: pa.Array) -> list[pa.Array]:
-        found = []
-        for _, _, data, offsets in text.text_slices(texts):
-            words = text.split_words(data, offsets, text.ALPHANUMERIC)
-            hashes = words.hashes()
-            for a, b in zip(words.first[:-1], words.first[1:]):
-                found.append(int(text.windows_of(hashes[a:b], min(3, b - a)).min().view(np.int64)) if b > a else 0)
-        return [pa.array(found, pa.int64())]
-
-    keyed = text.map_text(rows, "text", least, "least long")
-    return keyed.groupBy("least", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
-
-
 def train(labelled: DataFrame, column: str = "text", label: str = "toxic") -> Field:
     """Learn the field from documents with a label of 0 or 1; rows with any other label are left out.
 
-    Feature counts cover all labelled rows. The field itself is fitted to at most
+    Feature counts cover all labelled rows, equal texts once for each label. The field itself is fitted to at most
     twice ``TRAINING_SENTENCES`` sentences, chosen by a hash, about half of them with
     marked words. Without toxic documents nothing is toxic.
     """
     rows = labelled.select(F.coalesce(column, F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic"))
     checkpoint_root(labelled.sparkSession)
-    rows = _without_copies(rows.where("toxic in (0, 1)")).checkpoint()
+    # Many copies of one text would make all its words look telling.
+    rows = rows.where("toxic in (0, 1)").distinct().checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
