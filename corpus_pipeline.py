@@ -13,21 +13,36 @@ from haulstream.llm import fluency, phrase_index, piece_bpe, queries, similar_se
 from haulstream.workspace import work_dir
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added while a column has it."""
+    while name.lower() in [column.lower() for column in docs.columns]:
+        name += "_"
+    return name
+
+
+def keep_where(judged: DataFrame, docs: DataFrame, added: list[str], condition: str) -> DataFrame:
+    """Rows of ``judged`` that meet a condition on ``verdict``, one of the columns ``added`` after those of ``docs``; only these are returned."""
+    places = [f"c{k}" for k in range(len(docs.columns))]
+    named = judged.toDF(*places, *added)
+    return named.where(condition).select(*places).toDF(*docs.columns)
+
+
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labelled as good in their language.
 
     Null and empty texts are kept, and so are all documents if none is labelled.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    judged = fluency.classify(queries.with_label(docs, labels, "quality", "left", "is_quality_label"), "is_quality_label")
-    return judged.where(F.col(judged.columns[-1])).select(*docs.columns)
+    known = unused_name(docs, "trusted")
+    judged = fluency.classify(queries.with_label(docs, labels, "quality", "left", known), known, keep=docs.columns)
+    return keep_where(judged, docs, ["perplexity", "limit", "verdict"], "verdict")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose chance of being toxic is below 0.7; null and empty texts are kept."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~queries.held_out())
     field = toxic_spans.train(queries.with_label(docs.select("doc_id", "text"), labels, "toxic", "inner"))
-    return toxic_spans.score(docs, field).where("score < 0.7").select(*docs.columns)
+    return keep_where(toxic_spans.score(docs, field), docs, ["verdict", "spans"], "verdict < 0.7")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +51,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts without words have no duplicates and are all kept; of rows that are equal
     in every column one is kept.
     """
-    key = F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
-    keyed = docs.withColumn("duplicate_key", key)
-    classes = similar_sets.near_duplicate_classes(keyed, key="duplicate_key")
-    first = classes.where("key = component").select(F.col("key").alias("duplicate_key")).distinct()
-    return keyed.join(first, "duplicate_key").dropDuplicates(["duplicate_key"]).select(*docs.columns)
+    key = unused_name(docs, "duplicate_key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(*docs.columns).alias("row")))
+    classes = similar_sets.near_duplicate_classes(keyed, key=key)
+    first = classes.where("key = component").select(F.col("key").alias(key)).distinct()
+    return keyed.join(first, key).dropDuplicates([key]).select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
