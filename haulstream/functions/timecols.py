@@ -49,5 +49,11 @@ def utc_hour_start(ms: Column) -> Column:
     return F.when(_on_calendar(ms), F.timestamp_millis(truncate_ms(ms, MS_PER_HOUR)))
 
 
+def utc_minute_start(minute: Column) -> Column:
+    """Start of a minute counted from the epoch; null beyond the calendar's years."""
+    inside = minute.between(F.lit(-62_135_596_800_000 // MS_PER_MINUTE), F.lit(253_402_300_799_999 // MS_PER_MINUTE))
+    return F.when(inside, F.timestamp_millis(F.when(inside, minute) * F.lit(MS_PER_MINUTE)))
+
+
 def utc_hour_of_day(ms: Column) -> Column:
     return (F.pmod(ms, F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")

@@ -44,6 +44,7 @@ from haulstream.operators.tagging import split_by_type, tag_both_feeds, tag_reco
 from haulstream.operators.windows import assign_window, window_bounds
 from haulstream.plans import upsert
 from haulstream.plans.frames import continue_frames, keep_frames
+from haulstream.plans.snapshots import Snapshots
 from haulstream.plans.fleet import (
     encode_driver_stats,
     encode_joined,
@@ -536,9 +537,10 @@ def continue_driver_stats(spark: SparkSession, table: str, kept: str, joined: Da
     joined = joined.select(*dict.fromkeys([*JOINED_ORDER, *STAT_COLUMNS])).checkpoint(eager=True)
     count = joined.count()
     if count:
-        stats, rest = continue_frames(joined, count, kept, run, settings)
-        upsert_driver_stats(spark, table, stats)
-        keep_frames(rest, kept, run)
+        left = Snapshots(kept)
+        frames = continue_frames(joined, count, left, run, settings)
+        upsert_driver_stats(spark, table, frames.stats)
+        keep_frames(frames, left, run)
 
 
 def driver_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

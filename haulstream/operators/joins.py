@@ -114,18 +114,21 @@ def match_readings(
 
     t = F.col(time_col)
 
-    def candidate(r: Column, distance: Column) -> Column:
+    def candidate(r: Column, later: Column, earlier: Column) -> Column:
+        d = F.try_subtract(later, earlier)
+        # Times at opposite ends of BIGINT are further apart than it can tell.
+        beyond = F.when(r.isNotNull() & d.isNull(), later.cast("decimal(20,0)") - earlier)
         return F.when(
             r.isNotNull(),
-            F.struct(distance.alias("d"), *[r[c].alias(c) for c in arrival], r.alias("r")),
+            F.struct(F.coalesce(beyond, F.lit(0)).alias("beyond"), d.alias("d"), *[r[c].alias(c) for c in arrival], r.alias("r")),
         )
 
     before = F.col("_prev.r")
     if direction == "nearest":
         after = F.when(F.col("_prev").isNull(), F.col("_first")).otherwise(F.col("_prev.next"))
-        best = F.least(candidate(before, t - before["time"]), candidate(after, after["time"] - t))
+        best = F.least(candidate(before, t, before["time"]), candidate(after, after["time"], t))
     else:
-        best = candidate(before, t - before["time"])
+        best = candidate(before, t, before["time"])
     chosen = best["r"]
     if max_gap is not None:
         chosen = F.when(best["d"] <= F.lit(max_gap), chosen)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.flags import violation
-from haulstream.functions.timecols import MS_PER_MINUTE, truncate_ms, utc_hour_of_day
+from haulstream.functions.timecols import MS_PER_MINUTE, floor_div, utc_hour_of_day, utc_minute_start
 from haulstream.settings import DEFAULT, JobSettings
 from haulstream.workspace import checkpoint_root
 
@@ -80,7 +80,7 @@ def violation_risk(joined: DataFrame, model_path: str | None = None, settings: J
 
 def minute_means(traffic: DataFrame) -> DataFrame:
     """Mean congestion per route and event-time minute."""
-    return traffic.groupBy("route_id", truncate_ms(F.col("event_time"), MS_PER_MINUTE).alias("minute_ms")).agg(
+    return traffic.groupBy("route_id", floor_div(F.col("event_time"), MS_PER_MINUTE).alias("minute")).agg(
         F.avg("congestion_level").alias("actual"), F.count(F.lit(1)).alias("readings")
     )
 
@@ -96,26 +96,27 @@ def congestion_forecast(traffic: DataFrame, test_share: float = 0.2) -> DataFram
     forecast minute is used. Per route, minutes are few (bounded by the time
     span, not the data volume), so the lag window per route is small.
     The regression is fitted on cells before the test period. The per-minute
-    cells are checkpointed, as they are read several times.
+    cells are checkpointed, as they are read several times. Without cells to learn from,
+    the forecast is the route's latest earlier minute. Minutes beyond the calendar have a
+    null start.
     """
     checkpoint_root(traffic.sparkSession)
     cells = minute_means(traffic).checkpoint(eager=True)
-    span = cells.agg(F.min("minute_ms").alias("lo"), F.max("minute_ms").alias("hi")).first()
+    span = cells.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
     if span is None or span["lo"] is None:
         return cells.select(
-            "route_id", F.timestamp_millis("minute_ms").alias("minute_start"), "actual",
+            "route_id", utc_minute_start(F.col("minute")).alias("minute_start"), "actual",
             F.lit(None).cast("double").alias("baseline"), F.lit(None).cast("double").alias("forecast"),
         )
     lo, hi = int(span["lo"]), int(span["hi"])
-    minutes = (hi - lo) // MS_PER_MINUTE + 1
-    test_from = lo + int(round(minutes * (1 - test_share))) * MS_PER_MINUTE
+    test_from = lo + int(round((hi - lo + 1) * (1 - test_share)))
 
-    w = Window.partitionBy("route_id").orderBy("minute_ms")
+    w = Window.partitionBy("route_id").orderBy("minute")
     feats = cells
     lag_cols, gap_cols = [], []
     for k in range(1, FORECAST_LAGS + 1):
         feats = feats.withColumn(f"lag{k}", F.lag("actual", k).over(w)).withColumn(
-            f"gap{k}", ((F.col("minute_ms") - F.lag("minute_ms", k).over(w)) / F.lit(MS_PER_MINUTE)).cast("double")
+            f"gap{k}", (F.col("minute") - F.lag("minute", k).over(w)).cast("double")
         )
         lag_cols.append(f"lag{k}")
         gap_cols.append(f"gap{k}")
@@ -127,15 +128,18 @@ def congestion_forecast(traffic: DataFrame, test_share: float = 0.2) -> DataFram
     feats = feats.withColumn("mean_lags", sum(F.col(c) for c in lag_cols) / F.lit(float(FORECAST_LAGS)))
     usable = feats.filter(F.col("lag1").isNotNull())
     assembler = VectorAssembler(inputCols=[*lag_cols, "mean_lags", *gap_cols], outputCol="features")
-    train = assembler.transform(usable.filter(F.col("minute_ms") < F.lit(test_from)))
+    test = feats.filter(F.col("minute") >= F.lit(test_from))
+    start = utc_minute_start(F.col("minute")).alias("minute_start")
+    train = assembler.transform(usable.filter(F.col("minute") < F.lit(test_from)))
+    if train.isEmpty():
+        return test.select("route_id", start, "actual", "baseline", F.col("baseline").alias("forecast"))
     model = LinearRegression(featuresCol="features", labelCol="actual", regParam=0.01, elasticNetParam=0.0,
                              loss="huber").fit(train)
-    test = feats.filter(F.col("minute_ms") >= F.lit(test_from))
     predicted = model.transform(assembler.setHandleInvalid("keep").transform(test.na.fill(0.0, subset=[
         *lag_cols, *gap_cols, "mean_lags"])))
     forecast = F.when(F.col("lag1").isNull(), F.lit(None).cast("double")).otherwise(F.col("prediction"))
     return predicted.select(
-        "route_id", F.timestamp_millis("minute_ms").alias("minute_start"), "actual", "baseline",
+        "route_id", start, "actual", "baseline",
         forecast.alias("forecast"),
     )
 

@@ -88,9 +88,10 @@ def rejects_by_day(truck_feed: DataFrame, traffic_feed: DataFrame, lines: DataFr
 
 
 def lag_rows(accepted: DataFrame, source: str) -> DataFrame:
+    """Each record's delay on its way, the largest BIGINT if it is beyond that."""
     return accepted.select(
         F.lit(source).alias("source"), *RECORD_KEY, "route_id", "event_time", "arrival_ms",
-        (F.col("arrival_ms") - F.col("event_time")).alias("lag_ms"),
+        F.coalesce(F.try_subtract("arrival_ms", "event_time"), F.lit((1 << 63) - 1)).alias("lag_ms"),
     )
 
 

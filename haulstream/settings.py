@@ -23,10 +23,9 @@ class JobSettings:
     traffic_topic: str = "trucking_data_traffic"
     joined_topic: str = "trucking_data_joined"
     stats_topic: str = "trucking_data_driverstats"
-    # How long a streaming window stays open after the newest arrival seen.
-    watermark_delay: str = "1 minute"
-    # Buckets a hot (window, route) group is spread over in streaming state.
-    state_salt_buckets: int = 8
+    # Partitions of the two topics. A streaming window stays open until so many have been heard of.
+    truck_partitions: int = 1
+    traffic_partitions: int = 1
     # Buckets a hot (window, route) group of the join is spread over; collapsed
     # readings are copied to each bucket.
     join_salt_buckets: int = 4

@@ -1,31 +1,14 @@
 """The fleet job as a continuous stream.
 
-Plan of the streaming query:
-
-1. each topic is decoded as it arrives (rejects are left out here; the
-   ingest jobs quarantine them) and given its arrival window;
-2. each source is watermarked on its *window end*, so the watermark closes a
-   window only once no record of either topic can still fall into it; the
-   union takes the minimum of both watermarks, so the slower topic holds
-   windows open;
-3. replayed copies of a record share its arrival window, so they end up in
-   the same closed group and are removed by the batch join below; a copy
-   arriving after its window closed is dropped as late. No separate
-   de-duplication state is kept;
-4. rows are buffered in Spark's state store per (window, route, salt) with
-   ``collect_list`` in append mode, so each group is emitted exactly once,
-   when its window has closed. The salt spreads a hot route's rows over
-   several state rows;
-5. ``foreachBatch`` receives the closed groups, unnests them and runs the same
-   distributed nearest-reading join as the batch job, then the sliding
-   statistics, carrying the last ``frame_size - 1`` joined rows and the row
-   count across batches in a small table stored per batch id.
-
-Every write of batch ``b`` overwrites a folder named for ``b``, and the carried
-state of ``b`` is read from the newest state below ``b``, so a retried batch
-gives the same rows and a restart from the checkpoint neither skips nor
-repeats output. Rows arriving for a closed window are dropped by the
-watermark and counted in the query progress (``numRowsDroppedByWatermark``).
+Both topics are read as one stream of records, decoded as they arrive. ``OpenWindows``
+keeps them until no partition of either topic can add to their arrival window. The windows
+that a micro-batch completes then go through the same distributed join and sliding
+statistics as in the batch job, which also removes replayed copies. The last
+``frame_size - 1`` joined rows and the row count are carried on for the next frames.
+
+Every write of batch ``b`` overwrites a folder named for ``b``, and ``b`` only reads state
+that batches below ``b`` left. A retried batch thus gives the same rows, and a restart from
+the checkpoint neither skips nor repeats output.
 """
 
 from __future__ import annotations
@@ -38,51 +21,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulstream.functions.codec import accepts, typed_fields
 from haulstream.functions.flags import violation
-from haulstream.functions.timecols import epoch_ms, window_index
+from haulstream.functions.timecols import epoch_ms
 from haulstream.operators.joins import nearest_traffic_join
+from haulstream.operators.stats import driver_stats
 from haulstream.plans.fleet import encode_driver_stats, encode_joined
 from haulstream.plans.frames import continue_frames, keep_frames
-from haulstream.schemas import JOINED_COLUMNS, TRAFFIC_FIELDS, TRUCK_FIELDS
+from haulstream.plans.snapshots import Snapshots
+from haulstream.plans.upsert import read_table
+from haulstream.schemas import JOINED_COLUMNS, RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 from haulstream.sources.sinks import Publisher
-
-TRUCK_ITEM = ["topic_partition", "record_offset", "arrival_ms", *[n for n, _ in TRUCK_FIELDS]]
-READING_ITEM = ["topic_partition", "record_offset", "arrival_ms", *[n for n, _ in TRAFFIC_FIELDS]]
+from haulstream.streaming.open_windows import SLOTS, OpenWindows
 
 ALERT_CONGESTION = 60
+OUTPUTS = ("joined_rows", "joined", "driverstats", "driverstats_rows", "window_stats", "alerts")
 
 
-def decoded_stream(feed: DataFrame, fields: list[tuple[str, str]], settings: JobSettings = DEFAULT) -> DataFrame:
-    """Accepted records of one topic stream with ``win`` and ``win_end``, watermarked on ``win_end``."""
-    value = F.col("value")
-    decoded = feed.filter(accepts(value, fields, settings.sep)).select(
-        "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
-        *typed_fields(value, fields, settings.sep),
-    )
-    win = window_index(F.col("arrival_ms"), settings.window_ms)
-    windowed = decoded.withColumn("win", win).withColumn(
-        "win_end", F.timestamp_millis((F.col("win") + F.lit(1)) * F.lit(settings.window_ms))
-    )
-    return windowed.withWatermark("win_end", settings.watermark_delay)
+def decoded_stream(feed: DataFrame, source: str, fields: list[tuple[str, str]], settings: JobSettings = DEFAULT) -> DataFrame:
+    """All records of one topic with whether they decode, and their fields if so."""
+    good = accepts(F.col("value"), fields, settings.sep)
+    # Fields are read from accepted lines only.
+    rows = feed.select(*RECORD_KEY, epoch_ms(F.col("arrival_ts")).alias("arrival_ms"), good.alias("accepted"), F.when(good, F.col("value")).alias("line"))
+    return rows.select(F.lit(source).alias("source"), *RECORD_KEY, "arrival_ms", "accepted", *typed_fields(F.col("line"), fields, settings.sep))
 
 
-def closed_route_groups(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Per (window, route, salt), both sides' rows, emitted once the window has closed."""
-    trucks = decoded_stream(truck_feed, TRUCK_FIELDS, settings)
-    readings = decoded_stream(traffic_feed, TRAFFIC_FIELDS, settings)
-    salt = F.pmod(F.xxhash64("topic_partition", "record_offset"), F.lit(settings.state_salt_buckets)).cast("int")
-    truck_rows = trucks.select(
-        "win_end", "win", "route_id", salt.alias("salt"),
-        F.struct(*TRUCK_ITEM).alias("truck"), F.lit(None).cast(readings.select(F.struct(*READING_ITEM)).schema[0].dataType).alias("reading"),
-    )
-    reading_rows = readings.select(
-        "win_end", "win", "route_id", salt.alias("salt"),
-        F.lit(None).cast(truck_rows.schema["truck"].dataType).alias("truck"), F.struct(*READING_ITEM).alias("reading"),
-    )
-    both = truck_rows.unionByName(reading_rows)
-    return both.groupBy("win_end", "win", "route_id", "salt").agg(
-        F.collect_list("truck").alias("trucks"), F.collect_list("reading").alias("readings")
-    )
+def both_topics(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    trucks = decoded_stream(truck_feed, "truck", TRUCK_FIELDS, settings)
+    return trucks.unionByName(decoded_stream(traffic_feed, "traffic", TRAFFIC_FIELDS, settings), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -92,8 +57,12 @@ class StreamPaths:
     output: str
 
     @property
-    def state(self) -> str:
-        return f"{self.output}/_frame_state"
+    def frames(self) -> Snapshots:
+        return Snapshots(f"{self.output}/_frames", SLOTS)
+
+    def windows(self, settings: JobSettings = DEFAULT) -> OpenWindows:
+        partitions = {"truck": settings.truck_partitions, "traffic": settings.traffic_partitions}
+        return OpenWindows(f"{self.output}/_windows", settings.window_ms, partitions)
 
     def out(self, name: str) -> str:
         return f"{self.output}/{name}"
@@ -103,23 +72,18 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,
-                           outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "alerts"),
-                           publish: Publisher | None = None) -> None:
-    """Join the closed windows of one micro-batch and write every output for ``batch_id``.
+def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,
+                           outputs: tuple[str, ...] = OUTPUTS, publish: Publisher | None = None) -> None:
+    """Join the records of complete windows and write every output for ``batch_id``.
 
     ``publish`` also receives the lines of both outputs, with the topic names of the
     settings. A retried batch publishes its lines again.
     """
-    spark = groups.sparkSession
-    # Both sides read the groups; without this the stateful stage would run for each.
-    groups = groups.persist()
-    trucks = groups.select("win", F.explode("trucks").alias("t")).select("win", "t.*")
-    readings = groups.select("win", F.explode("readings").alias("r")).select("win", "r.*")
+    trucks = records.where("source = 'truck'").drop("source", "congestion_level")
+    readings = records.where("source = 'traffic'").select(*RECORD_KEY, "arrival_ms", "win", "event_time", "route_id", "congestion_level")
     joined = nearest_traffic_join(trucks, readings, settings, distinct_trucks=True).select(
         "win", "arrival_ms", "topic_partition", "record_offset", *JOINED_COLUMNS
     ).checkpoint(eager=True)
-    groups.unpersist()
     count = joined.count()
 
     if "joined_rows" in outputs:
@@ -134,18 +98,29 @@ def process_closed_windows(groups: DataFrame, batch_id: int, paths: StreamPaths,
         ).select("topic_partition", "record_offset", "win", "driver_id", "truck_id", "route_id", "event_type",
                  "speed", "congestion_level")
         alerts.write.mode("overwrite").parquet(_batch_folder(paths.out("alerts"), batch_id))
+    if "window_stats" in outputs:
+        driver_stats(joined, ["win", "driver_id"], settings, "events").write.mode("overwrite").parquet(
+            _batch_folder(paths.out("window_stats"), batch_id))
     if not count:
         return
-    stats, kept = continue_frames(joined, count, paths.state, batch_id, settings)
+    frames = continue_frames(joined, count, paths.frames, batch_id, settings)
     if publish:
         publish(encode_joined(joined, settings), settings.joined_topic)
-        publish(encode_driver_stats(stats, settings), settings.stats_topic)
+        publish(encode_driver_stats(frames.stats, settings), settings.stats_topic)
     if "driverstats_rows" in outputs:
-        stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
+        frames.stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
     if "driverstats" in outputs:
-        encode_driver_stats(stats, settings).write.mode("overwrite").text(
+        encode_driver_stats(frames.stats, settings).write.mode("overwrite").text(
             _batch_folder(paths.out("driverstats"), batch_id))
-    keep_frames(kept, paths.state, batch_id)
+    keep_frames(frames, paths.frames, batch_id)
+
+
+def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,
+                  outputs: tuple[str, ...] = OUTPUTS, publish: Publisher | None = None) -> None:
+    """Store the records of one micro-batch and process the windows that they complete."""
+    records = paths.windows(settings).add(batch, batch_id)
+    if records is not None:
+        process_closed_windows(records, batch_id, paths, settings, outputs, publish)
 
 
 def start_fleet_stream(
@@ -154,14 +129,15 @@ def start_fleet_stream(
     paths: StreamPaths,
     settings: JobSettings = DEFAULT,
     trigger: dict | None = None,
-    outputs: tuple[str, ...] = ("joined_rows", "joined", "driverstats", "driverstats_rows", "alerts"),
+    outputs: tuple[str, ...] = OUTPUTS,
     query_name: str | None = None,
     publish: Publisher | None = None,
 ) -> StreamingQuery:
     """Start the streaming job over two feed-shaped streams (Kafka or files)."""
-    groups = closed_route_groups(truck_feed, traffic_feed, settings)
-    writer = groups.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint).foreachBatch(
-        lambda df, batch_id: process_closed_windows(df, batch_id, paths, settings, outputs, publish)
+    if read_table(truck_feed.sparkSession, paths.out("_ended")) is not None:
+        raise ValueError("this stream has been ended; start one with new folders")
+    writer = both_topics(truck_feed, traffic_feed, settings).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(
+        lambda df, batch_id: process_batch(df, batch_id, paths, settings, outputs, publish)
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -169,14 +145,19 @@ def start_fleet_stream(
     return writer.start()
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped as late, summed over the query's recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+def end_fleet_stream(spark: SparkSession, paths: StreamPaths, settings: JobSettings = DEFAULT,
+                     outputs: tuple[str, ...] = OUTPUTS, publish: Publisher | None = None) -> None:
+    """Process the windows that are still open, once both topics have ended; the stream can't go on afterwards."""
+    last = 1 << 40
+    records = paths.windows(settings).close_all(spark, last)
+    if records is not None:
+        process_closed_windows(records, last, paths, settings, outputs, publish)
+    spark.range(1).write.mode("overwrite").parquet(paths.out("_ended"))
+
+
+def late_records(spark: SparkSession, paths: StreamPaths, settings: JobSettings = DEFAULT) -> int:
+    """Records that arrived for a window that had closed, copies counted once."""
+    return int(paths.windows(settings).counts(spark).agg(F.sum("late_rows")).first()[0] or 0)
 
 
 def read_output(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:

@@ -1,129 +1,55 @@
-"""Smaller streaming jobs: per-minute route congestion and a late-row audit."""
+"""Smaller streaming jobs: per-minute route congestion, and ingest of one topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulstream.functions.codec import accepts, typed_fields
-from haulstream.functions.timecols import MS_PER_MINUTE, epoch_ms, window_index
-from haulstream.plans.upsert import read_table
-from haulstream.schemas import TRAFFIC_FIELDS, TRUCK_FIELDS
+from haulstream.functions.timecols import MS_PER_MINUTE, ms_to_timestamp
+from haulstream.operators.ingest import decode_accepted, decode_feed
+from haulstream.schemas import RECORD_KEY, TRAFFIC_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
+from haulstream.streaming.fleet_stream import StreamPaths, decoded_stream
+from haulstream.streaming.open_windows import OpenWindows
 
-def route_congestion_stream(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    """Per route and arrival minute: readings, mean and maximum congestion, emitted when the minute closes.
 
-    The watermark is kept on the end of each record's minute, so the
-    de-duplication of replayed records and the aggregation drop exactly the
-    same late rows: those of minutes that have already closed. Aggregation
-    state lives in the state store of the checkpoint.
-    """
-    value = F.col("value")
-    decoded = traffic_feed.filter(accepts(value, TRAFFIC_FIELDS, settings.sep)).select(
-        "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
-        *typed_fields(value, TRAFFIC_FIELDS, settings.sep),
-    )
-    minute = window_index(F.col("arrival_ms"), MS_PER_MINUTE)
-    timed = decoded.withColumn("minute_end", F.timestamp_millis((minute + F.lit(1)) * F.lit(MS_PER_MINUTE)))
-    unique = timed.withWatermark("minute_end", settings.watermark_delay).dropDuplicatesWithinWatermark(
-        ["topic_partition", "record_offset"]
-    )
-    agg = unique.groupBy("minute_end", "route_id").agg(
+def _minutes(paths: StreamPaths, settings: JobSettings) -> OpenWindows:
+    return OpenWindows(f"{paths.output}/_minutes", MS_PER_MINUTE, {"traffic": settings.traffic_partitions})
+
+
+def _write_congestion(readings: DataFrame | None, batch_id: int, paths: StreamPaths) -> None:
+    """Per route and complete arrival minute: readings, mean and maximum congestion."""
+    if readings is None:
+        return
+    unique = readings.select(*RECORD_KEY, "win", "route_id", "congestion_level").distinct()
+    minutes = unique.groupBy("route_id", "win").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("congestion_level").alias("avg_congestion"),
         F.max("congestion_level").alias("max_congestion"),
     )
-    minute_start = F.timestamp_millis(F.unix_millis("minute_end") - F.lit(MS_PER_MINUTE))
-    return agg.select("route_id", minute_start.alias("minute_start"), "readings", "avg_congestion",
-                      "max_congestion")
-
-
-def start_route_congestion(traffic_feed: DataFrame, output: str, checkpoint: str,
-                           settings: JobSettings = DEFAULT, trigger: dict | None = None) -> StreamingQuery:
-    """Write closed minutes to a Parquet folder; the file sink is exactly-once with its checkpoint."""
-    return (
-        route_congestion_stream(traffic_feed, settings)
-        .writeStream.outputMode("append").format("parquet")
-        .option("path", output).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def _tag(feed: DataFrame, source: str, fields: list[tuple[str, str]], settings: JobSettings) -> DataFrame:
-    decoded = feed.filter(accepts(F.col("value"), fields, settings.sep)).select(
-        "topic_partition", "record_offset", epoch_ms(F.col("arrival_ts")).alias("arrival_ms"))
-    return decoded.select(
-        F.lit(source).alias("source"), "topic_partition", "record_offset", "arrival_ms",
-        window_index(F.col("arrival_ms"), settings.window_ms).alias("win"),
-    )
-
-
-def _delay_ms(delay: str) -> int:
-    number, unit = delay.split()
-    scale = {"second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000, "hour": 3_600_000,
-             "hours": 3_600_000, "millisecond": 1, "milliseconds": 1}[unit]
-    return int(number) * scale
+    start = ms_to_timestamp(F.col("win") * F.lit(MS_PER_MINUTE)).alias("minute_start")
+    minutes.select("route_id", start, "readings", "avg_congestion", "max_congestion").write.mode("overwrite").parquet(
+        f"{paths.out('route_congestion')}/batch_id={batch_id}")
 
 
-def audit_late_rows(truck_feed: DataFrame, traffic_feed: DataFrame, output: str, checkpoint: str,
-                    settings: JobSettings = DEFAULT, trigger: dict | None = None) -> StreamingQuery:
-    """Count, per source and window, accepted rows in all and those arriving after their window closed.
-
-    A window closes, as in the streaming join, when its end is at or below the
-    watermark: the smaller of the two topics' newest window ends, less the
-    delay, as of the end of the previous micro-batch. The newest window end per
-    topic is stored per batch id next to the counts, so retries and restarts
-    apply the same watermark.
-    """
-    tagged = _tag(truck_feed, "truck", TRUCK_FIELDS, settings).unionByName(
-        _tag(traffic_feed, "traffic", TRAFFIC_FIELDS, settings)
-    )
-    delay = _delay_ms(settings.watermark_delay)
-    length = settings.window_ms
-    state_path = f"{output}/_newest"
-    counts_path = f"{output}/late"
-
+def start_route_congestion(traffic_feed: DataFrame, paths: StreamPaths, settings: JobSettings = DEFAULT,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Write each arrival minute's congestion once no topic partition can add to it."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = read_table(spark, state_path)
-        newest = {}
-        if state is not None:
-            earlier = state.filter(F.col("batch_id") < batch_id)
-            top = earlier.agg(F.max("batch_id")).first()[0]
-            if top is not None:
-                newest = {r["source"]: r["win_end_ms"] for r in earlier.filter(F.col("batch_id") == top).collect()}
-        watermark = None
-        if {"truck", "traffic"} <= newest.keys():
-            watermark = min(newest["truck"], newest["traffic"]) - delay
-        win_end = (F.col("win") + F.lit(1)) * F.lit(length)
-        per_window = batch.groupBy("source", "win").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(F.lit(watermark is not None) & (win_end <= F.lit(watermark if watermark is not None else 0)), 1)
-                  .otherwise(0)).cast("bigint").alias("late_rows"),
-        )
-        per_window.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-        seen = batch.groupBy("source").agg(F.max(win_end).alias("win_end_ms")).collect()
-        merged = dict(newest)
-        for r in seen:
-            merged[r["source"]] = max(merged.get(r["source"], r["win_end_ms"]), r["win_end_ms"])
-        rows = [(k, int(v)) for k, v in merged.items()]
-        spark.createDataFrame(rows, "source string, win_end_ms bigint").write.mode("overwrite").parquet(
-            f"{state_path}/batch_id={batch_id}")
+        _write_congestion(_minutes(paths, settings).add(batch, batch_id), batch_id, paths)
 
+    readings = decoded_stream(traffic_feed, "traffic", TRAFFIC_FIELDS, settings)
     return (
-        tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+        readings.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
         .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
-def late_row_counts(spark, output: str) -> DataFrame:
-    """Audit totals per source and window, over all batches written to ``output``."""
-    return spark.read.parquet(f"{output}/late").groupBy("source", "win").agg(
-        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
-    )
+def end_route_congestion(spark: SparkSession, paths: StreamPaths, settings: JobSettings = DEFAULT) -> None:
+    """Write the minutes that are still open, once the topic has ended."""
+    last = 1 << 40
+    _write_congestion(_minutes(paths, settings).close_all(spark, last), last, paths)
 
 
 def start_feed_ingest(feed: DataFrame, fields: list[tuple[str, str]], output: str, rejects: str, checkpoint: str,
@@ -136,10 +62,6 @@ def start_feed_ingest(feed: DataFrame, fields: list[tuple[str, str]], output: st
     batches. Each micro-batch overwrites the folders named for its batch id, so a
     retried batch or a restart from the checkpoint neither loses nor repeats records.
     """
-    from haulstream.operators.ingest import decode_accepted, decode_feed
-
-    key = ["topic_partition", "record_offset"]
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.distinct().persist()
@@ -151,15 +73,15 @@ def start_feed_ingest(feed: DataFrame, fields: list[tuple[str, str]], output: st
                 touched = touched | ((F.col("topic_partition") == partition) & F.col("record_offset").between(first, last))
             for folder in (output, rejects):
                 known = spark.read.schema("topic_partition int, record_offset bigint, batch_id bigint").parquet(folder)
-                known = known.filter((F.col("batch_id") < batch_id) & touched).select(*key)
+                known = known.filter((F.col("batch_id") < batch_id) & touched).select(*RECORD_KEY)
                 batch = fresh if folder == output else batch
-                batch = batch.join(known, key, "left_anti")
+                batch = batch.join(known, RECORD_KEY, "left_anti")
         else:
             batch = fresh
         decode_accepted(batch, fields, settings.sep).write.mode("overwrite").parquet(
             f"{output}/batch_id={batch_id}")
         decode_feed(batch, fields, settings.sep).filter(F.col("reason").isNotNull()).select(
-            *key, "arrival_ms", "reason", "value"
+            *RECORD_KEY, "arrival_ms", "reason", "value"
         ).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
         fresh.unpersist()
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from haulstream.operators.stats import sliding_driver_stats
+from haulstream.operators.stats import driver_stats, sliding_driver_stats
 from haulstream.plans.fleet import joined_rows
 from haulstream.schemas import FEED_SCHEMA
-from haulstream.settings import DEFAULT
-from haulstream.sources.feeds import read_feed
-from haulstream.streaming.fleet_stream import StreamPaths, process_closed_windows, read_output
+from haulstream.settings import DEFAULT, JobSettings
+from haulstream.streaming.fleet_stream import StreamPaths, both_topics, end_fleet_stream, process_batch, read_output
 from haulstream.streaming.runs import run_fleet_stream
 from haulstream.workspace import work_dir
 
@@ -39,13 +40,6 @@ def made_up_feeds(spark, n_trucks=600, n_readings=200, seed=3):
     return (spark.createDataFrame(trucks, FEED_SCHEMA), spark.createDataFrame(traffic, FEED_SCHEMA))
 
 
-def closing(spark, kind):
-    at = T0 + dt.timedelta(days=10)
-    ms = int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    line = f"{ms}|0|0|end|-1|end|0.0|0.0|0|Normal|0|0|0" if kind == "truck" else f"{ms}|-2|0"
-    return spark.createDataFrame([(-1, -1, at, None, line)], FEED_SCHEMA)
-
-
 def test_stream_with_restarts_equals_batch(spark):
     trucks, traffic = made_up_feeds(spark)
     base = work_dir(spark, "test_stream")
@@ -58,9 +52,8 @@ def test_stream_with_restarts_equals_batch(spark):
         run_fleet_stream(spark, truck_dir, traffic_dir, paths)
     # Replaying the first part again adds nothing: its windows are closed and its records seen.
     trucks.filter(F.col("arrival_ts") < F.lit(cut)).write.mode("append").parquet(truck_dir)
-    closing(spark, "truck").write.mode("append").parquet(truck_dir)
-    closing(spark, "traffic").write.mode("append").parquet(traffic_dir)
-    run_fleet_stream(spark, truck_dir, traffic_dir, paths)
+    assert run_fleet_stream(spark, truck_dir, traffic_dir, paths) == 0
+    end_fleet_stream(spark, paths)
 
     batch = joined_rows(trucks, traffic)
     got = read_output(spark, paths, "joined_rows")
@@ -71,29 +64,77 @@ def test_stream_with_restarts_equals_batch(spark):
     stats = sliding_driver_stats(batch)
     got_stats = read_output(spark, paths, "driverstats_rows")
     assert got_stats.exceptAll(stats).count() == 0 and stats.exceptAll(got_stats).count() == 0
+    by_window = driver_stats(batch, ["win", "driver_id"], events_col="events")
+    assert sorted(map(tuple, read_output(spark, paths, "window_stats").collect())) == sorted(map(tuple, by_window.collect()))
+    with pytest.raises(ValueError):
+        run_fleet_stream(spark, truck_dir, traffic_dir, paths)
+
+
+def test_lagging_partition_loses_nothing(spark):
+    """Partition 2 of the truck topic is read ten minutes behind the others."""
+    trucks, traffic = made_up_feeds(spark, seed=11)
+    base = work_dir(spark, "test_lag")
+    paths = StreamPaths(checkpoint=f"{base}/chk", output=f"{base}/out")
+    behind = F.col("topic_partition") == 2
+    first = F.col("arrival_ts") < F.lit(T0 + dt.timedelta(seconds=15))
+    for part in (~behind | first, behind & ~first):
+        trucks.where(part).write.mode("append").parquet(f"{base}/truck")
+        traffic.where(part).write.mode("append").parquet(f"{base}/traffic")
+        assert run_fleet_stream(spark, f"{base}/truck", f"{base}/traffic", paths) == 0
+    assert read_output(spark, paths, "joined_rows").count() > 0
+    end_fleet_stream(spark, paths)
+    cols = ["win", "topic_partition", "record_offset", "congestion_level"]
+    got, batch = read_output(spark, paths, "joined_rows").select(*cols), joined_rows(trucks, traffic).select(*cols)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_late_records_are_counted_once(spark):
+    trucks, traffic = made_up_feeds(spark, seed=12)
+    base = work_dir(spark, "test_late")
+    paths = StreamPaths(checkpoint=f"{base}/chk", output=f"{base}/out")
+    early = F.col("arrival_ts") < F.lit(T0 + dt.timedelta(seconds=60))
+    # A fourth partition turns up when its first windows have closed; some of its records come twice.
+    late = trucks.where(early & (F.col("topic_partition") == 1)).distinct().limit(11).withColumn("topic_partition", F.lit(3))
+    for rows in (trucks, late.unionByName(late.limit(4)), late.limit(5)):
+        rows.write.mode("append").parquet(f"{base}/truck")
+        traffic.write.mode("append").parquet(f"{base}/traffic")
+        found = run_fleet_stream(spark, f"{base}/truck", f"{base}/traffic", paths)
+        assert found == (0 if rows is trucks else 11)
+    # With the number of partitions known, windows wait for it.
+    waiting = StreamPaths(checkpoint=f"{base}/chk2", output=f"{base}/out2")
+    assert run_fleet_stream(spark, f"{base}/truck", f"{base}/traffic", waiting, JobSettings(truck_partitions=5)) == 0
+    assert not os.path.exists(waiting.out("joined_rows").removeprefix("file:"))
+
+
+def test_stream_state_stays_small(spark):
+    trucks, traffic = made_up_feeds(spark, n_trucks=60, n_readings=60, seed=13)
+    base = work_dir(spark, "test_state")
+    paths = StreamPaths(checkpoint=f"{base}/chk", output=f"{base}/out")
+    both = both_topics(trucks, traffic)
+    for batch_id in range(7):
+        at = F.unix_timestamp(F.lit(T0)) * 1000 + batch_id * 90_000
+        process_batch(both.where(F.col("arrival_ms").between(at, at + 89_999)), batch_id, paths)
+    for kept in (paths.frames, paths.windows()._progress):
+        slots = spark.read.parquet(kept.path).select("slot").distinct().count()
+        assert slots == 4
 
 
-def test_retried_batch_rewrites_the_same_rows(spark):
+def test_retried_batches_rewrite_the_same_rows(spark):
     trucks, traffic = made_up_feeds(spark, seed=5)
     base = work_dir(spark, "test_retry")
-    truck_dir, traffic_dir = f"{base}/in/truck", f"{base}/in/traffic"
-    trucks.unionByName(closing(spark, "truck")).write.parquet(truck_dir)
-    traffic.unionByName(closing(spark, "traffic")).write.parquet(traffic_dir)
     paths = StreamPaths(checkpoint=f"{base}/chk", output=f"{base}/out")
-    run_fleet_stream(spark, truck_dir, traffic_dir, paths)
-    before = read_output(spark, paths, "driverstats_rows").collect()
-
-    # All windows closed in one batch; run that batch again by hand, as a retry would.
-    emitting = [r[0] for r in spark.read.parquet(paths.out("driverstats_rows")).select("batch_id").distinct().collect()]
-    assert len(emitting) == 1
-    groups = closed_route_groups_batch(spark, read_feed(spark, truck_dir), read_feed(spark, traffic_dir))
-    published = {}
-    process_closed_windows(groups, emitting[0], paths, DEFAULT,
-                           ("joined_rows", "joined", "driverstats", "driverstats_rows", "alerts"),
-                           publish=lambda lines, topic: published.update({topic: lines.count()}))
-    after = read_output(spark, paths, "driverstats_rows").collect()
-    assert sorted(map(tuple, before)) == sorted(map(tuple, after))
-    assert published == {DEFAULT.joined_topic: read_output(spark, paths, "joined").count(), DEFAULT.stats_topic: len(after)}
+    both = both_topics(trucks, traffic)
+    cut = F.unix_timestamp(F.lit(T0)) * 1000 + 250_000
+    results = []
+    for batch_id, part in ((0, F.col("arrival_ms") < cut), (1, F.col("arrival_ms") >= cut)):
+        for _ in range(2):
+            published = {}
+            process_batch(both.where(part), batch_id, paths,
+                          publish=lambda lines, topic: published.update({topic: lines.count()}))
+            results.append([published, *[sorted(map(tuple, read_output(spark, paths, name).collect()))
+                                         for name in ("joined_rows", "joined", "driverstats", "driverstats_rows", "window_stats")]])
+        assert results[-1] == results[-2]
+    assert results[1][0] == {DEFAULT.joined_topic: len(results[1][1]), DEFAULT.stats_topic: len(results[1][3])}
 
 
 def test_landed_files_count_once_over_restarts(spark):
@@ -117,21 +158,6 @@ def test_landed_files_count_once_over_restarts(spark):
     assert found == {"trucks": [], "traffic": [("a", 1), ("a", 3)], "rejects": [("a", 2), ("b", 1)]}
 
 
-def closed_route_groups_batch(spark, truck_feed, traffic_feed):
-    """The groups a streaming batch would hand over, built in batch from the same feeds."""
-    from haulstream.plans.fleet import decoded_traffic, decoded_trucks
-    from haulstream.streaming.fleet_stream import READING_ITEM, TRUCK_ITEM
-
-    t = decoded_trucks(truck_feed).filter(F.col("route_id") >= 0).distinct()
-    r = decoded_traffic(traffic_feed).filter(F.col("route_id") >= 0).distinct()
-    tg = t.groupBy("win", "route_id").agg(F.collect_list(F.struct(*TRUCK_ITEM)).alias("trucks"))
-    rg = r.groupBy("win", "route_id").agg(F.collect_list(F.struct(*READING_ITEM)).alias("readings"))
-    empty_t = F.array().cast(tg.schema["trucks"].dataType)
-    empty_r = F.array().cast(rg.schema["readings"].dataType)
-    return tg.join(rg, ["win", "route_id"], "full_outer").select(
-        "win", "route_id", F.coalesce("trucks", empty_t).alias("trucks"), F.coalesce("readings", empty_r).alias("readings"))
-
-
 def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     from haulstream.operators.ingest import accepted_trucks
     from haulstream.schemas import TRUCK_FIELDS
