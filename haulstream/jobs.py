@@ -43,7 +43,9 @@ from haulstream.operators.stats import (
 from haulstream.operators.tagging import split_by_type, tag_both_feeds, tag_records, union_tagged
 from haulstream.operators.windows import assign_window, window_bounds
 from haulstream.plans import upsert
-from haulstream.plans.frames import continue_frames, keep_frames
+from haulstream.plans.backfill import WINDOWS_PER_PARTITION, FleetTables
+from haulstream.plans.frames import continue_frames
+from haulstream.plans.schedule import FleetRuns
 from haulstream.plans.snapshots import Snapshots
 from haulstream.plans.fleet import (
     encode_driver_stats,
@@ -66,6 +68,7 @@ from haulstream.sources.feeds import (
     stream_drop_files,
     stream_feed_files,
 )
+from haulstream.sources.sinks import folder_publisher, publish_numbered, read_published
 from haulstream.streaming.drops import start_drop_ingest
 from haulstream.streaming.monitors import start_feed_ingest
 from haulstream.workspace import checkpoint_root, work_dir
@@ -100,11 +103,14 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
+def _one_file(path: str) -> str:
+    """A pattern for exactly this name, since Spark streams no path that names a single file."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _ingested(spark: SparkSession, feed: str, fields: list[tuple[str, str]], name: str) -> DataFrame:
     base = work_dir(spark, name)
-    # A pattern, since Spark streams no path that names a single file.
-    feed = f"{feed}*"
-    query = start_feed_ingest(stream_feed_files(spark, feed), fields, f"{base}/rows", f"{base}/rejects", f"{base}/checkpoint", S)
+    query = start_feed_ingest(stream_feed_files(spark, _one_file(feed)), fields, f"{base}/rows", f"{base}/rejects", f"{base}/checkpoint", S)
     query.awaitTermination()
     return spark.read.parquet(f"{base}/rows").drop("batch_id")
 
@@ -121,7 +127,7 @@ def traffic_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingested_drops(spark: SparkSession, tables_dir: str, name: str) -> str:
     base = work_dir(spark, name)
-    files = stream_drop_files(spark, f"{tables_dir}/packet_drops.parquet*")
+    files = stream_drop_files(spark, _one_file(f"{tables_dir}/packet_drops.parquet"))
     start_drop_ingest(files, f"{base}/tables", f"{base}/checkpoint", S).awaitTermination()
     return f"{base}/tables"
 
@@ -485,6 +491,39 @@ def fleet_join_and_stats_batch(spark: SparkSession, tables_dir: str) -> DataFram
     return joined.unionByName(stats)
 
 
+def reject_repair_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair rejects with stray white space; returns the truck records whose match is new or has changed."""
+    tables = FleetTables(work_dir(spark, "fleet_tables"), S)
+    tables.create(read_truck_feed(spark, tables_dir), read_traffic_feed(spark, tables_dir))
+    return tables.repair(spark)
+
+
+def _all_runs(spark: SparkSession, tables_dir: str, name: str) -> FleetRuns:
+    """Run all periods of the stored topics, in two passes, the second of which goes on where the first stopped."""
+    feeds = read_truck_feed(spark, tables_dir), read_traffic_feed(spark, tables_dir)
+    runs = FleetRuns(work_dir(spark, name), S)
+    due = runs.due(*feeds)
+    for part in (due[: len(due) // 2], due[len(due) // 2 :] or [0]):
+        if part:
+            runs.run(*feeds, part[0], part[-1])
+    return runs
+
+
+def scheduled_fleet_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job every six hours on what arrived since; returns the ledger of runs."""
+    return _all_runs(spark, tables_dir, "scheduled_fleet_runs").ledger(spark)
+
+
+def retry_safe_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both outputs published as numbered lines; returns what a reader holds who keeps each number once."""
+    runs, base = _all_runs(spark, tables_dir, "publish_runs"), work_dir(spark, "retry_safe_publish")
+    held = []
+    for output, topic in (("joined", S.joined_topic), ("driverstats", S.stats_topic)):
+        publish_numbered(runs.lines(spark, output), topic, folder_publisher(f"{base}/topics"), f"{base}/progress/{output}")
+        held.append(read_published(spark, f"{base}/topics", topic).select(F.lit(output).alias("output"), "line_no", "value"))
+    return held[0].unionByName(held[1])
+
+
 def joined_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "joined_lines_export")
     encode_joined(_joined(spark, tables_dir), S).write.mode("overwrite").text(path)
@@ -498,8 +537,6 @@ def driver_stats_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 JOINED_TABLE_COLUMNS = ["win", "topic_partition", "record_offset", *JOINED_COLUMNS]
-# Windows per table partition: an hour of 20-second windows.
-WINDOWS_PER_PARTITION = 180
 
 
 def upsert_joined_windows(spark: SparkSession, table: str, joined: DataFrame, windows: DataFrame | None = None) -> None:
@@ -538,9 +575,9 @@ def continue_driver_stats(spark: SparkSession, table: str, kept: str, joined: Da
     count = joined.count()
     if count:
         left = Snapshots(kept)
-        frames = continue_frames(joined, count, left, run, settings)
+        frames = continue_frames(joined, count, left.before(spark, run), settings)
         upsert_driver_stats(spark, table, frames.stats)
-        keep_frames(frames, left, run)
+        left.keep(frames.kept, run)
 
 
 def driver_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

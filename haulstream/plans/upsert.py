@@ -31,6 +31,17 @@ def _write(df: DataFrame, path: str, partition_col: str, first: bool) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, parts: list) -> None:
+    """Replace the named partitions of a table by ``rows``, which may be made from it; those without rows become empty."""
+    rows = rows.checkpoint(eager=True)
+    _write(rows, path, partition_col, first=False)
+    # Dynamic overwrite leaves partitions alone that have no rows any more.
+    filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    blank = rows.sparkSession.createDataFrame([], rows.drop(partition_col).schema)
+    for part in set(parts) - filled:
+        blank.write.mode("overwrite").parquet(f"{path}/{partition_col}={part}")
+
+
 def _touched(existing: DataFrame, updates: DataFrame, partition_col: str) -> DataFrame:
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     return existing.filter(F.col(partition_col).isin(parts))
@@ -60,13 +71,8 @@ def upsert_replacing_windows(
     kept = touched.join(windows.select(window_col), [window_col], "left_anti").join(
         updates.select(*key), key, "left_anti"
     )
-    merged = kept.unionByName(updates).checkpoint(eager=True)
-    _write(merged, path, partition_col, first=False)
-    # Dynamic overwrite leaves partitions alone that have no rows any more.
-    emptied = windows.select(partition_col).distinct().join(merged, partition_col, "left_anti")
-    for (part,) in emptied.collect():
-        blank = spark.createDataFrame([], merged.drop(partition_col).schema)
-        blank.write.mode("overwrite").parquet(f"{path}/{partition_col}={part}")
+    parts = [r[0] for r in windows.select(partition_col).distinct().collect()]
+    replace_partitions(kept.unionByName(updates), path, partition_col, parts)
 
 
 def upsert_newest(

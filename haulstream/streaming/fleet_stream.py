@@ -25,7 +25,7 @@ from haulstream.functions.timecols import epoch_ms
 from haulstream.operators.joins import nearest_traffic_join
 from haulstream.operators.stats import driver_stats
 from haulstream.plans.fleet import encode_driver_stats, encode_joined
-from haulstream.plans.frames import continue_frames, keep_frames
+from haulstream.plans.frames import continue_frames
 from haulstream.plans.snapshots import Snapshots
 from haulstream.plans.upsert import read_table
 from haulstream.schemas import JOINED_COLUMNS, RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
@@ -103,7 +103,7 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
             _batch_folder(paths.out("window_stats"), batch_id))
     if not count:
         return
-    frames = continue_frames(joined, count, paths.frames, batch_id, settings)
+    frames = continue_frames(joined, count, paths.frames.before(joined.sparkSession, batch_id), settings)
     if publish:
         publish(encode_joined(joined, settings), settings.joined_topic)
         publish(encode_driver_stats(frames.stats, settings), settings.stats_topic)
@@ -112,7 +112,7 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
     if "driverstats" in outputs:
         encode_driver_stats(frames.stats, settings).write.mode("overwrite").text(
             _batch_folder(paths.out("driverstats"), batch_id))
-    keep_frames(frames, paths.frames, batch_id)
+    paths.frames.keep(frames.kept, batch_id)
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,

@@ -129,3 +129,14 @@ def test_input_partitioning_does_not_change_the_join(spark, sf001):
         assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_extreme_event_times_are_matched(spark):
+    from haulstream.operators.joins import match_readings
+
+    ends = [-(1 << 63), 0, (1 << 63) - 1]
+    trucks = spark.createDataFrame([(0, k, t, 1) for k, t in enumerate(ends)], "topic_partition int, record_offset long, event_time long, win long")
+    readings = spark.createDataFrame([(5, 0, k, t, 1, k) for k, t in ((1, ends[2] - 5), (2, 40))],
+                                     "arrival_ms long, topic_partition int, record_offset long, event_time long, win long, congestion_level int")
+    matched = match_readings(trucks, readings, ["win"], ["congestion_level"])
+    assert {r["record_offset"]: r["_match"]["congestion_level"] for r in matched.collect()} == {0: 2, 1: 2, 2: 1}
