@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from haulstream.llm import text
+from haulstream.llm.ranges import range_of
 from haulstream.llm.sides import sent_if_small, stored
 from haulstream.workspace import checkpoint_root
 
@@ -145,6 +146,17 @@ def _score(rows: DataFrame, column: str, model: DataFrame, keep: list[str]) -> D
     return packed.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(score, schema)
 
 
+def _block(rows: DataFrame, key: str, column: str, blocks: int) -> Column:
+    """Which of about as many equal blocks a row is in: ranges of a numeric key, so that a task has rows of few blocks.
+
+    Rows whose key is no number, and all rows if many share a key, go by a hash.
+    """
+    spread = F.xxhash64(key, column)
+    place = F.coalesce(F.col(key).cast("string").try_cast("long"), spread)
+    cuts = rows.agg(F.percentile_approx(place, [k / blocks for k in range(blocks + 1)], 10_000)).first()[0] or []
+    return range_of(rows, place if len(set(cuts)) == len(cuts) else spread, blocks)
+
+
 def classify(
     docs: DataFrame, trusted: str, key: str = "doc_id", column: str = "text", language: str = "lang", keep: list[str] | None = None
 ) -> DataFrame:
@@ -161,8 +173,7 @@ def classify(
     frame = text.numbered(docs)
     at, flag, group, place = (names.index(name) for name in (column, trusted, language, key))
     chars = frame.agg(F.sum(F.length(f"c{at}"))).first()[0] or 0
-    block = F.pmod(F.xxhash64(f"c{place}", f"c{at}"), F.lit(chars // BLOCK_CHARS + 1))
-    frame = frame.withColumn("block", block.cast("int"))
+    frame = frame.withColumn("block", _block(frame, f"c{place}", f"c{at}", int(chars // BLOCK_CHARS + 1)).cast("int"))
 
     sure = F.coalesce(F.col(f"c{flag}").cast("boolean"), F.lit(False))
     used = frame.select("block", F.col(f"c{at}").alias("text"), sure.alias("trusted"))

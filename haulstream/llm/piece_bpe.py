@@ -186,12 +186,13 @@ def loaded(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def encode(docs: DataFrame, model_file: str, column: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, column: str = "text", keep: list[str] | None = None, read_back: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of each whole text and an end id.
 
     A null or empty text has the end id alone. ``model_file`` is read where this
     function is called, and travels to the tasks with them. ``keep`` names the
-    columns of ``docs`` to return, all by default.
+    columns of ``docs`` to return, all by default. With ``read_back``, ``decoded`` follows: the
+    text of the ids, as ``decode`` gives it, made by the same Python worker.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -200,9 +201,12 @@ def encode(docs: DataFrame, model_file: str, column: str = "text", keep: list[st
         made = [encode_slice(loaded(model.value), data, offsets) for _, _, data, offsets in text.text_slices(texts)]
         sizes = np.concatenate([[0], *(n for _, n in made)]).cumsum()
         values = np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in made)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values))]
+        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values))
+        if not read_back:
+            return [ids]
+        return [ids, pa.array([decode_ids(loaded(model.value), values[a:b]) for a, b in zip(sizes, sizes[1:])], pa.string())]
 
-    return text.map_text(docs, column, compute, "ids array<int>", keep)
+    return text.map_text(docs, column, compute, "ids array<int>" + ", decoded string" * read_back, keep)
 
 
 def decode(encoded: DataFrame, model_file: str, column: str = "ids") -> DataFrame:

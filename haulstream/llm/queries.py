@@ -100,9 +100,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    model = piece_model_file()
-    encoded = piece_bpe.encode(_table(spark, tables_dir, "documents"), model, keep=["doc_id"])
-    return piece_bpe.decode(encoded, model).select(
+    encoded = piece_bpe.encode(_table(spark, tables_dir, "documents"), piece_model_file(), keep=["doc_id"], read_back=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

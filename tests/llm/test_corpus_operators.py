@@ -162,6 +162,19 @@ def test_fluent_texts_stay_and_noise_goes(spark):
     assert all(r["good"] for r in fluency.classify(docs.withColumn("trusted", F.lit(False)), "trusted").collect())
 
 
+def test_blocks_take_keys_of_any_kind(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "BLOCK_CHARS", 1000)
+    draw = random.Random(6)
+    words = words_of(draw, 60)
+    rows = [(" ".join(draw.choices(words, k=60)), "en", True) for _ in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string, trusted boolean")
+    found = []
+    for key in ("null", "7", "concat('x', text)", "cast(length(text) as int)"):
+        judged = fluency.classify(docs.selectExpr(f"{key} as doc_id", "*"), "trusted", keep=["text"]).collect()
+        found.append(sorted((r["text"], round(r["perplexity"], 5)) for r in judged))
+    assert found[0] == found[1] == found[2] == found[3] and len(found[0]) == 40
+
+
 def test_repeated_rare_words_are_not_fluent(spark):
     draw = random.Random(8)
     words = words_of(draw, 60)
