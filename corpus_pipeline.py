@@ -66,8 +66,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to it; a null text has the end id alone."""
-    model = queries.piece_model_file()
-    decoded = piece_bpe.decode(piece_bpe.encode(docs, model, keep=["doc_id", "lang", "source", "text"]), model)
+    columns = ["doc_id", "lang", "source", "text"]
+    decoded = piece_bpe.encode(docs, queries.piece_model_file(), keep=columns, read_back=True)
     exact = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), chr(piece_bpe.SPACE), " ")
     return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
 
