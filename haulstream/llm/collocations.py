@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.llm.sides import sent_if_small, stored
-from haulstream.llm.text import byte_class, mix, pieces, split_words, text_slices, windows_of
+from haulstream.llm.text import byte_class, limit_batches, mix, pieces, split_words, text_slices, windows_of
 from haulstream.workspace import checkpoint_root
 
 LONGEST = 5
@@ -260,6 +260,7 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
     its second part, all words of the language, and the score.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     named = F.coalesce(F.col(language).cast("string"), F.lit("und"))
     rows = docs.select(named.alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     texts = rows.select(F.xxhash64("lang").alias("language"), "text")

@@ -206,6 +206,7 @@ def near_duplicate_classes(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    text.limit_batches(spark)
     docs = docs.select(F.col(key).alias("key"), F.col(column).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, "text", size))
     sets = _documents_as_sets(docs, "text", size, percent, frequent).checkpoint()

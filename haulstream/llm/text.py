@@ -7,13 +7,14 @@ passes over the bytes and no Python object per word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Rows whose results a task holds at once, however many Spark sends together.
@@ -21,6 +22,9 @@ PIECE_ROWS = 1000
 # Bytes of text handled at once; a longer document forms a slice of its own.
 SLICE_BYTES = 1 << 18
 
+# Bytes of rows that Spark sends to a Python worker at once; by default it sends 10,000 texts of any length.
+BATCH_BYTES = 2 << 20
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,8 +168,20 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, PIECE_ROWS)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of ``BATCH_BYTES``, unless it has a smaller limit."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = re.fullmatch(r"(\d+)b?", spark.conf.get(name, "") or "")
+    if not now or int(now[1]) > BATCH_BYTES:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """The same rows with columns named by position, so that no name can clash with another."""
+    """The same rows with columns named by position, so that no name can clash with another.
+
+    They are sent to Python in small batches.
+    """
+    limit_batches(docs.sparkSession)
     return docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])
 
 

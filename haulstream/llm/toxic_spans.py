@@ -129,6 +129,7 @@ def train(labelled: DataFrame, column: str = "text", label: str = "toxic") -> Fi
     """
     rows = labelled.select(F.coalesce(column, F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic"))
     checkpoint_root(labelled.sparkSession)
+    text.limit_batches(labelled.sparkSession)
     # Many copies of one text would make all its words look telling.
     rows = rows.where("toxic in (0, 1)").distinct().checkpoint()
 
