@@ -76,8 +76,9 @@ from haulstream.workspace import checkpoint_root, work_dir
 S = DEFAULT
 
 
-def _trucks(spark: SparkSession, tables_dir: str, settings: JobSettings = S) -> DataFrame:
-    return windowed_trucks(read_truck_feed(spark, tables_dir), settings)
+def _trucks(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Accepted truck events in their window: position, arrival and the named columns."""
+    return windowed_trucks(read_truck_feed(spark, tables_dir), S, list(columns))
 
 
 def _traffic(spark: SparkSession, tables_dir: str, settings: JobSettings = S) -> DataFrame:
@@ -189,16 +190,16 @@ def tumbling_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_window_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cogroup_by_route(_trucks(spark, tables_dir), _traffic(spark, tables_dir))
+    return cogroup_by_route(_trucks(spark, tables_dir, "route_id", "event_time", "driver_id"), _traffic(spark, tables_dir))
 
 
 def trucks_with_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = trucks_with_traffic(_trucks(spark, tables_dir), _traffic(spark, tables_dir))
+    kept = trucks_with_traffic(_trucks(spark, tables_dir, "route_id", "driver_id", "event_time"), _traffic(spark, tables_dir))
     return kept.select("win", "topic_partition", "record_offset", "route_id", "driver_id", "event_time")
 
 
 def trucks_without_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dropped = trucks_without_traffic(_trucks(spark, tables_dir), _traffic(spark, tables_dir))
+    dropped = trucks_without_traffic(_trucks(spark, tables_dir, "route_id", "driver_id", "event_time"), _traffic(spark, tables_dir))
     return dropped.select("win", "topic_partition", "record_offset", "route_id", "driver_id", "event_time")
 
 
@@ -214,7 +215,8 @@ def nearest_traffic_join_pooled_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def event_time_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest-reading join with windows cut by event time, so reruns and backfills agree."""
-    trucks = assign_window(accepted_trucks(read_truck_feed(spark, tables_dir), S), S.window_ms, "event_time", "ewin")
+    needed = ["arrival_ms", "event_time", "truck_id", "driver_id", "route_id", "speed", "event_type"]
+    trucks = assign_window(_events(spark, tables_dir, *needed), S.window_ms, "event_time", "ewin")
     traffic = assign_window(_readings(spark, tables_dir), S.window_ms, "event_time", "ewin")
     joined = nearest_traffic_join(trucks, traffic, S, window_col="ewin")
     return joined.select("ewin", "topic_partition", "record_offset", "event_time", "truck_id", "driver_id",
@@ -438,7 +440,7 @@ def drop_file_relanding_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def route_load_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.route_load_skew(_trucks(spark, tables_dir))
+    return reports.route_load_skew(_trucks(spark, tables_dir, "route_id"))
 
 
 def feed_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -599,5 +601,5 @@ def upsert_positions(spark: SparkSession, table: str, trucks: DataFrame) -> None
 
 def latest_truck_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = work_dir(spark, "truck_positions")
-    upsert_positions(spark, table, accepted_trucks(read_truck_feed(spark, tables_dir), S))
+    upsert_positions(spark, table, _events(spark, tables_dir, "arrival_ms", *POSITION_COLUMNS))
     return spark.read.parquet(table).select(*POSITION_COLUMNS)

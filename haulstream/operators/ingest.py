@@ -2,9 +2,9 @@
 
 A topic capture can hold the same record several times (a consumer replaying
 a run of offsets); copies are identical rows, so each
-``(topic_partition, record_offset)`` is kept once by a whole-row ``distinct``.
-That is a hash aggregation with no buffers, so Spark combines copies map-side
-before the shuffle even when one record is replayed very often.
+``(topic_partition, record_offset)`` is kept once by a ``distinct`` over the decoded
+columns. That is a hash aggregation with no buffers, so Spark combines copies
+map-side before the shuffle even when one record is replayed very often.
 """
 
 from __future__ import annotations
@@ -18,11 +18,6 @@ from haulstream.schemas import RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per topic record; replayed copies (identical rows) collapse."""
-    return feed.distinct()
-
-
 def decode_feed(feed: DataFrame, fields: list[tuple[str, str]], sep: str = "|") -> DataFrame:
     """Every row with its reject reason (null when accepted):
     ``(topic_partition, record_offset, arrival_ms, value, reason)``."""
@@ -54,25 +49,24 @@ def _rejected(decoded: DataFrame) -> DataFrame:
 def accepted_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT, columns: list[str] | None = None) -> DataFrame:
     """Typed truck events, one per distinct accepted topic record.
 
-    With ``columns``, only the record's position and these are kept, and copies are
-    removed after that, so the text of the lines is not shuffled.
+    With ``columns``, only the record's position and these are kept. Copies are removed
+    after decoding, so the text of the lines is not shuffled.
     """
-    if columns is not None:
-        return decode_accepted(truck_feed, TRUCK_FIELDS, settings.sep).select(*RECORD_KEY, *columns).distinct()
-    return decode_accepted(distinct_records(truck_feed), TRUCK_FIELDS, settings.sep)
+    rows = decode_accepted(truck_feed, TRUCK_FIELDS, settings.sep)
+    return (rows if columns is None else rows.select(*RECORD_KEY, *columns)).distinct()
 
 
 def accepted_traffic(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     """Typed traffic readings, one per distinct accepted topic record."""
-    return decode_accepted(distinct_records(traffic_feed), TRAFFIC_FIELDS, settings.sep)
+    return decode_accepted(traffic_feed, TRAFFIC_FIELDS, settings.sep).distinct()
 
 
 def rejected_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    return _rejected(decode_feed(distinct_records(truck_feed), TRUCK_FIELDS, settings.sep))
+    return _rejected(decode_feed(truck_feed, TRUCK_FIELDS, settings.sep)).distinct()
 
 
 def rejected_traffic(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    return _rejected(decode_feed(distinct_records(traffic_feed), TRAFFIC_FIELDS, settings.sep))
+    return _rejected(decode_feed(traffic_feed, TRAFFIC_FIELDS, settings.sep)).distinct()
 
 
 def feed_rejects(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:

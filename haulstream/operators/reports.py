@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstream.functions.timecols import epoch_ms, utc_day, utc_hour_start
-from haulstream.operators.ingest import decode_feed, distinct_records
+from haulstream.operators.ingest import decode_feed
 from haulstream.schemas import ARRIVAL_ORDER, RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
 
@@ -113,12 +113,14 @@ def daily_quality(feed: DataFrame, fields: list[tuple[str, str]], source: str,
                   settings: JobSettings = DEFAULT) -> DataFrame:
     """Per source and arrival day: rows in, distinct records, accepted, rejected, null values."""
     rows = feed.groupBy(utc_day(epoch_ms(F.col("arrival_ts"))).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    decoded = decode_feed(distinct_records(feed), fields, settings.sep)
+    decoded = decode_feed(feed, fields, settings.sep)
+    # Copies are told by position; the lines themselves need not move.
+    decoded = decoded.select(*RECORD_KEY, "arrival_ms", "reason", F.col("value").isNull().alias("no_value")).distinct()
     records = decoded.groupBy(utc_day(F.col("arrival_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("accepted"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("bigint").alias("rejected"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint").alias("null_values"),
+        F.sum(F.when(F.col("no_value"), 1).otherwise(0)).cast("bigint").alias("null_values"),
     )
     return rows.join(records, ["day"], "inner").select(
         F.lit(source).alias("source"), "day", "rows", "records", "accepted", "rejected", "null_values"

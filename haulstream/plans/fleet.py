@@ -22,8 +22,10 @@ from haulstream.settings import DEFAULT, JobSettings
 from haulstream.sources.sinks import Publisher, write_lines
 
 
-def windowed_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
-    return assign_window(accepted_trucks(truck_feed, settings), settings.window_ms)
+def windowed_trucks(truck_feed: DataFrame, settings: JobSettings = DEFAULT, columns: list[str] | None = None) -> DataFrame:
+    """Accepted truck events with their window; with ``columns``, only these beside position and arrival."""
+    needed = None if columns is None else ["arrival_ms", *columns]
+    return assign_window(accepted_trucks(truck_feed, settings, needed), settings.window_ms)
 
 
 def windowed_traffic(traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
