@@ -171,8 +171,8 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def limit_batches(spark: SparkSession) -> None:
     """Have the session send rows to Python in batches of ``BATCH_BYTES``, unless it has a smaller limit."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    now = re.fullmatch(r"(\d+)b?", spark.conf.get(name, "") or "")
-    if not now or int(now[1]) > BATCH_BYTES:
+    now = re.fullmatch(r"(\d+)([kmg]?)b?", spark.conf.get(name).lower())
+    if not now or int(now[1]) << {"": 0, "k": 10, "m": 20, "g": 30}[now[2]] > BATCH_BYTES:
         spark.conf.set(name, str(BATCH_BYTES))
 
 
