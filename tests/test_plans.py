@@ -53,3 +53,9 @@ def test_reports_read_only_needed_columns(spark, sf0001, capsys):
     text = plan_text(jobs.drop_file_relanding_report(spark, sf0001), capsys)
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert schemas and all("data" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("job", [jobs.sliding_driver_stats_job, jobs.sliding_driver_stats_pooled])
+def test_frames_are_not_shuffled(spark, sf0001, capsys, job):
+    # A row is in ten frames, so moving rows by frame would move ten times as many.
+    assert "hashpartitioning(trigger_n" not in plan_text(job(spark, sf0001), capsys)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from haulstream import jobs
-from haulstream.operators.stats import per_driver_rolling_stats, sliding_driver_stats
+from haulstream.operators import stats
+from haulstream.operators.stats import numbered_stats, per_driver_rolling_stats, pooled_driver_stats, sliding_driver_stats
 from haulstream.operators.windows import ordinal
+from haulstream.settings import JobSettings
 
 SCHEMA = ("win bigint, route_id int, arrival_ms bigint, topic_partition int, record_offset bigint, driver_id int, "
           "speed int, foggy int, rainy int, windy int, event_type string")
@@ -32,6 +35,44 @@ def test_golden_sliding_stats(spark):
         assert got[(t, 2)] == (50, 0, 0, t - 2, 0)
 
 
+def frames_by_hand(rows, size):
+    """``(trigger, driver) -> statistics`` of rows in order, frame by frame."""
+    out = {}
+    for n in range(1, len(rows) + 1):
+        frame = [r[5:] for r in rows[max(0, n - size):n]]
+        for driver in {r[0] for r in frame}:
+            own = [r for r in frame if r[0] == driver]
+            out[(n, driver)] = (int(sum(r[1] for r in own) / len(own)), *[sum(r[k] for r in own) for k in (2, 3, 4)],
+                                sum(r[5] != "Normal" for r in own))
+    return out
+
+
+@pytest.mark.parametrize("size", [1, 2, 4, 10])
+def test_pooled_frames_cross_short_windows(spark, size):
+    # Made-up joined rows: windows of 1 to 12 rows, each repeated for 1 to 6 routes.
+    rows, pooled, shared = [], [], []
+    for win, (length, repeats) in enumerate([(1, 1), (1, 6), (2, 1), (1, 2), (12, 3), (3, 6), (1, 1), (10, 1), (9, 4)]):
+        window = [(win, 7, k, 0, 100 * win + k, (k * k + win) % 4, 40 + 3 * k - win, k % 2, 0, 1, "Normal" if k % 3 else "Speeding")
+                  for k in range(length)]
+        rows += window
+        shared += [(win, route) for route in range(repeats)]
+        pooled += window * repeats
+    got = pooled_driver_stats(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(shared, "win bigint, emit_route int"),
+                              JobSettings(frame_size=size)).collect()
+    expected = frames_by_hand(pooled, size)
+    assert len(got) == len(expected) and {(r[0], r[1]): tuple(r[2:]) for r in got} == expected
+
+
+def test_frames_cross_blocks_and_keep_their_numbers(spark, monkeypatch):
+    monkeypatch.setattr(stats, "BLOCK_FRAMES", 7)
+    rows = [(0, 1, k, 0, k, (k * k) % 5, k, 1, 0, 0, "Normal") for k in range(60)]
+    numbered = ordinal(spark.createDataFrame(rows, SCHEMA), ["record_offset"])
+    got = numbered_stats(stats.frame_stretches(numbered)).collect()
+    expected = frames_by_hand(rows, 10)
+    assert {(r["trigger_n"], r["driver_id"]): tuple(r[2:7]) for r in got} == expected
+    assert [r["line_no"] for r in sorted(got, key=lambda r: (r["trigger_n"], r["driver_id"]))] == list(range(1, len(expected) + 1))
+
+
 def test_truncation_toward_zero(spark):
     rows = [(0, 1, k, 0, k, 9, s, 0, 0, 0, "Normal") for k, s in enumerate([-3, -4, 1])]
     got = sliding_driver_stats(spark.createDataFrame(rows, SCHEMA)).filter("trigger_n = 3").collect()
