@@ -68,7 +68,7 @@ from haulstream.sources.feeds import (
     stream_drop_files,
     stream_feed_files,
 )
-from haulstream.sources.sinks import folder_publisher, publish_numbered, read_published
+from haulstream.sources.sinks import folder_publisher, publish_numbered, read_published, write_lines
 from haulstream.streaming.drops import start_drop_ingest
 from haulstream.streaming.monitors import start_feed_ingest
 from haulstream.workspace import checkpoint_root, work_dir
@@ -77,8 +77,8 @@ S = DEFAULT
 
 
 def _trucks(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Accepted truck events in their window: position, arrival and the named columns."""
-    return windowed_trucks(read_truck_feed(spark, tables_dir), S, list(columns))
+    """Accepted truck events in their window: position, arrival and the named columns, or all if none are named."""
+    return windowed_trucks(read_truck_feed(spark, tables_dir), S, list(columns) or None)
 
 
 def _traffic(spark: SparkSession, tables_dir: str, settings: JobSettings = S) -> DataFrame:
@@ -184,7 +184,7 @@ def flag_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["topic_partition", "record_offset", "arrival_ms", "win"]
-    both = _trucks(spark, tables_dir).select(F.lit("truck").alias("source"), *cols).unionByName(
+    both = _trucks(spark, tables_dir, "arrival_ms").select(F.lit("truck").alias("source"), *cols).unionByName(
         _traffic(spark, tables_dir).select(F.lit("traffic").alias("source"), *cols)
     )
     return both.select("source", *cols, *window_bounds("win", S.window_ms))
@@ -529,13 +529,14 @@ def retry_safe_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def joined_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "joined_lines_export")
-    encode_joined(_joined(spark, tables_dir), S).write.mode("overwrite").text(path)
+    write_lines(encode_joined(_joined(spark, tables_dir), S), path)
     return spark.read.text(path)
 
 
 def driver_stats_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "driver_stats_lines_export")
-    encode_driver_stats(sliding_driver_stats(_joined(spark, tables_dir, STAT_COLUMNS), S), S).write.mode("overwrite").text(path)
+    stats = sliding_driver_stats(_joined(spark, tables_dir, STAT_COLUMNS), S, count=read_truck_feed(spark, tables_dir).count())
+    write_lines(encode_driver_stats(stats, S), path)
     return spark.read.text(path)
 
 

@@ -5,20 +5,20 @@ followed by a minimum would form every truck-by-reading pair of a group.
 ``match_readings`` forms no pairs and moves the truck rows through a single
 exchange and a single sort:
 
-1. readings collapse to one per (keys, event_time) with a combining
-   aggregation: the first arrival for a nearest match, the last for a
-   backward (as-of) match, which also settles ties at equal distance. On this
-   small table each reading learns its successor in time (``lead``). The
-   collapsed readings are copied to every salt bucket;
+1. readings collapse to one per (keys, event_time): the first arrival for a
+   nearest match, the last for a backward (as-of) match. On this small table
+   each reading learns from which time on it is the best match. For a nearest
+   match that is the middle between it and the reading before it, where a tie
+   goes to the earlier arrival; for a backward match it is its own time. A
+   reading is then only its keys, that time and what is asked of it, and is
+   copied to every salt bucket;
 2. truck rows get a salt, a hash of the record position, and are unioned with
-   the readings; one window partitioned by (keys, salt) and ordered by event
-   time (readings ahead of trucks at equal times) carries the latest reading
-   forward with a running ``last(ignorenulls)``. A truck's earlier candidate
-   is that reading, its later candidate that reading's successor (or the
-   bucket's first reading when none came before). Running frames are linear,
-   and the salt spreads a hot (window, route) group over several tasks;
-3. the closer candidate wins; replayed copies of a truck record, identical
-   rows in the same bucket, are then removed inside the same partitioning.
+   the readings; one window partitioned by (keys, salt) and ordered by time
+   (readings ahead of trucks at equal times) carries the latest reading forward
+   with a running ``last(ignorenulls)``. Running frames are linear, and the salt
+   spreads a hot (window, route) group over several tasks;
+3. replayed copies of a truck record follow each other in that order, so a row
+   with the position of the row before it is dropped in passing.
 
 Time-unbounded matches (any window, as-of) add a band of the maximum gap to
 the key and copy each reading into the neighbouring bands it can serve, so no
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.timecols import epoch_ms, floor_div
-from haulstream.operators.windows import assign_window
+from haulstream.operators.windows import assign_window, task_count
 from haulstream.schemas import ARRIVAL_ORDER, RECORD_KEY
 from haulstream.settings import DEFAULT, JobSettings
 
@@ -53,6 +53,8 @@ def match_readings(
     distinct_trucks: bool = False,
     arrival: list[str] = ARRIVAL_ORDER,
     position: list[str] = RECORD_KEY,
+    wanted: list[str] | None = None,
+    truck_count: int = 0,
 ) -> DataFrame:
     """Attach to every truck row the best reading sharing ``keys``.
 
@@ -63,97 +65,86 @@ def match_readings(
     earliest arrival. ``direction="backward"``: latest reading at or before the
     truck's time, ties to the latest arrival. ``max_gap`` bounds the distance
     and, when set, bands time so groups stay small. Adds ``_match``, a struct
-    (time, *arrival, *payload) or null.
+    (time, *arrival, *payload) or null; ``wanted`` names the fields that are
+    needed of it, so that no others are moved.
     Unmatched trucks are dropped unless ``keep_unmatched``. With
     ``distinct_trucks``, replayed copies of a truck record (identical rows)
-    are removed on the way.
+    are removed on the way. ``truck_count``, if known, is about how many truck
+    rows there are; with many, more tasks share them than the session's setting says.
     """
     if direction not in ("nearest", "backward"):
         raise ValueError(direction)
-    truck_cols = trucks.columns
+    nearest = direction == "nearest"
     group_keys = list(keys)
     truck_rows = trucks
     reading_rows = readings
     if max_gap is not None:
         group_keys = group_keys + ["_band"]
-        truck_rows = trucks.withColumn("_band", floor_div(F.col(time_col), max_gap))
         own = floor_div(F.col(time_col), max_gap)
+        truck_rows = trucks.withColumn("_band", own)
         # A reading serves trucks up to max_gap away: the bands it can reach.
-        reach = F.array(own - 1, own, own + 1) if direction == "nearest" else F.array(own, own + 1)
+        reach = F.array(own - 1, own, own + 1) if nearest else F.array(own, own + 1)
         reading_rows = readings.withColumn("_band", F.explode(reach))
-    part_keys = group_keys + ["_salt"]
-
-    order_key = F.struct(*arrival)
-    reading = F.struct(F.col(time_col).alias("time"), *arrival, *payload)
-    pick = F.min if direction == "nearest" else F.max
-    per_time = reading_rows.groupBy(*group_keys, time_col).agg(
-        pick(F.struct(order_key.alias("o"), reading.alias("r"))).alias("_m")
-    ).select(*group_keys, time_col, F.col("_m.r").alias("r"))
-    if direction == "nearest":
-        successor = F.lead("r").over(Window.partitionBy(*group_keys).orderBy(time_col))
-        per_time = per_time.withColumn("next", successor)
-    else:
-        per_time = per_time.withColumn("next", F.lit(None).cast(per_time.schema["r"].dataType))
-    reading_side = per_time.select(
-        *group_keys, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"), time_col,
-        F.lit(0).alias("_kind"), F.struct("r", "next").alias("_rs"),
-        F.lit(None).cast(trucks.select(F.struct(*truck_cols)).schema[0].dataType).alias("_t"),
-    )
-    truck_side = truck_rows.select(
-        *group_keys, _salt(position, salt_buckets).alias("_salt"), time_col, F.lit(1).alias("_kind"),
-        F.lit(None).cast(reading_side.schema["_rs"].dataType).alias("_rs"), F.struct(*truck_cols).alias("_t"),
-    )
-    both = reading_side.unionByName(truck_side)
-    running = Window.partitionBy(*part_keys).orderBy(F.col(time_col).asc(), F.col("_kind").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    scanned = both.withColumn("_prev", F.last("_rs", ignorenulls=True).over(running))
-    if direction == "nearest":
-        whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        scanned = scanned.withColumn("_first", F.first(F.col("_rs.r"), ignorenulls=True).over(whole))
-    found = scanned.filter(F.col("_kind") == 1)
-
-    t = F.col(time_col)
-
-    def candidate(r: Column, later: Column, earlier: Column) -> Column:
-        d = F.try_subtract(later, earlier)
-        # Times at opposite ends of BIGINT are further apart than it can tell.
-        beyond = F.when(r.isNotNull() & d.isNull(), later.cast("decimal(20,0)") - earlier)
-        return F.when(
-            r.isNotNull(),
-            F.struct(F.coalesce(beyond, F.lit(0)).alias("beyond"), d.alias("d"), *[r[c].alias(c) for c in arrival], r.alias("r")),
-        )
-
-    before = F.col("_prev.r")
-    if direction == "nearest":
-        after = F.when(F.col("_prev").isNull(), F.col("_first")).otherwise(F.col("_prev.next"))
-        best = F.least(candidate(before, t, before["time"]), candidate(after, after["time"], t))
-    else:
-        best = candidate(before, t, before["time"])
-    chosen = best["r"]
-    if max_gap is not None:
-        chosen = F.when(best["d"] <= F.lit(max_gap), chosen)
-    out = found.select(*part_keys, "_t", chosen.alias("_match"))
-    if not keep_unmatched:
-        out = out.filter(F.col("_match").isNotNull())
+
+    time, order = F.col(time_col), F.struct(*arrival)
+    in_time = Window.partitionBy(*group_keys).orderBy(time.asc(), *[F.asc(c) if nearest else F.desc(c) for c in arrival])
+    per_time = reading_rows.withColumn("_same", F.lag(time).over(in_time).eqNullSafe(time)).where(~F.col("_same"))
+    since = time
+    if nearest:
+        per_time = per_time.withColumn("_before", F.lag(F.struct(time.alias("time"), order.alias("order"))).over(in_time))
+        since = _best_from(time, order, F.col("_before.time"), F.col("_before.order"))
+    fields = {"time": time, **{c: F.col(c) for c in [*arrival, *payload]}}
+    reading = F.struct(*[fields[c].alias(c) for c in (fields if wanted is None else wanted)])
+    reading_side = per_time.select(*group_keys, since.alias("_at"), F.lit(0).alias("_kind"), reading.alias("_match")).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    rest = [c for c in trucks.columns if c not in (*keys, time_col)]
+    truck_side = truck_rows.select(*group_keys, time.alias("_at"), F.lit(1).alias("_kind"), F.struct(*rest).alias("_truck"),
+                                   _salt(position, salt_buckets).alias("_salt"))
+    both = truck_side.unionByName(reading_side, allowMissingColumns=True)
+    tasks = task_count(trucks.sparkSession, 2 * truck_count)
+    if tasks > task_count(trucks.sparkSession):
+        both = both.repartition(tasks, *group_keys, "_salt")
+
+    place = [F.col(f"_truck.{c}") if c in rest else F.col(c) for c in position]
+    running = Window.partitionBy(*group_keys, "_salt").orderBy("_at", "_kind", *place)
+    latest = F.last("_match", ignorenulls=True).over(running.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = both.withColumn("_latest", latest)
     if distinct_trucks:
-        # Copies share keys and salt, so they already sit in one partition:
-        # this distinct needs no exchange.
-        out = out.distinct()
-    return out.select("_t.*", "_match")
+        scanned = scanned.withColumn("_copy", F.lag(F.struct("_kind", *place)).over(running).eqNullSafe(F.struct("_kind", *place)))
+        scanned = scanned.where(~F.col("_copy"))
+    found = F.col("_latest")
+    if max_gap is not None:
+        # Times too far apart for BIGINT give null, which is no match.
+        found = F.when(F.try_subtract(F.col("_at"), found["time"]).between(-max_gap, max_gap), found)
+    held = {c: F.col("_at") if c == time_col else F.col(f"_truck.{c}") if c in rest else F.col(c) for c in trucks.columns}
+    out = scanned.where("_kind = 1").select(*[value.alias(c) for c, value in held.items()], found.alias("_match"))
+    return out if keep_unmatched else out.where(F.col("_match").isNotNull())
+
+
+def _best_from(time: Column, order: Column, time_before: Column, order_before: Column) -> Column:
+    """The first time that is nearer to a reading than to the one before it; ties go to the smaller order."""
+    # Both times are whole numbers of any size, so their sum isn't taken.
+    apart = time.bitwiseXOR(time_before)
+    middle = time.bitwiseAND(time_before) + F.shiftright(apart, 1)
+    tie_won = (apart.bitwiseAND(F.lit(1)) == 0) & (order < order_before)
+    return F.when(time_before.isNull(), F.lit(-(1 << 63))).otherwise(middle + F.when(tie_won, 0).otherwise(1))
 
 
 def nearest_traffic_join(
     trucks: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT, window_col: str = "win",
-    distinct_trucks: bool = False,
+    distinct_trucks: bool = False, truck_count: int = 0, keep_unmatched: bool = False,
 ) -> DataFrame:
     """Each truck row with the congestion of the closest reading on its route and window.
 
     Inputs carry ``window_col`` (see ``assign_window``). Trucks without a
-    reading on their route in their window are dropped. ``distinct_trucks``
-    removes replayed copies of truck records inside the join's partitioning.
+    reading on their route in their window are dropped, or have no congestion with
+    ``keep_unmatched``. ``distinct_trucks`` removes replayed copies of truck records inside
+    the join's partitioning; see ``match_readings`` for ``truck_count``.
     """
     matched = match_readings(trucks, traffic, [window_col, "route_id"], ["congestion_level"],
-                             salt_buckets=settings.join_salt_buckets, distinct_trucks=distinct_trucks)
+                             salt_buckets=settings.join_salt_buckets, distinct_trucks=distinct_trucks,
+                             truck_count=truck_count, keep_unmatched=keep_unmatched,
+                             wanted=["congestion_level"])
     return matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
 
 
@@ -170,7 +161,7 @@ def nearest_landed_join(trucks: DataFrame, readings: DataFrame, settings: JobSet
 
     place = ["file_name", "line_no"]
     matched = match_readings(windowed(trucks), windowed(readings), ["win", "route_id"], [], salt_buckets=settings.join_salt_buckets,
-                             arrival=["landed_ts", *place, "congestion_level"], position=place)
+                             arrival=["landed_ts", *place, "congestion_level"], position=place, wanted=["congestion_level"])
     return matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
 
 
@@ -178,7 +169,8 @@ def pooled_matches(trucks: DataFrame, traffic: DataFrame, settings: JobSettings
                    distinct_trucks: bool = False) -> DataFrame:
     """Each truck row once, with the congestion of the closest reading on any route of its window."""
     matched = match_readings(trucks, traffic, ["win"], ["congestion_level"],
-                             salt_buckets=settings.join_salt_buckets, distinct_trucks=distinct_trucks)
+                             salt_buckets=settings.join_salt_buckets, distinct_trucks=distinct_trucks,
+                             wanted=["congestion_level"])
     return matched.withColumn("congestion_level", F.col("_match.congestion_level")).drop("_match")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from haulstream.functions.flags import violation
 from haulstream.functions.timecols import floor_div
-from haulstream.operators.windows import ordinal, running_total
+from haulstream.operators.windows import ordinal, running_total, task_count
 from haulstream.schemas import ARRIVAL_ORDER
 from haulstream.settings import DEFAULT, JobSettings
 
@@ -59,9 +59,9 @@ def driver_stats(joined: DataFrame, by: list[str] | None = None, settings: JobSe
 
 
 def number_rows(joined: DataFrame, order: list[str] | None = None, keys: list[str] | None = None,
-                out: str = "n") -> DataFrame:
-    """Number joined rows 1..N in output order (per ``keys`` when given)."""
-    return ordinal(joined, order or JOINED_ORDER, keys=keys, out=out)
+                out: str = "n", count: int = 0) -> DataFrame:
+    """Number joined rows 1..N in output order (per ``keys`` when given); ``count``, if known, is about how many there are."""
+    return ordinal(joined, order or JOINED_ORDER, keys=keys, out=out, partitions=task_count(joined.sparkSession, count))
 
 
 def sliding_count_frames(joined: DataFrame, settings: JobSettings = DEFAULT, order: list[str] | None = None) -> DataFrame:
@@ -75,11 +75,14 @@ def sliding_count_frames(joined: DataFrame, settings: JobSettings = DEFAULT, ord
 
 
 def sliding_driver_stats(joined: DataFrame, settings: JobSettings = DEFAULT, order: list[str] | None = None,
-                         numbered: DataFrame | None = None) -> DataFrame:
-    """For every joined row (trigger), statistics of each driver in the latest ``frame_size`` rows."""
+                         numbered: DataFrame | None = None, count: int = 0) -> DataFrame:
+    """For every joined row (trigger), statistics of each driver in the latest ``frame_size`` rows.
+
+    ``count``, if known, is about how many joined rows there are.
+    """
     if numbered is None:
         order = order or JOINED_ORDER
-        numbered = number_rows(joined.select(*dict.fromkeys([*order, *STAT_COLUMNS])), order)
+        numbered = number_rows(joined.select(*dict.fromkeys([*order, *STAT_COLUMNS])), order, count=count)
     return frame_stats(numbered, settings)
 
 

@@ -10,7 +10,7 @@ partition (and per key crossing it) reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulstream.functions.timecols import ms_to_timestamp, window_index
@@ -33,10 +33,13 @@ def window_bounds(win: str, length_ms: int) -> list:
     ]
 
 
-def _partition_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, configured)
+# Rows for one task to sort in memory.
+TASK_ROWS = 500_000
+
+
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """Partitions of a shuffle: those of the session, and more if so many ``rows`` would make them too large to sort in memory."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
 
 
 def ordinal(
@@ -54,7 +57,7 @@ def ordinal(
     """
     keys = list(keys or [])
     checkpoint_root(df.sparkSession)
-    nparts = partitions or _partition_count(df)
+    nparts = partitions or task_count(df.sparkSession)
     sort_cols = keys + order
     ranged = df.repartitionByRange(nparts, *sort_cols).sortWithinPartitions(*sort_cols)
     pinned = ranged.checkpoint(eager=True)
@@ -90,7 +93,7 @@ def running_total(df: DataFrame, order: list[str], amount: Column, out: str) ->
     Like ``ordinal``, it sums within ranges of rows and then over one number per range.
     """
     checkpoint_root(df.sparkSession)
-    ranged = df.withColumn("_amount", amount).repartitionByRange(_partition_count(df), *order)
+    ranged = df.withColumn("_amount", amount).repartitionByRange(task_count(df.sparkSession), *order)
     pinned = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
     def before(value: str, earlier: WindowSpec) -> Column:

@@ -54,10 +54,21 @@ def joined_rows(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSet
                 columns: list[str] | None = None) -> DataFrame:
     """Nearest-reading join of the decoded feeds, with ``win`` and arrival columns."""
     return nearest_traffic_join(
-        decoded_trucks(truck_feed, settings, columns), decoded_traffic(traffic_feed, settings), settings, distinct_trucks=True
+        decoded_trucks(truck_feed, settings, columns), decoded_traffic(traffic_feed, settings), settings, distinct_trucks=True,
+        truck_count=truck_feed.count(),
     )
 
 
+def match_all_trucks(truck_feed: DataFrame, traffic: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Each accepted truck record once, with the congestion of its nearest reading or null; checkpointed.
+
+    ``traffic`` holds readings with their window.
+    """
+    matched = nearest_traffic_join(decoded_trucks(truck_feed, settings), traffic, settings, distinct_trucks=True,
+                                   truck_count=truck_feed.count(), keep_unmatched=True)
+    return matched.select("win", "arrival_ms", *RECORD_KEY, *JOINED_COLUMNS).checkpoint(eager=True)
+
+
 def pooled_rows(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
     return nearest_traffic_join_pooled(
         decoded_trucks(truck_feed, settings), decoded_traffic(traffic_feed, settings), settings, distinct_trucks=True
@@ -95,7 +106,7 @@ def fleet_batch(truck_feed: DataFrame, traffic_feed: DataFrame, settings: JobSet
         "win", "arrival_ms", "topic_partition", "record_offset", *JOINED_COLUMNS
     )
     joined = joined.checkpoint(eager=True)
-    stats = sliding_driver_stats(joined, settings)
+    stats = sliding_driver_stats(joined, settings, count=joined.count())
     return FleetOutputs(
         joined=joined,
         stats=stats,

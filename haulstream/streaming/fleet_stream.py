@@ -23,14 +23,14 @@ from haulstream.functions.codec import accepts, typed_fields
 from haulstream.functions.flags import violation
 from haulstream.functions.timecols import epoch_ms
 from haulstream.operators.joins import nearest_traffic_join
-from haulstream.operators.stats import driver_stats
+from haulstream.operators.stats import JOINED_ORDER, STAT_COLUMNS, driver_stats
 from haulstream.plans.fleet import encode_driver_stats, encode_joined
 from haulstream.plans.frames import continue_frames
 from haulstream.plans.snapshots import Snapshots
 from haulstream.plans.upsert import read_table
 from haulstream.schemas import JOINED_COLUMNS, RECORD_KEY, TRAFFIC_FIELDS, TRUCK_FIELDS
 from haulstream.settings import DEFAULT, JobSettings
-from haulstream.sources.sinks import Publisher
+from haulstream.sources.sinks import Publisher, write_lines
 from haulstream.streaming.open_windows import SLOTS, OpenWindows
 
 ALERT_CONGESTION = 60
@@ -81,7 +81,7 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
     """
     trucks = records.where("source = 'truck'").drop("source", "congestion_level")
     readings = records.where("source = 'traffic'").select(*RECORD_KEY, "arrival_ms", "win", "event_time", "route_id", "congestion_level")
-    joined = nearest_traffic_join(trucks, readings, settings, distinct_trucks=True).select(
+    joined = nearest_traffic_join(trucks, readings, settings, distinct_trucks=True, truck_count=trucks.count()).select(
         "win", "arrival_ms", "topic_partition", "record_offset", *JOINED_COLUMNS
     ).checkpoint(eager=True)
     count = joined.count()
@@ -90,7 +90,7 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
         joined.select("win", "topic_partition", "record_offset", *JOINED_COLUMNS).write.mode("overwrite").parquet(
             _batch_folder(paths.out("joined_rows"), batch_id))
     if "joined" in outputs:
-        encode_joined(joined, settings).write.mode("overwrite").text(_batch_folder(paths.out("joined"), batch_id))
+        write_lines(encode_joined(joined, settings), _batch_folder(paths.out("joined"), batch_id))
     if "alerts" in outputs:
         alerts = joined.filter(
             (violation(F.col("event_type"), settings.normal) == 1)
@@ -103,15 +103,19 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
             _batch_folder(paths.out("window_stats"), batch_id))
     if not count:
         return
-    frames = continue_frames(joined, count, paths.frames.before(joined.sparkSession, batch_id), settings)
+    needed = joined.select(*dict.fromkeys([*JOINED_ORDER, *STAT_COLUMNS]))
+    frames = continue_frames(needed, count, paths.frames.before(joined.sparkSession, batch_id), settings)
+    stats = frames.stats
+    if "driverstats_rows" in outputs:
+        # The other outputs are made from these rows, so that they are computed once.
+        folder = _batch_folder(paths.out("driverstats_rows"), batch_id)
+        stats.write.mode("overwrite").parquet(folder)
+        stats = joined.sparkSession.read.schema(stats.schema).parquet(folder)
     if publish:
         publish(encode_joined(joined, settings), settings.joined_topic)
-        publish(encode_driver_stats(frames.stats, settings), settings.stats_topic)
-    if "driverstats_rows" in outputs:
-        frames.stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
+        publish(encode_driver_stats(stats, settings), settings.stats_topic)
     if "driverstats" in outputs:
-        encode_driver_stats(frames.stats, settings).write.mode("overwrite").text(
-            _batch_folder(paths.out("driverstats"), batch_id))
+        write_lines(encode_driver_stats(stats, settings), _batch_folder(paths.out("driverstats"), batch_id))
     paths.frames.keep(frames.kept, batch_id)
 
 
@@ -157,7 +161,7 @@ def end_fleet_stream(spark: SparkSession, paths: StreamPaths, settings: JobSetti
 
 def late_records(spark: SparkSession, paths: StreamPaths, settings: JobSettings = DEFAULT) -> int:
     """Records that arrived for a window that had closed, copies counted once."""
-    return int(paths.windows(settings).counts(spark).agg(F.sum("late_rows")).first()[0] or 0)
+    return paths.windows(settings).late_rows(spark)
 
 
 def read_output(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:

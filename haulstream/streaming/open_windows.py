@@ -5,11 +5,12 @@ therefore complete once every partition has sent a record of a later window; the
 partition decides, however far the others are ahead. The newest window of each
 partition is stored with every batch.
 
-Records wait in an append-only table, partitioned by spans of windows and by batch. A batch
-adds its rows once and reads back only the spans of the windows that it closes, so the cost
-of a row doesn't depend on how many others share its window.
+Records wait in an append-only table with a folder for each batch. A batch writes its rows
+as they come, once and without sorting them. It reads back only the batches that hold rows of
+the windows that it closes, and of these only the parts of files with such windows, since
+records arrive nearly in order.
 
-Records for a window that has closed are not lost: they go to a table of late records. That
+Records for a window that has closed are not lost: they are marked as late in the table. That
 happens when a partition appears that was not expected, or sends records out of order.
 """
 
@@ -20,13 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstream.functions.timecols import floor_div, window_index
+from haulstream.functions.timecols import window_index
 from haulstream.plans.snapshots import Snapshots
-from haulstream.plans.upsert import read_table
 from haulstream.schemas import RECORD_KEY
 
-# Windows in one partition of the table.
-SPAN = 90
 SLOTS = 4
 NEVER = -(1 << 62)
 
@@ -47,12 +45,12 @@ class OpenWindows:
     def _progress(self) -> Snapshots:
         return Snapshots(f"{self.path}/progress", SLOTS)
 
-    def _known(self, spark: SparkSession, batch_id: int) -> tuple[dict[tuple[str, int], int], int, set[int]]:
-        """The newest window of each partition, the first window that is open, and the spans with open windows."""
+    def _known(self, spark: SparkSession, batch_id: int) -> tuple[dict[tuple[str, int], int], int, dict[int, int]]:
+        """The newest window of each partition, the first window that is open, and the last window of each batch with open ones."""
         before = self._progress.before(spark, batch_id)
         rows = before.collect() if before is not None else []
         newest = {(r["source"], r["topic_partition"]): r["newest"] for r in rows if r["source"] is not None}
-        return newest, (rows[0]["closed"] if rows else NEVER), set(rows[0]["spans"]) if rows else set()
+        return newest, (rows[0]["closed"] if rows else NEVER), dict(rows[0]["batches"]) if rows else {}
 
     def _complete_before(self, newest: dict[tuple[str, int], int]) -> int:
         heard = [source for source, _ in newest]
@@ -67,61 +65,52 @@ class OpenWindows:
         records only tell how far their partition is. Copies of a record are all returned.
         """
         spark = batch.sparkSession
-        newest, closed, spans = self._known(spark, batch_id)
-        rows = batch.withColumn("win", window_index(F.col("arrival_ms"), self.window_ms))
-        rows = rows.withColumn("span", floor_div(F.col("win"), SPAN)).persist()
-        accepted = F.when(F.col("accepted"), F.col("win"))
-        seen = rows.groupBy("source", "topic_partition", "span").agg(
-            F.max("win").alias("newest"), F.min(accepted).alias("first"), F.max(accepted).alias("last")).collect()
+        newest, closed, batches = self._known(spark, batch_id)
+        win = window_index(F.col("arrival_ms"), self.window_ms)
+        stored = batch.withColumn("win", win).withColumn("late", F.col("win") < F.lit(closed))
+        folder = f"{self.path}/records/batch_id={batch_id}"
+        stored.write.mode("overwrite").parquet(folder)
+        in_time = F.when(F.col("accepted") & ~F.col("late"), F.col("win"))
+        seen = spark.read.schema(stored.schema).parquet(folder).groupBy("source", "topic_partition").agg(
+            F.max("win").alias("newest"), F.max(in_time).alias("last")).collect()
         for r in seen:
             place = (r["source"], r["topic_partition"])
             newest[place] = max(newest.get(place, r["newest"]), r["newest"])
-        known = [r for r in seen if r["first"] is not None]
-        spans |= {r["span"] for r in known if r["last"] >= closed}
-
-        stored = rows.where(F.col("accepted") & (F.col("win") >= closed)).drop("accepted")
-        stored = stored.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stored.write.partitionBy("span", "batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            f"{self.path}/records")
-        late = [r["span"] for r in known if r["first"] < closed]
-        if late:
-            # A copy of a record that came in time is not late.
-            position = ["source", *RECORD_KEY]
-            missed = rows.where(F.col("accepted") & (F.col("win") < closed)).select(*position, "arrival_ms", "win").distinct()
-            in_time = read_table(spark, f"{self.path}/records")
-            if in_time is not None:
-                in_time = in_time.where(F.col("span").isin(late) & (F.col("batch_id") < batch_id))
-                missed = missed.join(in_time.select(*position), position, "left_anti")
-            missed.write.mode("overwrite").parquet(f"{self.path}/late/batch_id={batch_id}")
-        found = self._close(spark, batch_id, newest, closed, max(closed, self._complete_before(newest)), spans, stored.schema)
-        rows.unpersist()
-        return found
+        last = [r["last"] for r in seen if r["last"] is not None]
+        if last:
+            batches[batch_id] = max(last)
+        return self._close(spark, batch_id, newest, closed, max(closed, self._complete_before(newest)), batches)
 
     def close_all(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The records of all windows that are still open, for a stream that has ended."""
-        newest, closed, spans = self._known(spark, batch_id)
-        if not spans:
+        newest, closed, batches = self._known(spark, batch_id)
+        if not batches:
             return None
-        schema = spark.read.parquet(f"{self.path}/records").schema
-        return self._close(spark, batch_id, newest, closed, max(newest.values()) + 1, spans, schema)
+        return self._close(spark, batch_id, newest, closed, max(newest.values()) + 1, batches)
 
-    def _close(self, spark, batch_id, newest, closed, until, spans, schema) -> DataFrame | None:
-        still_open = sorted(s for s in spans if (s + 1) * SPAN > until)
+    def _close(self, spark, batch_id, newest, closed, until, batches) -> DataFrame | None:
+        still_open = {batch: last for batch, last in batches.items() if last >= until}
         table = [(source, partition, window, until, still_open) for (source, partition), window in newest.items()]
         if table:
             self._progress.keep(spark.createDataFrame(
-                table, "source string, topic_partition int, newest long, closed long, spans array<long>").coalesce(1), batch_id)
-        read = [f"{self.path}/records/span={s}" for s in sorted(spans) if s * SPAN < until]
-        if not read or until <= closed:
+                table, "source string, topic_partition int, newest long, closed long, batches map<long, long>").coalesce(1), batch_id)
+        if not batches or until <= closed:
             return None
-        records = spark.read.schema(schema).option("basePath", f"{self.path}/records").parquet(*read)
-        return records.where(F.col("win").between(closed, until - 1) & (F.col("batch_id") <= batch_id)).drop("span", "batch_id")
+        records = spark.read.parquet(*[f"{self.path}/records/batch_id={batch}" for batch in sorted(batches)])
+        return records.where(F.col("accepted") & ~F.col("late") & F.col("win").between(closed, until - 1)).drop("accepted", "late")
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/records").where("accepted")
+
+    def late_rows(self, spark: SparkSession) -> int:
+        """Records that came too late for their window, copies once."""
+        position, records = ["source", *RECORD_KEY], self._records(spark)
+        late = records.where("late").select(*position).distinct()
+        # A copy of a record that came in time is not late. Few are late, so that the others needn't be moved to find these.
+        return late.join(records.where("not late").select(*position).join(late, position, "left_semi"), position, "left_anti").count()
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """``source, win, rows, late_rows``: records that came in time for their window, and those that didn't, copies once."""
-        position = ["source", "win", *RECORD_KEY]
-        rows = spark.read.parquet(f"{self.path}/records").select(*position, F.lit(0).alias("late"))
-        late = read_table(spark, f"{self.path}/late")
-        if late is not None:
-            rows = rows.unionByName(late.select(*position, F.lit(1).alias("late")))
-        return rows.distinct().groupBy("source", "win").agg(F.count("*").alias("rows"), F.sum("late").alias("late_rows"))
+        # A copy of a record that came in time is not late.
+        records = self._records(spark).groupBy("source", "win", *RECORD_KEY).agg(F.min("late").alias("late"))
+        return records.groupBy("source", "win").agg(F.count("*").alias("rows"), F.sum(F.col("late").cast("int")).alias("late_rows"))

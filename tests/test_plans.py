@@ -7,6 +7,7 @@ import re
 import pytest
 
 from haulstream import jobs
+from haulstream.operators.windows import TASK_ROWS, task_count
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -59,3 +60,13 @@ def test_reports_read_only_needed_columns(spark, sf0001, capsys):
 def test_frames_are_not_shuffled(spark, sf0001, capsys, job):
     # A row is in ten frames, so moving rows by frame would move ten times as many.
     assert "hashpartitioning(trigger_n" not in plan_text(job(spark, sf0001), capsys)
+
+
+def test_nearest_join_keeps_no_groups_in_memory(spark, sf0001, capsys):
+    # Copies and repeated times are found in sorted rows; whole rows as keys of an aggregation would be spilled.
+    assert "Aggregate" not in plan_text(jobs.nearest_traffic_join_job(spark, sf0001), capsys)
+
+
+def test_many_rows_get_more_tasks(spark):
+    assert task_count(spark) == task_count(spark, TASK_ROWS) == 8
+    assert task_count(spark, 20 * TASK_ROWS + 1) == 21
