@@ -32,8 +32,11 @@ LONGEST = 5
 TABLE_BITS = 1 << 26
 # Pairs that are more frequent have their suffixes spread by the third word as well.
 HOT_PAIR = 5_000_000
-# Rows that a task adds up or sorts at once.
+# Rows that a task adds up or sorts at once, and fields of them.
 TASK_ROWS = 1 << 19
+TASK_FIELDS = 1 << 20
+# Rows that a task sends on together.
+SENT_ROWS = 1 << 15
 # Parts of a language that are ranked by themselves before the whole.
 RANKED_SHARES = 64
 
@@ -56,9 +59,11 @@ class Tally:
         """Add rows of ``columns``, which are equal if their keys are; yields key, columns and counts when there are many."""
         self.parts.append((key, *columns, np.ones(len(key), np.int64) if counts is None else counts))
         self.rows += len(key)
-        if self.rows > 2 * TASK_ROWS:
+        # Wide rows that hardly repeat would only take memory.
+        most = min(TASK_ROWS, TASK_FIELDS // len(self.parts[0]))
+        if self.rows > 2 * most:
             self._merge()
-            if self.rows > TASK_ROWS:
+            if self.rows > most:
                 yield from self.rest()
 
     def _merge(self) -> None:
@@ -115,9 +120,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _as_rows(found: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    for columns in found:
-        made = [c if c.dtype == object else np.ascontiguousarray(c).view(np.int64) for c in columns]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()).cast(pa.string()) if c.dtype == object else pa.array(c) for c in made], names)
+    for whole in found:
+        for start in range(0, len(whole[0]), SENT_ROWS):
+            columns = [c[start : start + SENT_ROWS] for c in whole]
+            made = [c if c.dtype == object else np.ascontiguousarray(c).view(np.int64) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()).cast(pa.string()) if c.dtype == object else pa.array(c) for c in made], names)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,6 +184,12 @@ def frequent_prefixes(words: np.ndarray, counts: np.ndarray, least: int) -> tupl
     return tuple(np.concatenate(each) for each in zip(*found))
 
 
+def _equal_rows_added(rows: np.ndarray) -> np.ndarray:
+    """Sorted rows whose last column is a count, with the counts of equal rows summed."""
+    first = np.flatnonzero(np.r_[True, (rows[1:, :-1] != rows[:-1, :-1]).any(1)])
+    return np.c_[rows[first, :-1], np.add.reduceat(rows[:, -1], first)]
+
+
 def _frequent_phrases(texts: DataFrame, runs: np.ndarray, hot: np.ndarray, least: int) -> DataFrame:
     """``words, a`` of the phrases of two words or more that occur often enough.
 
@@ -226,7 +239,9 @@ def _frequent_phrases(texts: DataFrame, runs: np.ndarray, hot: np.ndarray, least
                 yield pa.RecordBatch.from_arrays([lists, pa.array(totals)], ["words", "a"])
 
         for batch in batches:
-            held.append(np.stack([column.to_numpy() for column in batch.columns], 1))
+            if not len(batch):
+                continue
+            held.append(_equal_rows_added(np.stack([column.to_numpy() for column in batch.columns], 1)))
             if sum(map(len, held)) > TASK_ROWS:
                 rows = np.concatenate(held)
                 lead = np.c_[rows[:, :3], np.where(rows[:, 0] == 3, rows[:, 3], 0)]
@@ -237,9 +252,10 @@ def _frequent_phrases(texts: DataFrame, runs: np.ndarray, hot: np.ndarray, least
         if held:
             yield from count(np.concatenate(held))
 
-    found = texts.mapInArrow(cut, ", ".join(f"{name} long" for name in names)).groupBy(*names[:-1]).agg(F.sum("a").alias("a"))
-    lead = ["shortest", "w1", "w2", F.when(F.col("shortest") == 3, F.col("w3"))]
-    return found.repartition(*lead).sortWithinPartitions(*lead).mapInArrow(sort, "words array<long>, a long")
+    # Suffixes hardly repeat within a task, so they are sorted where they meet and not added up before.
+    found = texts.mapInArrow(cut, ", ".join(f"{name} long" for name in names))
+    found = found.repartition("shortest", "w1", "w2", F.when(F.col("shortest") == 3, F.col("w3")))
+    return found.sortWithinPartitions("w1", "w2", "shortest", *names[3:-1]).mapInArrow(sort, "words array<long>, a long")
 
 
 def _score(a: Column, n: Column, first: Column, rest: Column) -> Column:

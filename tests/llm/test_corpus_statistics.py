@@ -38,6 +38,14 @@ def phrases(rows, least, top):
     return sorted(result)
 
 
+def test_wide_rows_are_sent_on_early_in_small_batches():
+    tally, rows = collocations.Tally(), 250_000
+    key = np.arange(rows, dtype=np.uint64)
+    sent = list(collocations._as_rows(tally.add(key, *[key] * 7), ["key", *"abcdefg", "n"]))
+    assert sum(map(len, sent)) == rows and not tally.rows
+    assert max(map(len, sent)) <= 1 << 15
+
+
 @pytest.mark.parametrize("hot", [collocations.HOT_PAIR, 12])
 def test_collocations_equal_plain_counts(spark, monkeypatch, hot):
     monkeypatch.setattr(collocations, "HOT_PAIR", hot)
