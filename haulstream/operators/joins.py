@@ -31,10 +31,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstream.functions.timecols import epoch_ms, floor_div
-from haulstream.operators.windows import assign_window, task_count
+from haulstream.operators.windows import assign_window
 from haulstream.schemas import ARRIVAL_ORDER, RECORD_KEY
 from haulstream.settings import DEFAULT, JobSettings
 
+# Truck rows and readings for one task to sort in memory; truck rows are wide.
+JOINED_TASK_ROWS = 250_000
+
 
 def _salt(position: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*position), F.lit(buckets)).cast("int")
@@ -70,7 +73,7 @@ def match_readings(
     Unmatched trucks are dropped unless ``keep_unmatched``. With
     ``distinct_trucks``, replayed copies of a truck record (identical rows)
     are removed on the way. ``truck_count``, if known, is about how many truck
-    rows there are; with many, more tasks share them than the session's setting says.
+    rows there are; many are shared by so many tasks that each can sort its rows in memory.
     """
     if direction not in ("nearest", "backward"):
         raise ValueError(direction)
@@ -101,8 +104,9 @@ def match_readings(
     truck_side = truck_rows.select(*group_keys, time.alias("_at"), F.lit(1).alias("_kind"), F.struct(*rest).alias("_truck"),
                                    _salt(position, salt_buckets).alias("_salt"))
     both = truck_side.unionByName(reading_side, allowMissingColumns=True)
-    tasks = task_count(trucks.sparkSession, 2 * truck_count)
-    if tasks > task_count(trucks.sparkSession):
+    if 2 * truck_count > JOINED_TASK_ROWS:
+        # Left to itself, Spark merges partitions by their compressed size, until their rows no longer fit in memory.
+        tasks = max(trucks.sparkSession.sparkContext.defaultParallelism, -(-2 * truck_count // JOINED_TASK_ROWS))
         both = both.repartition(tasks, *group_keys, "_salt")
 
     place = [F.col(f"_truck.{c}") if c in rest else F.col(c) for c in position]

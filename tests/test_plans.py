@@ -7,6 +7,7 @@ import re
 import pytest
 
 from haulstream import jobs
+from haulstream.operators.joins import JOINED_TASK_ROWS, nearest_traffic_join
 from haulstream.operators.windows import TASK_ROWS, task_count
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -70,3 +71,9 @@ def test_nearest_join_keeps_no_groups_in_memory(spark, sf0001, capsys):
 def test_many_rows_get_more_tasks(spark):
     assert task_count(spark) == task_count(spark, TASK_ROWS) == 8
     assert task_count(spark, 20 * TASK_ROWS + 1) == 21
+
+
+def test_join_of_many_rows_has_tasks_by_their_number(spark, sf0001, capsys):
+    trucks, traffic = jobs._trucks(spark, sf0001), jobs._traffic(spark, sf0001)
+    text = plan_text(nearest_traffic_join(trucks, traffic, truck_count=20 * JOINED_TASK_ROWS), capsys)
+    assert re.search(r"hashpartitioning\(win#.*, 40\), REPARTITION_BY_NUM", text)
