@@ -8,7 +8,9 @@ import pytest
 
 from haulstream import jobs
 from haulstream.operators.joins import JOINED_TASK_ROWS, nearest_traffic_join
+from haulstream.operators.stats import STAT_COLUMNS
 from haulstream.operators.windows import TASK_ROWS, task_count
+from haulstream.plans.frames import continue_frames, number_stats
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -77,3 +79,9 @@ def test_join_of_many_rows_has_tasks_by_their_number(spark, sf0001, capsys):
     trucks, traffic = jobs._trucks(spark, sf0001), jobs._traffic(spark, sf0001)
     text = plan_text(nearest_traffic_join(trucks, traffic, truck_count=20 * JOINED_TASK_ROWS), capsys)
     assert re.search(r"hashpartitioning\(win#.*, 40\), REPARTITION_BY_NUM", text)
+
+
+def test_numbering_statistics_moves_no_frames(spark, sf0001, capsys):
+    joined = jobs._joined(spark, sf0001, STAT_COLUMNS).checkpoint()
+    text = plan_text(number_stats(continue_frames(joined, joined.count(), None)), capsys)
+    assert "trigger_n" in text and not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\]]*trigger_n", text)
