@@ -91,6 +91,12 @@ def encode_driver_stats(stats: DataFrame, settings: JobSettings = DEFAULT) -> Da
     return stats.select(encode_fields(STATS_FIELDS, settings.sep).alias("value"))
 
 
+def encode_stretches(stretches: DataFrame, settings: JobSettings = DEFAULT) -> DataFrame:
+    """The lines of all frames of some stretches (``frame_stretches``): a stretch is encoded once and repeated for its frames."""
+    frames = (F.col("until") - F.col("since") + 1).cast("int")
+    return stretches.select(F.explode(F.array_repeat(encode_fields(STATS_FIELDS, settings.sep), frames)).alias("value"))
+
+
 @dataclass
 class FleetOutputs:
     joined: DataFrame

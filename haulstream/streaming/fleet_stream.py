@@ -24,7 +24,7 @@ from haulstream.functions.flags import violation
 from haulstream.functions.timecols import epoch_ms
 from haulstream.operators.joins import nearest_traffic_join
 from haulstream.operators.stats import JOINED_ORDER, STAT_COLUMNS, driver_stats
-from haulstream.plans.fleet import encode_driver_stats, encode_joined
+from haulstream.plans.fleet import encode_joined, encode_stretches
 from haulstream.plans.frames import continue_frames
 from haulstream.plans.snapshots import Snapshots
 from haulstream.plans.upsert import read_table
@@ -72,6 +72,12 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, read back from ``folder``, which they replace."""
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths, settings: JobSettings = DEFAULT,
                            outputs: tuple[str, ...] = OUTPUTS, publish: Publisher | None = None) -> None:
     """Join the records of complete windows and write every output for ``batch_id``.
@@ -83,12 +89,11 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
     readings = records.where("source = 'traffic'").select(*RECORD_KEY, "arrival_ms", "win", "event_time", "route_id", "congestion_level")
     joined = nearest_traffic_join(trucks, readings, settings, distinct_trucks=True, truck_count=trucks.count()).select(
         "win", "arrival_ms", "topic_partition", "record_offset", *JOINED_COLUMNS
-    ).checkpoint(eager=True)
+    )
+    # The other outputs are made from these rows, so that the join is computed once.
+    joined = _written(joined, _batch_folder(paths.out("joined_rows"), batch_id)) if "joined_rows" in outputs else joined.checkpoint()
     count = joined.count()
 
-    if "joined_rows" in outputs:
-        joined.select("win", "topic_partition", "record_offset", *JOINED_COLUMNS).write.mode("overwrite").parquet(
-            _batch_folder(paths.out("joined_rows"), batch_id))
     if "joined" in outputs:
         write_lines(encode_joined(joined, settings), _batch_folder(paths.out("joined"), batch_id))
     if "alerts" in outputs:
@@ -105,17 +110,16 @@ def process_closed_windows(records: DataFrame, batch_id: int, paths: StreamPaths
         return
     needed = joined.select(*dict.fromkeys([*JOINED_ORDER, *STAT_COLUMNS]))
     frames = continue_frames(needed, count, paths.frames.before(joined.sparkSession, batch_id), settings)
-    stats = frames.stats
+    # Statistics stay the same for several frames, so they are kept and encoded once for each stretch of frames.
+    frames.stretches = frames.stretches.checkpoint()
     if "driverstats_rows" in outputs:
-        # The other outputs are made from these rows, so that they are computed once.
-        folder = _batch_folder(paths.out("driverstats_rows"), batch_id)
-        stats.write.mode("overwrite").parquet(folder)
-        stats = joined.sparkSession.read.schema(stats.schema).parquet(folder)
+        frames.stats.write.mode("overwrite").parquet(_batch_folder(paths.out("driverstats_rows"), batch_id))
+    stats_lines = encode_stretches(frames.stretches, settings)
     if publish:
         publish(encode_joined(joined, settings), settings.joined_topic)
-        publish(encode_driver_stats(stats, settings), settings.stats_topic)
+        publish(stats_lines, settings.stats_topic)
     if "driverstats" in outputs:
-        write_lines(encode_driver_stats(stats, settings), _batch_folder(paths.out("driverstats"), batch_id))
+        write_lines(stats_lines, _batch_folder(paths.out("driverstats"), batch_id))
     paths.frames.keep(frames.kept, batch_id)
 
 
@@ -169,4 +173,5 @@ def read_output(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame
     path = paths.out(name)
     if name in ("joined", "driverstats"):
         return spark.read.text(path).select("value")
-    return spark.read.parquet(path).drop("batch_id")
+    # The time of arrival is only written for the outputs that are made from the joined rows.
+    return spark.read.parquet(path).drop("batch_id", "arrival_ms")

@@ -10,6 +10,7 @@ from haulstream import jobs
 from haulstream.operators import stats
 from haulstream.operators.stats import numbered_stats, per_driver_rolling_stats, pooled_driver_stats, sliding_driver_stats
 from haulstream.operators.windows import ordinal
+from haulstream.plans.fleet import encode_driver_stats, encode_stretches
 from haulstream.settings import JobSettings
 
 SCHEMA = ("win bigint, route_id int, arrival_ms bigint, topic_partition int, record_offset bigint, driver_id int, "
@@ -35,6 +36,14 @@ def test_golden_sliding_stats(spark):
         assert got[(t, 2)] == (50, 0, 0, t - 2, 0)
 
 
+def test_lines_of_stretches_are_those_of_their_frames(spark):
+    numbered = golden_rows(spark).withColumn("n", F.col("record_offset"))
+    lines = encode_stretches(stats.frame_stretches(numbered)).collect()
+    assert sorted(lines) == sorted(encode_driver_stats(stats.frame_stats(numbered)).collect())
+    # Driver 1 stays the same from the second frame to the tenth.
+    assert len(lines) == 21 and [r["value"] for r in lines].count("1|60|1|1|0|1") == 9
+
+
 def frames_by_hand(rows, size):
     """``(trigger, driver) -> statistics`` of rows in order, frame by frame."""
     out = {}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstream.operators.stats import driver_stats, sliding_driver_stats
-from haulstream.plans.fleet import joined_rows
+from haulstream.plans.fleet import encode_joined, joined_rows
 from haulstream.schemas import FEED_SCHEMA
 from haulstream.settings import DEFAULT, JobSettings
 from haulstream.streaming.fleet_stream import StreamPaths, both_topics, end_fleet_stream, process_batch, read_output
@@ -114,6 +114,23 @@ def test_retried_batches_rewrite_the_same_rows(spark):
     assert results[1][0] == {DEFAULT.joined_topic: len(results[1][1]), DEFAULT.stats_topic: len(results[1][3])}
 
 
+def test_joined_rows_are_made_once(spark):
+    """The outputs of a batch are made from its written rows, so nothing is left of the join but these."""
+    trucks, traffic = made_up_feeds(spark, seed=6)
+    base = work_dir(spark, "test_once")
+    paths = StreamPaths(checkpoint=f"{base}/chk", output=f"{base}/out")
+    names = ("joined_rows", "joined")
+    process_batch(both_topics(trucks, traffic), 0, paths, outputs=names)
+    folder = paths.out("joined_rows")
+    assert "arrival_ms" in spark.read.parquet(folder).columns and "arrival_ms" not in read_output(spark, paths, "joined_rows").columns
+    lines = encode_joined(spark.read.parquet(folder))
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, read_output(spark, paths, "joined").collect()))
+    # Without that output the others are the same.
+    alone = StreamPaths(checkpoint=f"{base}/chk", output=f"{base}/alone")
+    process_batch(both_topics(trucks, traffic), 0, alone, outputs=("joined",))
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, read_output(spark, alone, "joined").collect()))
+
+
 def test_landed_files_count_once_over_restarts(spark):
     from haulstream.schemas import DROPS_SCHEMA
     from haulstream.sources.feeds import stream_drop_files
